@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxflow.plans import reports
+from rxflow.plans import costs, reports
 from rxflow.sources.tables import read_bronze
 
 
@@ -56,3 +56,66 @@ def avg_cost_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def costliest_row_by_prescriber(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, dim = _bronze_inputs(spark, data_dir)
     return reports.costliest_row_by_prescriber(facts, dim)
+
+
+# Cost and volume analytics
+
+
+def monthly_cost_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.monthly_cost_by_region(read_bronze(spark, data_dir))
+
+
+def cost_rollup_region_icb(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.cost_rollup_region_icb(read_bronze(spark, data_dir))
+
+
+def practice_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.practice_monthly_totals(read_bronze(spark, data_dir))
+
+
+def top_practices_by_cost_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.top_practices_by_cost_per_region(read_bronze(spark, data_dir))
+
+
+def chapter_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.chapter_mix_by_region(read_bronze(spark, data_dir))
+
+
+def product_unit_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.product_unit_cost_by_month(read_bronze(spark, data_dir))
+
+
+def product_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.product_price_index(read_bronze(spark, data_dir))
+
+
+def product_cost_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.product_cost_month_over_month(read_bronze(spark, data_dir))
+
+
+def rolling_three_month_cost_by_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.rolling_three_month_cost_by_practice(read_bronze(spark, data_dir))
+
+
+def actual_to_nic_ratio_by_icb(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.actual_to_nic_ratio_by_icb(read_bronze(spark, data_dir))
+
+
+def cost_percentiles_by_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.cost_percentiles_by_chapter(read_bronze(spark, data_dir))
+
+
+def unit_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.unit_cost_outliers(read_bronze(spark, data_dir))
+
+
+def chapter_cost_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.chapter_cost_year_over_year(read_bronze(spark, data_dir))
+
+
+def substance_cost_share_by_icb(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.substance_cost_share_by_icb(read_bronze(spark, data_dir))
+
+
+def practice_cost_rank_in_icb(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.practice_cost_rank_in_icb(read_bronze(spark, data_dir))
