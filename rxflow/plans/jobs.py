@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxflow.plans import costs, reports
+from rxflow.plans import costs, practices, reports
 from rxflow.sources.tables import read_bronze
 
 
@@ -119,3 +119,62 @@ def substance_cost_share_by_icb(spark: SparkSession, data_dir: str) -> DataFrame
 
 def practice_cost_rank_in_icb(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.practice_cost_rank_in_icb(read_bronze(spark, data_dir))
+
+
+# Practice and product history
+
+
+def region_practice_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.region_practice_counts_by_month(read_bronze(spark, data_dir))
+
+
+def care_board_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.care_board_transitions(read_bronze(spark, data_dir))
+
+
+def new_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.new_products_by_month(read_bronze(spark, data_dir))
+
+
+def practice_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.practice_history_versions(read_bronze(spark, data_dir))
+
+
+def merge_practice_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.merge_practice_register(read_bronze(spark, data_dir))
+
+
+def renamed_practices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.renamed_practices(read_bronze(spark, data_dir))
+
+
+def practices_changing_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.practices_changing_region(read_bronze(spark, data_dir))
+
+
+def shared_practice_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.shared_practice_names(read_bronze(spark, data_dir))
+
+
+def new_and_closed_practices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.new_and_closed_practices(read_bronze(spark, data_dir))
+
+
+def practice_active_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.practice_active_span(read_bronze(spark, data_dir))
+
+
+def region_code_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.region_code_name_history(read_bronze(spark, data_dir))
+
+
+def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.product_catalogue(read_bronze(spark, data_dir))
+
+
+def fill_missing_region_from_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.fill_missing_region_from_practice(read_bronze(spark, data_dir))
+
+
+def practice_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.practice_entity_resolution(read_bronze(spark, data_dir))
