@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxflow.plans import costs, practices, reports
+from rxflow.plans import approx, costs, practices, quality, reports
 from rxflow.sources.tables import read_bronze
 
 
@@ -178,3 +178,49 @@ def fill_missing_region_from_practice(spark: SparkSession, data_dir: str) -> Dat
 
 def practice_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return practices.practice_entity_resolution(read_bronze(spark, data_dir))
+
+
+# Data quality
+
+
+def dedup_exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedup_exact_repeats(read_bronze(spark, data_dir))
+
+
+def validate_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_bronze_rows(read_bronze(spark, data_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_bad_rows(read_bronze(spark, data_dir))
+
+
+def late_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_rows_by_month(read_bronze(spark, data_dir))
+
+
+def numeric_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.numeric_parse_audit(read_bronze(spark, data_dir))
+
+
+def unidentified_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unidentified_share_by_month(read_bronze(spark, data_dir))
+
+
+# Approximate and sampled views
+
+
+def approx_distinct_practices_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_practices_by_month(read_bronze(spark, data_dir))
+
+
+def approx_nic_quantiles_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_nic_quantiles_by_product(read_bronze(spark, data_dir))
+
+
+def heavy_hitter_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_products_by_region(read_bronze(spark, data_dir))
+
+
+def sample_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_rows_by_month(read_bronze(spark, data_dir))
