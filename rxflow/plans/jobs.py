@@ -7,10 +7,34 @@ other plan modules; they are what the command line and schedulers invoke.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from rxflow.plans import approx, costs, practices, quality, reports
-from rxflow.sources.tables import read_bronze
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rxflow.plans import approx, costs, loading, practices, quality, reports
+from rxflow.schemas import BRONZE_SCHEMA, PRESCRIBERS_SCHEMA
+from rxflow.session import new_work_dir
+from rxflow.sources import fetch_log, landed
+from rxflow.sources.tables import (
+    BRONZE,
+    read_bronze,
+    read_fetch_log,
+    read_if_exists,
+    read_landed_docs,
+    read_prescribers,
+    read_prescriptions,
+    table_path,
+)
+
+# Run date and first month of the scheduled load these jobs perform when no
+# other is given: the run of 2024-02-15 over extracts from 2016-01 on.
+DEFAULT_AS_OF = dt.date(2024, 2, 15)
+DEFAULT_START = dt.date(2016, 1, 1)
+# Records per month an extract request returns at most.
+DEFAULT_ROW_CAP = 30000
+# The month rebuilt by the restart job unless another is given.
+DEFAULT_REBUILD_MONTH = dt.date(2021, 6, 1)
 
 
 def _bronze_inputs(spark: SparkSession, data_dir: str):
@@ -224,3 +248,121 @@ def heavy_hitter_products_by_region(spark: SparkSession, data_dir: str) -> DataF
 
 def sample_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sample_rows_by_month(read_bronze(spark, data_dir))
+
+
+# Landed extracts, fetch log and incremental loads
+
+
+def parse_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.parse_landed_records(read_landed_docs(spark, data_dir))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed.schema_drift_report(read_landed_docs(spark, data_dir))
+
+
+def classify_month_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fetch_log.classify_month_outcomes(read_fetch_log(spark, data_dir))
+
+
+def cap_records_per_month(spark: SparkSession, data_dir: str, row_cap: int = DEFAULT_ROW_CAP) -> DataFrame:
+    return landed.cap_records_per_month(read_landed_docs(spark, data_dir), row_cap)
+
+
+def _stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_if_exists(spark, table_path(data_dir, BRONZE), BRONZE_SCHEMA)
+
+
+def bronze_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.bronze_high_water_mark(_stored_bronze(spark, data_dir))
+
+
+def pending_months(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, start: dt.date = DEFAULT_START
+) -> DataFrame:
+    mark = loading.high_water_mark(_stored_bronze(spark, data_dir), "data_load")
+    return loading.pending_months(spark, mark, as_of, start)
+
+
+def contiguous_loadable_months(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, start: dt.date = DEFAULT_START
+) -> DataFrame:
+    pending = pending_months(spark, data_dir, as_of, start)
+    return loading.contiguous_loadable_months(read_landed_docs(spark, data_dir), pending)
+
+
+def _warehouse(spark: SparkSession) -> loading.Layout:
+    """A fresh warehouse under the session's shared working folder; the data
+    directory's own tables are only read."""
+    return loading.Layout(new_work_dir(spark, "warehouse"))
+
+
+def load_bronze_increment(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, start: dt.date = DEFAULT_START
+) -> DataFrame:
+    """Rows the load appends on top of the data directory's bronze."""
+    layout = _warehouse(spark)
+    load = loading.load_bronze_increment(
+        spark,
+        [table_path(data_dir, BRONZE), layout.bronze],
+        layout.bronze,
+        read_landed_docs(spark, data_dir),
+        as_of,
+        start,
+    )
+    return load.rows
+
+
+def build_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prescriber dimension built from scratch over the whole of bronze."""
+    layout = _warehouse(spark)
+    loading.build_prescribers(spark, read_bronze(spark, data_dir), layout.prescribers)
+    return read_prescribers(spark, layout.prescribers).select(*PRESCRIBERS_SCHEMA.names)
+
+
+def build_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed fact table built from scratch over the whole of bronze."""
+    layout = _warehouse(spark)
+    loading.build_prescriptions(spark, read_bronze(spark, data_dir), layout.prescriptions)
+    return read_prescriptions(spark, layout.prescriptions)
+
+
+def rebuild_silver_month(
+    spark: SparkSession, data_dir: str, month: dt.date = DEFAULT_REBUILD_MONTH
+) -> DataFrame:
+    """Build the fact table, then rebuild one month of it in place."""
+    layout = _warehouse(spark)
+    bronze = read_bronze(spark, data_dir)
+    loading.build_prescriptions(spark, bronze, layout.prescriptions)
+    return loading.rebuild_silver_month(spark, bronze, layout.prescriptions, month)
+
+
+def refresh_all_layers(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, start: dt.date = DEFAULT_START
+) -> DataFrame:
+    """One scheduled refresh on top of the data directory's bronze."""
+    layout = _warehouse(spark)
+    summary, _ = loading.refresh_all_layers(
+        spark, layout, read_landed_docs(spark, data_dir), as_of, start, [table_path(data_dir, BRONZE)]
+    )
+    return summary
+
+
+def publish_gold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both silver tables from bronze, store the eight reports, and
+    return each stored report's name, row count and location."""
+    layout = _warehouse(spark)
+    bronze = read_bronze(spark, data_dir)
+    loading.build_prescribers(spark, bronze, layout.prescribers)
+    loading.build_prescriptions(spark, bronze, layout.prescriptions)
+    paths = loading.publish_reports(spark, layout)
+    counts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("report_name"), "n_rows", F.lit(path).alias("location")
+        )
+        for name, path in sorted(paths.items())
+    ]
+    result = counts[0]
+    for frame in counts[1:]:
+        result = result.unionByName(frame)
+    return result
