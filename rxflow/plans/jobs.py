@@ -16,8 +16,10 @@ from rxflow.plans import approx, costs, loading, practices, quality, reports
 from rxflow.schemas import BRONZE_SCHEMA, PRESCRIBERS_SCHEMA
 from rxflow.session import new_work_dir
 from rxflow.sources import fetch_log, landed
+from rxflow.streaming import bronze_streams, landed_stream
 from rxflow.sources.tables import (
     BRONZE,
+    LANDED_DOCS,
     read_bronze,
     read_fetch_log,
     read_if_exists,
@@ -366,3 +368,43 @@ def publish_gold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for frame in counts[1:]:
         result = result.unionByName(frame)
     return result
+
+
+# Streaming: each job runs its stream over everything available now, in a
+# fresh checkpoint folder, and returns the resulting table.
+
+
+def stream_landed_docs_to_bronze(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, start: dt.date = DEFAULT_START
+) -> DataFrame:
+    work = new_work_dir(spark, "landed-stream")
+    append = f"{work}/bronze"
+    return landed_stream.stream_landed_docs_to_bronze(
+        spark,
+        table_path(data_dir, LANDED_DOCS),
+        [table_path(data_dir, BRONZE), append],
+        append,
+        work,
+        as_of,
+        start,
+    )
+
+
+def stream_monthly_cost_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze_streams.run_monthly_cost_totals(
+        spark, table_path(data_dir, BRONZE), new_work_dir(spark, "cost-stream")
+    )
+
+
+def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze_streams.run_distinct_rows(spark, table_path(data_dir, BRONZE), new_work_dir(spark, "dedup-stream"))
+
+
+def stream_late_row_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze_streams.run_late_row_alerts(spark, table_path(data_dir, BRONZE), new_work_dir(spark, "late-stream"))
+
+
+def stream_practice_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze_streams.run_practice_activity(
+        spark, table_path(data_dir, BRONZE), new_work_dir(spark, "activity-stream")
+    )
