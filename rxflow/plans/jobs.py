@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxflow.plans import approx, costs, loading, practices, quality, reports
+from rxflow.plans import approx, costs, loading, models, practices, quality, reports
 from rxflow.schemas import BRONZE_SCHEMA, PRESCRIBERS_SCHEMA
 from rxflow.session import new_work_dir
 from rxflow.sources import fetch_log, landed
@@ -408,3 +408,26 @@ def stream_practice_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_streams.run_practice_activity(
         spark, table_path(data_dir, BRONZE), new_work_dir(spark, "activity-stream")
     )
+
+
+# Models and pairwise analytics
+
+
+def practice_similarity_by_chapter_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.practice_similarity_by_chapter_mix(read_bronze(spark, data_dir))
+
+
+def product_pairs_in_practice_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.product_pairs_in_practice_month(read_bronze(spark, data_dir))
+
+
+def forecast_product_cost_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.forecast_product_cost_next_month(read_bronze(spark, data_dir))
+
+
+def practice_clusters_by_prescribing_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.practice_clusters_by_prescribing_mix(read_bronze(spark, data_dir))
+
+
+def cost_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.cost_anomaly_scores(read_bronze(spark, data_dir))

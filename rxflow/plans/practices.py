@@ -369,3 +369,35 @@ def fill_missing_region_from_practice(bronze: DataFrame) -> DataFrame:
         *[replaced[c].alias(c) if c in replaced else F.col(c) for c in BRONZE_COLUMNS],
         F.col("_donor").isNotNull().alias("filled"),
     )
+
+
+def practice_similarity_by_chapter_mix(bronze: DataFrame, k: int = 5) -> DataFrame:
+    """Each practice's five most similar other practices by the cosine of
+    their row counts per chapter (ties by neighbour code)."""
+    from rxflow.operators.similarity import top_k_cosine
+    from rxflow.plans.models import practice_vectors
+
+    vectors, _ = practice_vectors(bronze, "unit")
+    result = top_k_cosine(vectors, k, id_col="practice_code", vec_col="v")
+    return result.select(
+        F.col("id").alias("practice_code"), "rank", F.col("neighbour").alias("neighbour_code"), "similarity"
+    )
+
+
+def product_pairs_in_practice_month(bronze: DataFrame, k: int = 100) -> DataFrame:
+    """The hundred product pairs found together in most practice-month
+    baskets, ties by the pair's codes."""
+    from rxflow.operators.baskets import pair_counts
+    from rxflow.operators.ranking import top_n_per_group
+
+    rows = bronze.where(usable_code("practice_code") & F.col("bnf_code").isNotNull())
+    counts = pair_counts(rows, ["practice_code", "data_load"], "bnf_code")
+    ranked = top_n_per_group(
+        counts, [], [F.col("n_baskets").desc(), F.col("item_a").asc(), F.col("item_b").asc()], k
+    )
+    return ranked.select(
+        F.col("rank").cast("int"),
+        F.col("item_a").alias("product_a"),
+        F.col("item_b").alias("product_b"),
+        "n_baskets",
+    )
