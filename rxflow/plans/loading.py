@@ -123,7 +123,7 @@ def load_bronze_increment(
         return BronzeLoad(empty, [], stopped_at, reason, False)
     months = spark.createDataFrame([(m,) for m in loadable], "month date")
     rows = landed_bronze_rows(docs, months)
-    rows.write.mode("append").partitionBy("part").parquet(append_path)
+    write_by_month(rows, append_path)
     written = read_if_exists(spark, append_path, BRONZE_SCHEMA).where(F.col("data_load").isin(loadable))
     return BronzeLoad(written, loadable, stopped_at, reason, True)
 
@@ -171,10 +171,21 @@ def build_prescriptions(spark: SparkSession, bronze: DataFrame, target_path: str
     return _rows_after(read_prescriptions(spark, target_path), mark)
 
 
+def write_by_month(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Write one folder per ``part``.
+
+    The rebalance hint shuffles rows by month before the write, so each task
+    writes few months instead of every task writing a small file for every
+    month; adaptive execution splits a month larger than the advisory
+    partition size over several tasks and files.
+    """
+    df.hint("rebalance", "part").write.mode(mode).partitionBy("part").parquet(path)
+
+
 def _append(delta: DataFrame, target_path: str) -> None:
     """Append by month folder; an empty increment writes nothing at all."""
     if not delta.isEmpty():
-        delta.write.mode("append").partitionBy("part").parquet(target_path)
+        write_by_month(delta, target_path)
 
 
 def _rows_after(table: DataFrame, mark) -> int:
@@ -190,7 +201,8 @@ def rebuild_silver_month(spark: SparkSession, bronze: DataFrame, target_path: st
     """
     facts = prescription_facts(bronze.where(F.col("data_load") == F.lit(month)))
     (
-        facts.write.mode("overwrite")
+        facts.hint("rebalance", "part")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")
         .parquet(target_path)

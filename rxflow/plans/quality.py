@@ -98,8 +98,8 @@ def write_quarantine(bronze: DataFrame, clean_path: str, quarantine_path: str) -
     the written tables, so they describe what is stored.
     """
     clean, quarantined = split_bronze(bronze)
-    clean.write.mode("append").partitionBy("part").parquet(clean_path)
-    quarantined.write.mode("append").partitionBy("part").parquet(quarantine_path)
+    clean.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(clean_path)
+    quarantined.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(quarantine_path)
     spark = bronze.sparkSession
     return spark.read.parquet(clean_path).count(), spark.read.parquet(quarantine_path).count()
 
