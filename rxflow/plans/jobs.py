@@ -162,14 +162,6 @@ def new_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return practices.new_products_by_month(read_bronze(spark, data_dir))
 
 
-def practice_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return practices.practice_history_versions(read_bronze(spark, data_dir))
-
-
-def merge_practice_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    return practices.merge_practice_register(read_bronze(spark, data_dir))
-
-
 def renamed_practices(spark: SparkSession, data_dir: str) -> DataFrame:
     return practices.renamed_practices(read_bronze(spark, data_dir))
 
@@ -217,10 +209,6 @@ def validate_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_bronze_rows(read_bronze(spark, data_dir))
 
 
-def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_bad_rows(read_bronze(spark, data_dir))
-
-
 def late_rows_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_rows_by_month(read_bronze(spark, data_dir))
 
@@ -431,3 +419,29 @@ def practice_clusters_by_prescribing_mix(spark: SparkSession, data_dir: str) ->
 
 def cost_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.cost_anomaly_scores(read_bronze(spark, data_dir))
+
+
+# Jobs that maintain stored tables
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split bronze into a clean and a quarantine table; return the quarantine."""
+    work = new_work_dir(spark, "quarantine")
+    quality.write_quarantine(read_bronze(spark, data_dir), f"{work}/clean", f"{work}/quarantine")
+    stored = spark.read.schema(quality.QUARANTINE_SCHEMA).parquet(f"{work}/quarantine")
+    return stored.select(*quality.QUARANTINE_SCHEMA.names)
+
+
+def practice_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the practice version table and return it."""
+    stored = practices.store_practice_history(
+        spark, read_bronze(spark, data_dir), new_work_dir(spark, "practice-history")
+    )
+    return stored.drop("version")
+
+
+def merge_practice_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every bronze month into a stored register and return it."""
+    attributes = practices.practice_month_attributes(read_bronze(spark, data_dir))
+    stored = practices.store_register(spark, new_work_dir(spark, "practice-register"), attributes)
+    return stored.drop("version")

@@ -401,3 +401,51 @@ def product_pairs_in_practice_month(bronze: DataFrame, k: int = 100) -> DataFram
         F.col("item_b").alias("product_b"),
         "n_baskets",
     )
+
+
+def _latest_version(spark, root: str):
+    """(number, path) of the newest stored version under ``root``."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        versions = [
+            int(r[0])
+            for r in spark.read.parquet(root).select("version").distinct().collect()
+        ]
+    except AnalysisException:
+        return 0, None
+    if not versions:
+        return 0, None
+    latest = max(versions)
+    return latest, f"{root}/version={latest}"
+
+
+def store_register(spark, register_root: str, month_attributes: DataFrame) -> DataFrame:
+    """Upsert monthly practice attributes into the stored register.
+
+    Each merge writes a new version of the register next to the previous one
+    (``version=N``), so the table being read is never overwritten in place and
+    an interrupted merge leaves the previous version intact.  Merging a batch of
+    months equals merging them one by one in month order; merging a month that
+    is already in the register changes nothing.
+    """
+    number, path = _latest_version(spark, register_root)
+    current = empty_register(spark) if path is None else spark.read.parquet(path)
+    merged = merge_into_register(current, month_attributes)
+    target = f"{register_root}/version={number + 1}"
+    merged.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def store_practice_history(spark, bronze: DataFrame, path: str) -> DataFrame:
+    """Write the version table of every practice, replacing the previous one.
+
+    Versions are recomputed from the monthly attributes; for months already
+    seen the attributes do not change, so a run over more months leaves old
+    versions as they were, closes a current version whose attributes changed
+    (``valid_to`` set, ``is_current`` false) and adds the new ones.
+    """
+    number, _ = _latest_version(spark, path)
+    target = f"{path}/version={number + 1}"
+    practice_history_versions(bronze).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rxflow.functions import (
     decimal_amount,
@@ -21,7 +22,9 @@ from rxflow.functions import (
     month_key,
     trimmed,
 )
-from rxflow.schemas import BRONZE_COLUMNS
+from rxflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+
+QUARANTINE_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("reason", T.StringType(), True)])
 
 INTEGER_FIELDS = ["quantity", "total_quantity", "items"]
 DECIMAL_FIELDS = ["adqusage", "nic", "actual_cost"]

@@ -91,3 +91,33 @@ def test_register_merge_month_by_month_equals_one_shot(spark, small_dir):
     assert sorted(register.select(cols).collect()) == sorted(one_shot.collect())
     assert sorted(again.select(cols).collect()) == sorted(one_shot.collect())
     attrs.unpersist()
+
+
+def test_history_rerun_on_more_months_only_closes_or_adds(spark, small_dir, tmp_path):
+    bronze = read_bronze(spark, small_dir)
+    cut = dt.date(2020, 1, 1)
+    path = str(tmp_path / "history")
+    before = practices.store_practice_history(spark, bronze.where(F.col("data_load") < F.lit(cut)), path)
+    old = {(r.practice_code, r.valid_from): r for r in before.collect()}
+    after = practices.store_practice_history(spark, bronze, path)
+    new = {(r.practice_code, r.valid_from): r for r in after.collect()}
+    attrs = practices.PRACTICE_ATTRIBUTES
+    for key, r in old.items():
+        assert key in new, key
+        n = new[key]
+        assert [r[a] for a in attrs] == [n[a] for a in attrs]
+        if r.valid_to is not None:
+            assert n.valid_to == r.valid_to
+        else:
+            assert n.valid_to is None or n.valid_to >= cut
+    assert all(k[1] >= cut for k in set(new) - set(old))
+
+
+def test_stored_register_merge_twice_changes_nothing(spark, small_dir, tmp_path):
+    bronze = read_bronze(spark, small_dir)
+    attrs = practices.practice_month_attributes(bronze)
+    root = str(tmp_path / "register")
+    first = sorted(practices.store_register(spark, root, attrs).drop("version").collect())
+    last_month = attrs.where(F.col("month") == attrs.select(F.max("month")).first()[0])
+    second = sorted(practices.store_register(spark, root, last_month).drop("version").collect())
+    assert first == second
