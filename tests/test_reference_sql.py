@@ -2,7 +2,7 @@
 
 import pytest
 
-from rxflow.plans import jobs, sql
+from rxflow.plans import blocks, jobs, sql
 from rxflow.testing import diff_rows, duckdb_rows
 
 NAMES = sql.names()
@@ -12,7 +12,7 @@ NAMES = sql.names()
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_job_matches_reference_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    job = getattr(jobs, name)
+    job = getattr(jobs, name, None) or getattr(blocks, name)
     result = job(spark, data_dir)
     actual = [tuple(r) for r in result.collect()]
     expected = duckdb_rows(data_dir, sql.load(name))
