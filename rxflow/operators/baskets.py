@@ -1,13 +1,20 @@
-"""Co-occurrence counts of items in baskets, by blocks of baskets.
-
-The count of a pair is the number of baskets holding both items: the
-off-diagonal entries of B^T B for the basket-by-item incidence matrix B.
-Baskets are hashed into blocks; each block's incidence matrix is multiplied
-with itself in numpy and only its non-zero upper-triangle entries leave the
-task, one row per item pair and block.  A basket with a thousand items adds
-to one block's matrix instead of emitting half a million pair rows, and a
-grouped sum over blocks then gives the exact counts.  The rows a block emits
-are bounded by the square of the items it holds, not by its basket sizes.
+"""Exact top-k item pairs by the number of baskets holding both items.
+
+The count of a pair is an entry of B^T B for the basket-by-item incidence
+matrix B.  Nothing here enumerates the pairs of a basket as rows:
+
+* Counting among an item set S: baskets are hashed into blocks; each block's
+  incidence matrix restricted to S is multiplied with itself in numpy and only
+  the non-zero upper-triangle entries leave the task, one row per pair and
+  block, summed afterwards by a grouped aggregation.  Memory per task is
+  bounded by ``BASKETS_PER_BLOCK x |S|`` and ``|S|^2``, with ``|S|`` at most
+  ``MAX_ITEMS``.
+* Choosing S (a-priori pruning): a pair's count is at most the basket
+  frequency of either item.  Counting pairs among the most frequent items
+  gives a lower bound T for the k-th best count, so only items with frequency
+  >= T can take part in the top k.  S grows until it holds every such item;
+  when they are more than ``MAX_ITEMS``, the candidates are split into tiles
+  and counted tile pair by tile pair, which stays exact.
 """
 
 from __future__ import annotations
@@ -17,14 +24,17 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Baskets per block: keeps a block's incidence matrix small in memory.
+# Baskets per block and items per counting pass: a block's dense incidence
+# matrix is at most 4096 x 4096 float32 values (64 MB), its product as large.
 BASKETS_PER_BLOCK = 4096
+MAX_ITEMS = 4096
+FIRST_ITEMS = 256
 
 
 def _block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -37,16 +47,71 @@ def _block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"item_a": items[a], "item_b": items[b], "n": gram[a, b].astype(np.int64)})
 
 
-def pair_counts(memberships: DataFrame, basket_cols: list[str], item_col: str) -> DataFrame:
-    """``item_a, item_b, n_baskets`` for every pair of distinct items sharing
-    at least one basket; ``item_a`` is the smaller item."""
-    distinct = memberships.select(
+def baskets_of(memberships: DataFrame, basket_cols: list[str], item_col: str) -> DataFrame:
+    """Distinct (basket, item) memberships with the basket as one key."""
+    return memberships.select(
         F.to_json(F.struct(*basket_cols)).alias("basket"), F.col(item_col).alias("item")
     ).distinct()
-    n_baskets = distinct.select("basket").distinct().count()
-    n_blocks = max(1, -(-n_baskets // BASKETS_PER_BLOCK))
-    blocked = distinct.withColumn("block", F.pmod(F.xxhash64("basket"), F.lit(n_blocks)))
-    per_block = blocked.groupBy("block").applyInPandas(
-        lambda pdf: _block_pairs(pdf), "item_a string, item_b string, n long"
-    )
+
+
+def _count_among(members: DataFrame, items: list[str], n_blocks: int) -> DataFrame:
+    """Exact pair counts for pairs of ``items`` (both in the list)."""
+    spark = members.sparkSession
+    # At most MAX_ITEMS names, checked by the caller.
+    chosen = F.broadcast(spark.createDataFrame([(i,) for i in items], "item string"))
+    restricted = members.join(chosen, "item")
+    blocked = restricted.withColumn("block", F.pmod(F.xxhash64("basket"), F.lit(n_blocks)))
+    per_block = blocked.groupBy("block").applyInPandas(_block_pairs, "item_a string, item_b string, n long")
     return per_block.groupBy("item_a", "item_b").agg(F.sum("n").alias("n_baskets"))
+
+
+def _kth_count(counts: DataFrame, k: int) -> int:
+    top = counts.orderBy(F.col("n_baskets").desc()).limit(k).collect()
+    return top[-1].n_baskets if len(top) == k else 1
+
+
+def top_pairs(memberships: DataFrame, basket_cols: list[str], item_col: str, k: int = 100) -> DataFrame:
+    """``rank, item_a, item_b, n_baskets`` of the k pairs held together by
+    most baskets, ties by ``item_a`` then ``item_b``; ``item_a < item_b``."""
+    members = baskets_of(memberships, basket_cols, item_col).checkpoint()
+    n_baskets = members.select("basket").distinct().count()
+    n_blocks = max(1, -(-n_baskets // BASKETS_PER_BLOCK))
+    freq = members.groupBy("item").agg(F.count(F.lit(1)).alias("f")).checkpoint()
+    by_freq = [F.col("f").desc(), F.col("item").asc()]
+
+    size = FIRST_ITEMS
+    while True:
+        chosen = [r.item for r in freq.orderBy(*by_freq).limit(size).collect()]
+        counts = _count_among(members, chosen, n_blocks).checkpoint()
+        bound = _kth_count(counts, k)
+        n_candidates = freq.where(F.col("f") >= bound).count()
+        if n_candidates <= len(chosen):
+            # Every item that can be in a top pair was counted.
+            break
+        if n_candidates > MAX_ITEMS:
+            candidates = [r.item for r in freq.where(F.col("f") >= bound).orderBy(*by_freq).collect()]
+            counts = _count_in_tiles(members, candidates, n_blocks)
+            break
+        size = n_candidates
+    w = Window.orderBy(F.col("n_baskets").desc(), F.col("item_a").asc(), F.col("item_b").asc())
+    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def _count_in_tiles(members: DataFrame, candidates: list[str], n_blocks: int) -> DataFrame:
+    """Exact counts for all candidate pairs, tile pair by tile pair."""
+    half = MAX_ITEMS // 2
+    tiles = [candidates[i : i + half] for i in range(0, len(candidates), half)]
+    parts = None
+    for i, ti in enumerate(tiles):
+        for j in range(i, len(tiles)):
+            tj = tiles[j]
+            counts = _count_among(members, sorted(set(ti) | set(tj)), n_blocks)
+            a_in_i, b_in_i = F.col("item_a").isin(ti), F.col("item_b").isin(ti)
+            if i == j:
+                # Pairs inside one tile are counted in its own pass only.
+                counts = counts.where(a_in_i & b_in_i)
+            else:
+                a_in_j, b_in_j = F.col("item_a").isin(tj), F.col("item_b").isin(tj)
+                counts = counts.where((a_in_i & b_in_j) | (a_in_j & b_in_i))
+            parts = counts if parts is None else parts.unionByName(counts)
+    return parts

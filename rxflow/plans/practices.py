@@ -387,14 +387,10 @@ def practice_similarity_by_chapter_mix(bronze: DataFrame, k: int = 5) -> DataFra
 def product_pairs_in_practice_month(bronze: DataFrame, k: int = 100) -> DataFrame:
     """The hundred product pairs found together in most practice-month
     baskets, ties by the pair's codes."""
-    from rxflow.operators.baskets import pair_counts
-    from rxflow.operators.ranking import top_n_per_group
+    from rxflow.operators.baskets import top_pairs
 
     rows = bronze.where(usable_code("practice_code") & F.col("bnf_code").isNotNull())
-    counts = pair_counts(rows, ["practice_code", "data_load"], "bnf_code")
-    ranked = top_n_per_group(
-        counts, [], [F.col("n_baskets").desc(), F.col("item_a").asc(), F.col("item_b").asc()], k
-    )
+    ranked = top_pairs(rows, ["practice_code", "data_load"], "bnf_code", k)
     return ranked.select(
         F.col("rank").cast("int"),
         F.col("item_a").alias("product_a"),

@@ -121,3 +121,28 @@ def test_stored_register_merge_twice_changes_nothing(spark, small_dir, tmp_path)
     last_month = attrs.where(F.col("month") == attrs.select(F.max("month")).first()[0])
     second = sorted(practices.store_register(spark, root, last_month).drop("version").collect())
     assert first == second
+
+
+def test_top_pairs_with_tiles_equals_brute_force(spark, small_dir, monkeypatch):
+    from itertools import combinations
+
+    from rxflow.operators import baskets
+
+    bronze = read_bronze(spark, small_dir)
+    rows = bronze.where("practice_code IS NOT NULL AND practice_code <> '-' AND bnf_code IS NOT NULL")
+    brute = {}
+    groups = {}
+    for code, month, item in rows.select("practice_code", "data_load", "bnf_code").distinct().collect():
+        groups.setdefault((code, month), set()).add(item)
+    for items in groups.values():
+        for a, b in combinations(sorted(items), 2):
+            brute[(a, b)] = brute.get((a, b), 0) + 1
+    expected = sorted(brute.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    expected = [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(expected)]
+    # Small limits force the pruning loop and the tiled fallback.
+    for first, cap in ((4, 4096), (4, 24)):
+        monkeypatch.setattr(baskets, "FIRST_ITEMS", first)
+        monkeypatch.setattr(baskets, "MAX_ITEMS", cap)
+        monkeypatch.setattr(baskets, "BASKETS_PER_BLOCK", 64)
+        got = baskets.top_pairs(rows, ["practice_code", "data_load"], "bnf_code", 5)
+        assert [tuple(r) for r in got.select("rank", "item_a", "item_b", "n_baskets").collect()] == expected
