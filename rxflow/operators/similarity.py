@@ -1,9 +1,9 @@
 """Exact top-k cosine neighbours without a pairwise join.
 
 Every practice is scored against every other, but no pair ever becomes a row:
-the unit vectors of a *reference chunk* are broadcast, each task multiplies its
+the unit vectors of a *target chunk* are broadcast, each task multiplies its
 block of query vectors with that chunk in numpy and keeps only each query's
-best ``k`` candidates.  A reference chunk holds at most ``max_chunk_values``
+best ``k`` candidates.  A target chunk holds at most ``max_chunk_values``
 numbers, checked before broadcasting; larger inputs take several chunks, whose
 candidates are merged per query with a window over at most ``k`` rows per
 chunk.  Output stays at ``k`` rows per practice however the data grows.
@@ -23,34 +23,44 @@ from pyspark.sql import functions as F
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Broadcast at most this many vector components per chunk (8 bytes each).
+# Broadcast at most this many vector components per chunk (8 bytes each) and
+# at most this many vectors; queries are scored this many at a time, so a
+# task holds at most QUERY_ROWS x MAX_TARGET_ROWS similarities (200 MB).
 MAX_CHUNK_VALUES = 5_000_000
+MAX_TARGET_ROWS = 50_000
+QUERY_ROWS = 512
 # Similarities are compared after rounding, so that float noise in the last
 # bits cannot reorder true ties; ties then go to the smaller neighbour id.
 SIMILARITY_DIGITS = 12
 
 
-def _top_k_against(reference, k: int):
+def _best(qid, sims, ids, kth, k):
+    cand = np.nonzero(sims >= kth)[0]
+    cand = cand[np.isfinite(sims[cand])]
+    order = np.lexsort((ids[cand], -sims[cand]))[:k]
+    return cand[order]
+
+
+def _top_k_against(targets, k: int):
     def score(batches):
-        ref_ids, ref_matrix = reference.value
+        ref_ids, ref_matrix = targets.value
         for pdf in batches:
-            if pdf.empty:
-                continue
-            q = np.vstack(pdf["v"].to_numpy())
-            sims = np.round(q @ ref_matrix.T, SIMILARITY_DIGITS)
-            qids = pdf["id"].to_numpy().astype(str)
-            out_q, out_n, out_s = [], [], []
-            for i, qid in enumerate(qids):
-                row = sims[i]
-                mask = ref_ids != qid
-                cand_ids, cand_sims = ref_ids[mask], row[mask]
-                if cand_ids.size == 0:
+            for start in range(0, len(pdf), QUERY_ROWS):
+                part = pdf.iloc[start : start + QUERY_ROWS]
+                qids = part["id"].to_numpy().astype(str)
+                sims = np.round(np.vstack(part["v"].to_numpy()) @ ref_matrix.T, SIMILARITY_DIGITS)
+                sims[qids[:, None] == ref_ids[None, :]] = -np.inf
+                kk = min(k, sims.shape[1])
+                if kk == 0:
                     continue
-                order = np.lexsort((cand_ids, -cand_sims))[:k]
-                out_q.extend([qid] * len(order))
-                out_n.extend(cand_ids[order].tolist())
-                out_s.extend(cand_sims[order].tolist())
-            yield pd.DataFrame({"id": out_q, "neighbour": out_n, "similarity": out_s})
+                kth = -np.partition(-sims, kk - 1, axis=1)[:, kk - 1]
+                out_q, out_n, out_s = [], [], []
+                for i, qid in enumerate(qids):
+                    picked = _best(qid, sims[i], ref_ids, kth[i], k)
+                    out_q.extend([qid] * len(picked))
+                    out_n.extend(ref_ids[picked].tolist())
+                    out_s.extend(sims[i, picked].tolist())
+                yield pd.DataFrame({"id": out_q, "neighbour": out_n, "similarity": out_s})
 
     return score
 
@@ -68,8 +78,9 @@ def top_k_cosine(
     data = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"))
     dim = len(data.select("v").first()[0])
     n = data.count()
-    per_chunk = max(1, max_chunk_values // max(dim, 1))
-    n_chunks = max(1, math.ceil(n / per_chunk))
+    per_chunk = max(1, min(MAX_TARGET_ROWS, max_chunk_values // max(dim, 1)))
+    # Hashing spreads ids unevenly; a fifth of headroom keeps chunks under the cap.
+    n_chunks = max(1, math.ceil(n * 1.2 / per_chunk))
     chunked = data.withColumn("_chunk", F.pmod(F.xxhash64("id"), F.lit(n_chunks)))
     candidates = None
     for c in range(n_chunks):
@@ -78,9 +89,9 @@ def top_k_cosine(
             continue
         ref_ids = np.array([r.id for r in rows], dtype=str)
         ref_matrix = np.array([r.v for r in rows], dtype=float)
-        reference = spark.sparkContext.broadcast((ref_ids, ref_matrix))
+        targets = spark.sparkContext.broadcast((ref_ids, ref_matrix))
         part = data.mapInPandas(
-            _top_k_against(reference, k), "id string, neighbour string, similarity double"
+            _top_k_against(targets, k), "id string, neighbour string, similarity double"
         )
         candidates = part if candidates is None else candidates.unionByName(part)
     w = Window.partitionBy("id").orderBy(F.col("similarity").desc(), F.col("neighbour").asc())

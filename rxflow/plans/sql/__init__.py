@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state.
+"""Cross-check SQL for queries whose result plain SQL can state.
 
 Each ``NAME.sql`` file computes the same result as the job of that name, over
 views named after the tables (``rx_bronze``, ``rx_landed_docs``,

@@ -146,3 +146,26 @@ def test_top_pairs_with_tiles_equals_brute_force(spark, small_dir, monkeypatch):
         monkeypatch.setattr(baskets, "BASKETS_PER_BLOCK", 64)
         got = baskets.top_pairs(rows, ["practice_code", "data_load"], "bnf_code", 5)
         assert [tuple(r) for r in got.select("rank", "item_a", "item_b", "n_baskets").collect()] == expected
+
+
+def test_cosine_neighbours_match_brute_force_across_chunks(spark, small_dir):
+    import numpy as np
+
+    from rxflow.operators.similarity import top_k_cosine
+    from rxflow.plans.models import practice_vectors
+
+    vectors, _ = practice_vectors(read_bronze(spark, small_dir), "unit")
+    rows = vectors.collect()
+    ids = np.array([r.practice_code for r in rows])
+    mat = np.array([r.v for r in rows])
+    sims = np.round(mat @ mat.T, 12)
+    expected = []
+    for i, pid in enumerate(ids):
+        cand = [(-sims[i, j], ids[j]) for j in range(len(ids)) if j != i]
+        for rank, (neg, nid) in enumerate(sorted(cand)[:5], start=1):
+            expected.append((pid, rank, nid, -neg))
+    # A tiny chunk size forces many broadcast chunks.
+    got = top_k_cosine(vectors, 5, id_col="practice_code", vec_col="v", max_chunk_values=200)
+    got = sorted(tuple(r) for r in got.collect())
+    assert [g[:3] for g in got] == [e[:3] for e in sorted(expected)]
+    assert all(abs(g[3] - e[3]) < 1e-9 for g, e in zip(got, sorted(expected)))

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB does."""
+"""Every job that has cross-check SQL returns the same rows as DuckDB does."""
 
 import pytest
 
@@ -10,7 +10,7 @@ NAMES = sql.names()
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_job_matches_reference_sql(spark, request, name, which):
+def test_job_matches_crosscheck_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     job = getattr(jobs, name, None) or getattr(blocks, name)
     result = job(spark, data_dir)
