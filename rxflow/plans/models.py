@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxflow.functions import decimal_amount, month_index, usable_code
+from rxflow.operators.ranking import mode_value
 
 # Two-sided 95% normal quantile for prediction intervals.
 Z_95 = 1.959963984540054
@@ -156,18 +157,19 @@ def cost_anomaly_scores(bronze: DataFrame, history_months: int = 12) -> DataFram
 
     ``z_history`` compares the month's exact cost with the mean and standard
     deviation of the practice's previous ``history_months`` months present;
-    ``z_peer`` compares log cost with the practices of the same board and
-    month.  ``score`` is the larger absolute value; ``review_rank`` orders a
+    ``z_peer`` compares log cost with the practices of the same board (the
+    board on most of the practice's rows that month) and month.  ``score`` is the larger absolute value; ``review_rank`` orders a
     month's practice-months by score, highest first.
     """
-    monthly = (
-        bronze.where(usable_code("practice_code"))
-        .groupBy("practice_code", F.col("data_load").alias("month"))
-        .agg(
-            F.sum(decimal_amount("nic")).cast("double").alias("total_nic"),
-            F.first("icb_code", ignorenulls=True).alias("icb_code"),
-        )
+    rows = bronze.where(usable_code("practice_code")).withColumnRenamed("data_load", "month")
+    totals = rows.groupBy("practice_code", "month").agg(
+        F.sum(decimal_amount("nic")).cast("double").alias("total_nic")
     )
+    # The practice's board that month: the one on most of its rows.
+    boards = mode_value(rows, ["practice_code", "month"], ["icb_code"], "_board").select(
+        "practice_code", "month", F.col("_board.icb_code").alias("icb_code")
+    )
+    monthly = totals.join(boards, ["practice_code", "month"])
     past = Window.partitionBy("practice_code").orderBy("month").rowsBetween(-history_months, -1)
     log_cost = F.log1p(F.greatest(F.col("total_nic"), F.lit(0.0)))
     peers = Window.partitionBy("month", "icb_code")
@@ -195,3 +197,58 @@ def cost_anomaly_scores(bronze: DataFrame, history_months: int = 12) -> DataFram
         ),
     )
     return ranked
+
+
+def forecast_backtest(bronze: DataFrame, history_months: int = 12, test_months: int = 6) -> DataFrame:
+    """Held-out accuracy of the linear-trend cost forecast.
+
+    For each of the last ``test_months`` loaded months and each product with
+    rows in the ``history_months`` calendar months before it, the month's
+    total cost is forecast from those earlier months only (absent months count
+    as zero, as in ``forecast_product_cost_next_month``) and compared with what
+    was loaded.  The least squares sums come from one range window over the
+    product's months, so every test month reuses the same sorted partition.
+    """
+    monthly = product_monthly_cost(bronze)
+    latest = bronze.select(F.max("data_load")).scalar()
+    spans = monthly.groupBy("bnf_code").agg(F.min("month").alias("first"))
+    grid = spans.select(
+        "bnf_code", F.explode(F.sequence("first", F.lit(latest), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    series = grid.join(monthly, ["bnf_code", "month"], "left").select(
+        "bnf_code",
+        "month",
+        month_index("month").cast("double").alias("x"),
+        F.col("total_nic").isNotNull().cast("int").alias("present"),
+        F.coalesce("total_nic", F.lit(0.0)).alias("y"),
+    )
+    w = Window.partitionBy("bnf_code").orderBy("x").rangeBetween(-history_months, -1)
+    sums = series.select(
+        "bnf_code",
+        "month",
+        "x",
+        F.col("y").alias("actual_nic"),
+        F.count(F.lit(1)).over(w).alias("n"),
+        F.sum("present").over(w).alias("n_present"),
+        F.sum("x").over(w).alias("sx"),
+        F.sum("y").over(w).alias("sy"),
+        F.sum(F.col("x") * F.col("x")).over(w).alias("sxx"),
+        F.sum(F.col("x") * F.col("y")).over(w).alias("sxy"),
+    ).where(
+        (F.col("month") > F.add_months(F.lit(latest), -test_months)) & (F.col("n_present") > 0)
+    )
+    n, sx, sy, sxx, sxy = (F.col(c) for c in ("n", "sx", "sy", "sxx", "sxy"))
+    x_bar, y_bar = sx / n, sy / n
+    s_xx = sxx - n * x_bar * x_bar
+    slope = F.when(s_xx > 0, (sxy - n * x_bar * y_bar) / s_xx).otherwise(F.lit(0.0))
+    forecast = y_bar + slope * (F.col("x") - x_bar)
+    error = forecast - F.col("actual_nic")
+    return sums.select(
+        "bnf_code",
+        "month",
+        "actual_nic",
+        forecast.alias("forecast_nic"),
+        error.alias("error"),
+        F.when(F.col("actual_nic") != 0, F.abs(error) / F.abs("actual_nic")).alias("abs_pct_error"),
+        n.cast("int").alias("n_months"),
+    )

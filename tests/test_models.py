@@ -65,3 +65,26 @@ def test_anomaly_peer_scores(spark, small_dir):
         per_month.setdefault(r.month, []).append(r.review_rank)
     for ranks in per_month.values():
         assert sorted(ranks) == list(range(1, len(ranks) + 1))
+
+
+def test_backtest_equals_forecast_made_before_the_month(spark, small_dir):
+    bronze = read_bronze(spark, small_dir)
+    latest = bronze.select(F.max("data_load")).first()[0]
+    backtest = {
+        r.bnf_code: r
+        for r in models.forecast_backtest(bronze).where(F.col("month") == F.lit(latest)).collect()
+    }
+    earlier = bronze.where(F.col("data_load") < F.lit(latest))
+    forecast = {r.bnf_code: r.forecast_nic for r in models.forecast_product_cost_next_month(earlier).collect()}
+    assert backtest.keys() == forecast.keys()
+    for code, r in backtest.items():
+        assert abs(r.forecast_nic - forecast[code]) <= 1e-6 * max(1.0, abs(forecast[code]))
+        actual = sum(
+            x[0] or 0.0
+            for x in models.product_monthly_cost(bronze)
+            .where((F.col("bnf_code") == code) & (F.col("month") == F.lit(latest)))
+            .select("total_nic")
+            .collect()
+        )
+        assert abs(r.actual_nic - actual) < 1e-9
+        break
