@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=job_names())
     run.add_argument("data_dir", help="folder holding rx_bronze.parquet and the other tables")
-    run.add_argument("--output", help="write the result as Parquet here (replacing it)")
+    run.add_argument("--output", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -235,15 +236,20 @@ class Layout:
 
 def publish_reports(spark: SparkSession, layout: Layout) -> dict[str, str]:
     """Compute the eight reports from the silver tables and store each as its
-    own table (replacing the previous run's); returns name -> path."""
+    own table; returns name -> path of this run's results.
+
+    Each run writes a new ``run=<id>`` folder under the report's table, so
+    earlier results are never deleted and readers take the latest run.
+    """
     from rxflow.plans import reports
 
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     facts = reports.silver_facts(read_prescriptions(spark, layout.prescriptions))
     dim = read_prescribers(spark, layout.prescribers)
     paths = {}
     for name, df in reports.all_reports(facts, dim).items():
-        path = layout.gold(name)
-        df.write.mode("overwrite").parquet(path)
+        path = f"{layout.gold(name)}/run={run_id}"
+        df.write.parquet(path)
         paths[name] = path
     return paths
 

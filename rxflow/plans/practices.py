@@ -429,12 +429,12 @@ def store_register(spark, register_root: str, month_attributes: DataFrame) -> Da
     current = empty_register(spark) if path is None else spark.read.parquet(path)
     merged = merge_into_register(current, month_attributes)
     target = f"{register_root}/version={number + 1}"
-    merged.write.mode("overwrite").parquet(target)
+    merged.write.parquet(target)
     return spark.read.parquet(target)
 
 
 def store_practice_history(spark, bronze: DataFrame, path: str) -> DataFrame:
-    """Write the version table of every practice, replacing the previous one.
+    """Write the version table of every practice as a new version of it.
 
     Versions are recomputed from the monthly attributes; for months already
     seen the attributes do not change, so a run over more months leaves old
@@ -443,5 +443,5 @@ def store_practice_history(spark, bronze: DataFrame, path: str) -> DataFrame:
     """
     number, _ = _latest_version(spark, path)
     target = f"{path}/version={number + 1}"
-    practice_history_versions(bronze).write.mode("overwrite").parquet(target)
+    practice_history_versions(bronze).write.parquet(target)
     return spark.read.parquet(target)

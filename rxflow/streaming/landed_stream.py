@@ -1,7 +1,7 @@
 """Continuous ingest of landed extract documents into bronze.
 
 Documents are read as a stream.  Every micro-batch first records the documents
-it saw (one folder per epoch, rewritten identically if the batch is replayed),
+it saw (one folder per epoch and attempt; copies from a replay drop on read),
 then re-runs the batch loader's month gate over all documents seen so far:
 
 * a month is considered only once it is *sealed*: a document of a later month
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,9 @@ class LandedToBronze:
         self.start = start
 
     def seen_docs(self) -> DataFrame:
-        return read_if_exists(self.spark, self.seen_path, LANDED_DOCS_SCHEMA)
+        """Every document seen so far, once each (a replayed batch may have
+        stored a second copy)."""
+        return read_if_exists(self.spark, self.seen_path, LANDED_DOCS_SCHEMA).dropDuplicates(["doc_id"])
 
     def release(self, sealed_only: bool) -> loading.BronzeLoad:
         """Load every usable pending month, in order, from the documents seen."""
@@ -72,7 +75,8 @@ class LandedToBronze:
         )
 
     def _on_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.seen_path, f"epoch={epoch_id}"))
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.parquet(os.path.join(self.seen_path, f"epoch={epoch_id}", f"attempt={attempt}"))
         self.release(sealed_only=True)
 
     def start_query(self, source: str, available_now: bool = True, max_files_per_trigger: int | None = None):
