@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # Decimal text in plain or exponent notation.
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# Integer-rule text with its sign and integer digits captured; the lookahead
-# requires at least one digit before or right after the point.
-INTEGER_PARTS = r"^(?=[+-]?[.]?[0-9])(?<sign>[+-]?)(?<digits>[0-9]*)(?:[.][0-9]*)?$"
-
 # Exact type for money and usage sums: 20 integer and 10 fraction digits per
 # value, which a SUM widens to 38 digits, so totals cannot overflow.
 AMOUNT_TYPE = "decimal(30,10)"
@@ -38,23 +34,18 @@ def is_integer_text(c) -> Column:
     return trimmed(c).rlike(INTEGER_TEXT)
 
 
-# Prefix marking text that matched the integer rule after rewriting.
-_MATCHED = "\u0000"
-
-
 def lenient_int(c) -> Column:
     """Integer part of the text, truncated toward zero, as INT.
 
     ``' 28.7 '`` gives 28, ``'-2.9'`` gives -2, ``'.5'`` gives 0.  Other text,
-    blanks, NULL and values outside the 32-bit range give NULL.  One regular
-    expression rewrites matching text to a marker, the sign, '0' and the
-    integer digits ('.5' becomes '0', '-2.9' becomes '-02'); only marked text
-    is cast, so text outside the rule never reaches the cast.
+    blanks, NULL and values outside the 32-bit range give NULL.  Text that
+    follows the rule is cut at its point; a part without digits ('', '+',
+    '-', from '.5' or '-.5') is zero.
     """
     t = trimmed(c)
-    rewritten = F.regexp_replace(t, INTEGER_PARTS, _MATCHED + "${sign}0${digits}")
-    matched = rewritten.startswith(_MATCHED) & ~t.startswith(_MATCHED)
-    return F.when(matched, F.substring(rewritten, 2, 64).try_cast("int"))
+    whole = F.substring_index(t, ".", 1)
+    value = F.coalesce(whole.try_cast("int"), F.when(F.length(whole) <= 1, F.lit(0)))
+    return F.when(t.rlike(INTEGER_TEXT), value)
 
 
 def has_fraction(c) -> Column:

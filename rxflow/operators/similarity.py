@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxflow.session import checkpoint_root
+
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -75,7 +77,10 @@ def top_k_cosine(
     """``id, rank, neighbour, similarity`` for each row's k most similar other
     rows; ``vectors`` holds unit-length arrays of equal size."""
     spark = vectors.sparkSession
-    data = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v"))
+    checkpoint_root(spark)
+    # The vectors are read once per target chunk and once per scoring pass:
+    # materialise them (one row per id) instead of recomputing them each time.
+    data = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v")).checkpoint()
     dim = len(data.select("v").first()[0])
     n = data.count()
     per_chunk = max(1, min(MAX_TARGET_ROWS, max_chunk_values // max(dim, 1)))

@@ -160,7 +160,8 @@ def build_prescribers(spark: SparkSession, bronze: DataFrame, target_path: str)
     """Append the dimension rows of every bronze month newer than the
     dimension's mark; returns the rows appended (0 writes nothing)."""
     mark, delta = _mark_and_delta(bronze, read_prescribers(spark, target_path))
-    _append(prescriber_dimension(delta), target_path)
+    # The distinct leaves every month in every task: regroup before writing.
+    _append(prescriber_dimension(delta), target_path, rebalance=True)
     return _rows_after(read_prescribers(spark, target_path), mark)
 
 
@@ -172,21 +173,26 @@ def build_prescriptions(spark: SparkSession, bronze: DataFrame, target_path: str
     return _rows_after(read_prescriptions(spark, target_path), mark)
 
 
-def write_by_month(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write one folder per ``part``.
+def write_by_month(df: DataFrame, path: str, rebalance: bool = False) -> None:
+    """Append with one folder per ``part``.
 
-    The rebalance hint shuffles rows by month before the write, so each task
-    writes few months instead of every task writing a small file for every
-    month; adaptive execution splits a month larger than the advisory
-    partition size over several tasks and files.
+    Rows read from month-partitioned bronze (or exploded from one month's
+    documents) already arrive clustered by month, so they are written as
+    they are: a shuffle would move the whole table to save a few files.
+    ``rebalance=True`` is for the output of a shuffle (for example a
+    distinct), where every task holds every month: the hint regroups rows by
+    month first, and adaptive execution splits a month larger than the
+    advisory partition size over several tasks and files.
     """
-    df.hint("rebalance", "part").write.mode(mode).partitionBy("part").parquet(path)
+    if rebalance:
+        df = df.hint("rebalance", "part")
+    df.write.mode("append").partitionBy("part").parquet(path)
 
 
-def _append(delta: DataFrame, target_path: str) -> None:
+def _append(delta: DataFrame, target_path: str, rebalance: bool = False) -> None:
     """Append by month folder; an empty increment writes nothing at all."""
     if not delta.isEmpty():
-        write_by_month(delta, target_path)
+        write_by_month(delta, target_path, rebalance)
 
 
 def _rows_after(table: DataFrame, mark) -> int:
@@ -202,8 +208,7 @@ def rebuild_silver_month(spark: SparkSession, bronze: DataFrame, target_path: st
     """
     facts = prescription_facts(bronze.where(F.col("data_load") == F.lit(month)))
     (
-        facts.hint("rebalance", "part")
-        .write.mode("overwrite")
+        facts.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("part")
         .parquet(target_path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rxflow.functions import decimal_amount, month_index, usable_code
 from rxflow.operators.ranking import mode_value
+from rxflow.session import checkpoint_root
 
 # Two-sided 95% normal quantile for prediction intervals.
 Z_95 = 1.959963984540054
@@ -132,7 +133,11 @@ def practice_clusters_by_prescribing_mix(bronze: DataFrame, k: int = 8, seed: in
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     vectors, _ = practice_vectors(bronze, "share")
-    features = vectors.select("practice_code", array_to_vector("v").alias("features"))
+    # k-means makes one pass per iteration: materialise the practice vectors
+    # (one row per practice) in the checkpoint folder so that no iteration
+    # recomputes them from bronze.
+    checkpoint_root(bronze.sparkSession)
+    features = vectors.select("practice_code", array_to_vector("v").alias("features")).checkpoint()
     n_practices = features.count()
     model = KMeans(k=max(1, min(k, n_practices)), seed=seed, featuresCol="features").fit(features)
     centres = model.clusterCenters()

@@ -101,8 +101,8 @@ def write_quarantine(bronze: DataFrame, clean_path: str, quarantine_path: str) -
     the written tables, so they describe what is stored.
     """
     clean, quarantined = split_bronze(bronze)
-    clean.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(clean_path)
-    quarantined.hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(quarantine_path)
+    clean.write.mode("append").partitionBy("part").parquet(clean_path)
+    quarantined.write.mode("append").partitionBy("part").parquet(quarantine_path)
     spark = bronze.sparkSession
     return spark.read.parquet(clean_path).count(), spark.read.parquet(quarantine_path).count()
 
@@ -128,9 +128,14 @@ def numeric_parse_audit(bronze: DataFrame) -> DataFrame:
     def n(cond: Column) -> Column:
         return F.count(F.when(cond, F.lit(1)))
 
+    # Parse each field once per row; the aggregate then only counts flags.
+    parsed = bronze.select(
+        *[F.col(c) for c in INTEGER_FIELDS + DECIMAL_FIELDS],
+        *[(lenient_int(c) if c in INTEGER_FIELDS else decimal_amount(c)).alias(f"{c}__value") for c in INTEGER_FIELDS + DECIMAL_FIELDS],
+    )
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for c in INTEGER_FIELDS + DECIMAL_FIELDS:
-        value = lenient_int(c) if c in INTEGER_FIELDS else decimal_amount(c)
+        value = F.col(f"{c}__value")
         blank = F.col(c).isNotNull() & (trimmed(c) == "")
         aggs += [
             n(F.col(c).isNull()).alias(f"{c}__null"),
@@ -141,7 +146,7 @@ def numeric_parse_audit(bronze: DataFrame) -> DataFrame:
             ),
             n(value < 0).alias(f"{c}__negative"),
         ]
-    totals = bronze.agg(*aggs)
+    totals = parsed.agg(*aggs)
     fields = INTEGER_FIELDS + DECIMAL_FIELDS
     stacked = ", ".join(
         f"'{c}', n_rows, `{c}__null`, `{c}__blank`, `{c}__unparseable`, `{c}__fractional`, `{c}__negative`"
