@@ -27,9 +27,10 @@ def raw_records(docs: DataFrame) -> DataFrame:
     """``month, status, pos, record`` per record of each month with landed
     documents; a month that is not usable is one row with its outcome and a
     NULL record."""
-    months = docs.select(landed.resource_month("resource_id").alias("month")).distinct()
-    outcomes = landed.month_outcomes(docs, months)
-    records = landed.exploded_records(landed.classified_documents(docs)).select(
+    classified = landed.classified_documents(docs, materialise=True)
+    months = classified.select("month").distinct()
+    outcomes = landed.outcomes_of(classified, months)
+    records = landed.exploded_records(classified).select(
         "month", F.col("pos").cast("int").alias("pos"), "record"
     )
     good = outcomes.where(F.col("outcome") == landed.OK).select("month", F.col("outcome").alias("status"))
@@ -105,11 +106,11 @@ def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def proj_load_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records with ``data_load`` (the requested month) and ``part``
     (their stated month), over every usable landed month."""
-    docs = read_landed_docs(spark, data_dir)
-    months = landed.month_outcomes(
-        docs, docs.select(landed.resource_month("resource_id").alias("month")).distinct()
-    ).where(F.col("outcome") == landed.OK)
-    return loading.landed_bronze_rows(docs, months.select("month"))
+    classified = landed.classified_documents(read_landed_docs(spark, data_dir), materialise=True)
+    months = landed.outcomes_of(classified, classified.select("month").distinct()).where(
+        F.col("outcome") == landed.OK
+    )
+    return loading.landed_bronze_rows(classified, months.select("month"))
 
 
 def proj_prescriber_columns(spark: SparkSession, data_dir: str) -> DataFrame:

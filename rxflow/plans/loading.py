@@ -62,12 +62,13 @@ def pending_months(spark: SparkSession, mark: dt.date | None, as_of: dt.date, st
     return months
 
 
-def contiguous_loadable_months(
-    docs: DataFrame, pending: DataFrame
-) -> DataFrame:
+def contiguous_loadable_months(docs: DataFrame, pending: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Outcome of each pending month and whether it may load: only months
-    before the first month, in date order, whose outcome is not 'ok'."""
-    outcomes = landed.month_outcomes(docs, pending)
+    before the first month, in date order, whose outcome is not 'ok'.
+    ``classified`` may pass documents already parsed."""
+    if classified is None:
+        classified = landed.classified_documents(docs)
+    outcomes = landed.outcomes_of(classified, pending)
     first_failure = outcomes.where(F.col("outcome") != landed.OK).select(F.min("month")).scalar()
     loaded = F.coalesce(F.col("month") < first_failure, F.lit(True))
     return outcomes.select("month", "outcome", loaded.alias("loaded"), F.col("n_records").cast("bigint"))
@@ -84,10 +85,11 @@ class BronzeLoad:
     wrote: bool
 
 
-def landed_bronze_rows(docs: DataFrame, months: DataFrame) -> DataFrame:
-    """Bronze rows of the given months from their landed records: 26 source
-    columns as text, ``data_load`` the month and ``part`` the stated month."""
-    records = landed.exploded_records(landed.classified_documents(docs))
+def landed_bronze_rows(classified: DataFrame, months: DataFrame) -> DataFrame:
+    """Bronze rows of the given months from parsed landed documents: 26
+    source columns as text, ``data_load`` the month and ``part`` the stated
+    month."""
+    records = landed.exploded_records(classified)
     # One row per loadable month: bounded by the calendar.
     chosen = records.join(F.broadcast(months.select("month")), "month")
     return chosen.select(
@@ -115,7 +117,9 @@ def load_bronze_increment(
     bronze = read_if_exists(spark, bronze_paths, BRONZE_SCHEMA)
     mark = high_water_mark(bronze, "data_load")
     pending = pending_months(spark, mark, as_of, start)
-    decided = contiguous_loadable_months(docs, pending).collect()
+    # Parse each landed document once for the gate and for the rows.
+    classified = landed.classified_documents(docs, materialise=True)
+    decided = contiguous_loadable_months(docs, pending, classified).collect()
     loadable = sorted(r.month for r in decided if r.loaded)
     failed = sorted((r.month, r.outcome) for r in decided if not r.loaded)
     stopped_at, reason = failed[0] if failed else (None, None)
@@ -123,7 +127,7 @@ def load_bronze_increment(
     if not loadable:
         return BronzeLoad(empty, [], stopped_at, reason, False)
     months = spark.createDataFrame([(m,) for m in loadable], "month date")
-    rows = landed_bronze_rows(docs, months)
+    rows = landed_bronze_rows(classified, months)
     write_by_month(rows, append_path)
     written = read_if_exists(spark, append_path, BRONZE_SCHEMA).where(F.col("data_load").isin(loadable))
     return BronzeLoad(written, loadable, stopped_at, reason, True)

@@ -8,6 +8,8 @@ products, practices and months, not the number of prescription rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,44 +30,52 @@ def product_monthly_cost(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _add_months(d: dt.date, k: int) -> dt.date:
+    y, m = divmod(d.year * 12 + d.month - 1 + k, 12)
+    return dt.date(y, m + 1, 1)
+
+
 def forecast_product_cost_next_month(bronze: DataFrame, history_months: int = 12) -> DataFrame:
     """Linear-trend forecast of each product's total cost for the month after
     the latest loaded month, with a 95% prediction interval.
 
-    Each product's last ``history_months`` calendar months form its series; a
-    month without rows counts as zero cost (the months are generated per
-    product with ``sequence``, not by joining against a calendar).  The
-    ordinary least squares fit uses only sums over the series, so it is a
-    plain grouped aggregation.  With fewer than three months of history the
-    interval is NULL; with one month the forecast is that month's value.
+    Each product with rows in the last ``history_months`` calendar months is
+    fitted over exactly those months, a month without rows counting as zero
+    cost.  Over a fixed window the sums of x and x^2 are constants and absent
+    months add nothing to the sums of y, x*y and y^2, so the least squares fit
+    is one grouped aggregation over the months present: no calendar grid and
+    no join.  With fewer than three months the interval is NULL.
     """
-    monthly = product_monthly_cost(bronze)
-    latest = bronze.select(F.max("data_load")).scalar()
-    target = F.add_months(latest, 1)
-    first = F.add_months(latest, -(history_months - 1))
-    products = monthly.where(F.col("month") >= first).select("bnf_code").distinct()
-    grid = products.select(
-        "bnf_code", F.explode(F.sequence(first, latest, F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    series = grid.join(monthly, ["bnf_code", "month"], "left").select(
-        "bnf_code",
-        (month_index("month") - month_index(first)).cast("double").alias("x"),
-        F.coalesce("total_nic", F.lit(0.0)).alias("y"),
-    )
-    sums = series.groupBy("bnf_code").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"),
+    latest = bronze.select(F.max("data_load")).first()[0]
+    if latest is None:
+        return bronze.sparkSession.createDataFrame(
+            [],
+            "bnf_code string, forecast_month date, forecast_nic double, lower_nic double, "
+            "upper_nic double, trend_per_month double, n_months int",
+        )
+    latest = latest.replace(day=1)
+    first = _add_months(latest, -(history_months - 1))
+    h = float(history_months)
+    x = (month_index("month") - month_index(F.lit(first))).cast("double")
+    sums = (
+        product_monthly_cost(bronze)
+        .where(F.col("month") >= F.lit(first))
+        .groupBy("bnf_code")
+        .agg(
+            F.sum("total_nic").alias("sy"),
+            F.sum(x * F.col("total_nic")).alias("sxy"),
+            F.sum(F.col("total_nic") * F.col("total_nic")).alias("syy"),
+        )
     )
-    n, sx, sy, sxx, sxy, syy = (F.col(c) for c in ("n", "sx", "sy", "sxx", "sxy", "syy"))
+    sy, sxy, syy = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("sy", "sxy", "syy"))
+    n = F.lit(h)
+    sx = F.lit(h * (h - 1) / 2)
+    sxx = F.lit((h - 1) * h * (2 * h - 1) / 6)
     x_bar, y_bar = sx / n, sy / n
     s_xx = sxx - n * x_bar * x_bar
     slope = F.when(s_xx > 0, (sxy - n * x_bar * y_bar) / s_xx).otherwise(F.lit(0.0))
     intercept = y_bar - slope * x_bar
-    x0 = F.lit(float(history_months))
+    x0 = F.lit(h)
     forecast = intercept + slope * x0
     sse = F.greatest(syy - 2 * intercept * sy - 2 * slope * sxy + n * intercept * intercept
                      + 2 * intercept * slope * sx + slope * slope * sxx, F.lit(0.0))
@@ -76,12 +86,12 @@ def forecast_product_cost_next_month(bronze: DataFrame, history_months: int = 12
     )
     return sums.select(
         "bnf_code",
-        target.alias("forecast_month"),
+        F.lit(_add_months(latest, 1)).alias("forecast_month"),
         forecast.alias("forecast_nic"),
         (forecast - half).alias("lower_nic"),
         (forecast + half).alias("upper_nic"),
         slope.alias("trend_per_month"),
-        n.cast("int").alias("n_months"),
+        F.lit(history_months).cast("int").alias("n_months"),
     )
 
 
@@ -214,8 +224,11 @@ def forecast_backtest(bronze: DataFrame, history_months: int = 12, test_months:
     was loaded.  The least squares sums come from one range window over the
     product's months, so every test month reuses the same sorted partition.
     """
-    monthly = product_monthly_cost(bronze)
-    latest = bronze.select(F.max("data_load")).scalar()
+    # The monthly totals (one row per product and month) feed both the
+    # calendar grid and its values: materialise them once.
+    checkpoint_root(bronze.sparkSession)
+    monthly = product_monthly_cost(bronze).checkpoint()
+    latest = bronze.select(F.max("data_load")).first()[0].replace(day=1)
     spans = monthly.groupBy("bnf_code").agg(F.min("month").alias("first"))
     grid = spans.select(
         "bnf_code", F.explode(F.sequence("first", F.lit(latest), F.expr("INTERVAL 1 MONTH"))).alias("month")

@@ -237,7 +237,13 @@ def practice_entity_resolution(bronze: DataFrame) -> DataFrame:
 
 def new_and_closed_practices(bronze: DataFrame) -> DataFrame:
     """Per dimension month: practices present, added since and removed since
-    the previous month present."""
+    the previous month present.
+
+    One pass over the distinct (month, practice) pairs: a window over each
+    practice's own months gives its previous and next month present, and a
+    practice is continuing into a month exactly when its previous month is
+    the dimension's previous month.  No set is joined against another.
+    """
     present = (
         dimension_rows(bronze)
         .where(F.col("practice_code").isNotNull())
@@ -246,29 +252,33 @@ def new_and_closed_practices(bronze: DataFrame) -> DataFrame:
     )
     # One row per month: its size is bounded by the calendar, not the data.
     months = present.select("month").distinct()
-    following = months.select(
-        F.col("month").alias("prev_month"),
-        F.lead("month").over(Window.orderBy("month")).alias("month"),
-    ).where(F.col("month").isNotNull())
-    previous = present.withColumnRenamed("month", "prev_month").join(
-        F.broadcast(following), "prev_month"
-    ).select("month", "practice_code")
-    added = present.join(previous, ["month", "practice_code"], "left_anti").groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_added")
-    )
-    removed = previous.join(present, ["month", "practice_code"], "left_anti").groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_removed")
-    )
-    sizes = present.groupBy("month").agg(F.count(F.lit(1)).alias("n_prescribers"))
-    return (
-        sizes.join(added, "month", "left")
-        .join(removed, "month", "left")
-        .select(
-            "month",
-            "n_prescribers",
-            F.coalesce("n_added", F.lit(0)).cast("bigint").alias("n_added"),
-            F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"),
-        )
+    calendar = months.select(
+        "month",
+        F.lag("month").over(Window.orderBy("month")).alias("dim_prev"),
+        F.lead("month").over(Window.orderBy("month")).alias("dim_next"),
+    )
+    own = Window.partitionBy("practice_code").orderBy("month")
+    flagged = present.select(
+        "month",
+        F.lag("month").over(own).alias("own_prev"),
+        F.lead("month").over(own).alias("own_next"),
+    ).join(F.broadcast(calendar), "month")
+    added = ~F.col("own_prev").eqNullSafe(F.col("dim_prev")) | F.col("dim_prev").isNull()
+    # A practice present now but not next month is a removal of the next month.
+    leaves = F.col("dim_next").isNotNull() & ~F.col("own_next").eqNullSafe(F.col("dim_next"))
+    per_month = flagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_prescribers"),
+        F.count(F.when(added, 1)).alias("n_added"),
+        F.count(F.when(leaves, 1)).alias("n_leaving"),
+    )
+    # One row per month reaches this window; removals of a month are the
+    # practices that left the month before it.
+    removed = F.lag("n_leaving").over(Window.orderBy("month"))
+    return per_month.select(
+        "month",
+        "n_prescribers",
+        "n_added",
+        F.coalesce(removed, F.lit(0)).cast("bigint").alias("n_removed"),
     )
 
 
@@ -320,8 +330,10 @@ CATALOGUE_ATTRIBUTES = [
 def product_catalogue(bronze: DataFrame) -> DataFrame:
     """One row per product code with the prevailing value of each attribute.
 
-    Rows are first counted per code and attribute combination, a small table
-    that every attribute's vote then reads; the plan reuses its shuffle.
+    Rows are counted once per code and attribute combination; the four
+    attributes are then unpivoted so that one grouped vote and one window
+    choose every attribute's winner, and a last aggregation per code pivots
+    them back.  The scan and each shuffle happen once.
     """
     combos = (
         bronze.where(F.col("bnf_code").isNotNull())
@@ -332,19 +344,31 @@ def product_catalogue(bronze: DataFrame) -> DataFrame:
             F.max("data_load").alias("last_month"),
         )
     )
-    result = combos.groupBy("bnf_code").agg(
-        F.count_distinct("bnf_description").alias("n_descriptions"),
+    pairs = F.array(
+        *[F.struct(F.lit(a).alias("attr"), F.col(a).alias("value")) for a in CATALOGUE_ATTRIBUTES]
+    )
+    votes = (
+        combos.select("bnf_code", "n", "first_month", "last_month", F.explode(pairs).alias("kv"))
+        .groupBy("bnf_code", F.col("kv.attr").alias("attr"), F.col("kv.value").alias("value"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("first_month").alias("first_month"),
+            F.max("last_month").alias("last_month"),
+        )
+    )
+    w = Window.partitionBy("bnf_code", "attr").orderBy(F.col("n").desc(), F.col("value").asc_nulls_last())
+    ranked = votes.withColumn("_r", F.row_number().over(w))
+    first_attr = F.col("attr") == CATALOGUE_ATTRIBUTES[0]
+    winners = [
+        F.max(F.when((F.col("attr") == a) & (F.col("_r") == 1), F.col("value"))).alias(a)
+        for a in CATALOGUE_ATTRIBUTES
+    ]
+    return ranked.groupBy("bnf_code").agg(
+        *winners,
+        F.count(F.when(first_attr & F.col("value").isNotNull(), 1)).alias("n_descriptions"),
         F.min("first_month").alias("first_month"),
         F.max("last_month").alias("last_month"),
-        F.sum("n").alias("n_rows"),
-    )
-    for attr in CATALOGUE_ATTRIBUTES:
-        votes = combos.groupBy("bnf_code", attr).agg(F.sum("n").alias("_n"))
-        w = Window.partitionBy("bnf_code").orderBy(F.col("_n").desc(), F.col(attr).asc_nulls_last())
-        best = votes.withColumn("_r", F.row_number().over(w)).where("_r = 1").select("bnf_code", attr)
-        result = result.join(best, "bnf_code")
-    return result.select(
-        "bnf_code", *CATALOGUE_ATTRIBUTES, "n_descriptions", "first_month", "last_month", "n_rows"
+        F.sum(F.when(first_attr, F.col("n"))).cast("bigint").alias("n_rows"),
     )
 
 

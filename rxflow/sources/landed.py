@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from rxflow.functions import month_of_key
 from rxflow.schemas import RESOURCE_PREFIX, SOURCE_FIELDS
+from rxflow.session import checkpoint_root
 
 OK, MALFORMED, UNSUCCESSFUL, EMPTY, NOT_FOUND = "ok", "malformed", "unsuccessful", "empty", "not_found"
 
@@ -98,10 +99,15 @@ def resource_id_of(month) -> F.Column:
     return F.concat(F.lit(RESOURCE_PREFIX), F.date_format(m, "yyyyMM"))
 
 
-def classified_documents(docs: DataFrame) -> DataFrame:
-    """Documents with ``month``, ``status`` and ``records`` (array of maps)."""
+def classified_documents(docs: DataFrame, materialise: bool = False) -> DataFrame:
+    """Documents with ``month``, ``status`` and ``records`` (array of maps).
+
+    ``materialise=True`` checkpoints the parsed documents to the shared
+    checkpoint folder, for callers that read them more than once: each body
+    is then parsed once, and a lost executor does not repeat the parsing.
+    """
     parsed = docs.withColumn("_p", _classify_bodies("body"))
-    return parsed.select(
+    result = parsed.select(
         "doc_id",
         "resource_id",
         "chunk_no",
@@ -110,6 +116,10 @@ def classified_documents(docs: DataFrame) -> DataFrame:
         F.col("_p.status").alias("status"),
         F.from_json("_p.records", T.ArrayType(T.MapType(T.StringType(), T.StringType()))).alias("records"),
     )
+    if materialise:
+        checkpoint_root(docs.sparkSession)
+        result = result.checkpoint()
+    return result
 
 
 def exploded_records(classified: DataFrame) -> DataFrame:
@@ -132,7 +142,7 @@ def record_fields(record: str = "record") -> list[F.Column]:
 def parse_landed_records(docs: DataFrame) -> DataFrame:
     """One string row per record of each usable document, and one marker row
     (NULL ``pos`` and fields) per malformed, unsuccessful or empty document."""
-    classified = classified_documents(docs)
+    classified = classified_documents(docs, materialise=True)
     records = exploded_records(classified).select(
         "doc_id", "month", F.lit(OK).alias("status"), F.col("pos").cast("int").alias("pos"), *record_fields()
     )
@@ -167,6 +177,11 @@ def schema_drift_report(docs: DataFrame) -> DataFrame:
 
 
 def month_outcomes(docs: DataFrame, months: DataFrame) -> DataFrame:
+    """Outcome and record count of each month in ``months`` from raw documents."""
+    return outcomes_of(classified_documents(docs), months)
+
+
+def outcomes_of(classified: DataFrame, months: DataFrame) -> DataFrame:
     """Outcome and record count of each month in ``months`` (column ``month``).
 
     'not_found' without documents; else 'malformed' when any document is not
@@ -174,7 +189,7 @@ def month_outcomes(docs: DataFrame, months: DataFrame) -> DataFrame:
     when the documents hold no records; else 'ok'.  Only one row per document
     reaches this aggregation, so its size follows the document count.
     """
-    classified = classified_documents(docs).select(
+    classified = classified.select(
         "month",
         "status",
         F.when(F.col("status") == OK, F.size("records")).otherwise(0).cast("bigint").alias("n"),
@@ -206,7 +221,7 @@ def cap_records_per_month(docs: DataFrame, row_cap: int = 30000) -> DataFrame:
     are one row per document, so broadcasting them is bounded by the number
     of landed documents, not by records.
     """
-    classified = classified_documents(docs)
+    classified = classified_documents(docs, materialise=True)
     sizes = classified.where(F.col("status") == OK).select(
         "doc_id", "month", "chunk_no", F.size("records").cast("bigint").alias("n")
     )
