@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rxflow.functions import decimal_amount, lenient_double, lenient_int, month_key, month_of_key
 from rxflow.operators.dimension import dimension_rows, prescriber_dimension
 from rxflow.operators.ranking import top_n_per_group
-from rxflow.plans import loading, reports
+from rxflow.plans import jobs, loading, reports
 from rxflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from rxflow.session import new_work_dir
 from rxflow.sources import landed
@@ -369,3 +369,36 @@ def fn_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     lagged = win_lag_default(spark, data_dir)
     return lagged.select("month", "n_prescribers", "previous", (F.col("n_prescribers") - F.col("previous")).alias("difference"))
 
+
+
+# Steps that are whole jobs elsewhere, under their building-block names.
+
+
+def agg_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest loaded month of bronze (and the largest partition key)."""
+    return jobs.bronze_high_water_mark(spark, data_dir)
+
+
+def inc_pending_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months a load must still fetch, for the default run date."""
+    return jobs.pending_months(spark, data_dir)
+
+
+def limit_rows_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records capped per month at the request limit."""
+    return jobs.cap_records_per_month(spark, data_dir)
+
+
+def proj_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records pinned to the 28 bronze columns."""
+    return proj_load_stamp(spark, data_dir)
+
+
+def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows one bronze load appends."""
+    return jobs.load_bronze_increment(spark, data_dir)
+
+
+def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scheduled refresh of every layer."""
+    return jobs.refresh_all_layers(spark, data_dir)
