@@ -214,7 +214,8 @@ def shared_practice_names(bronze: DataFrame) -> DataFrame:
 
 def postcode_key(c: str = "postcode") -> F.Column:
     """Postcode upper-cased with all white space removed; empty becomes NULL."""
-    key = F.upper(F.regexp_replace(F.col(c), r"\s+", ""))
+    # (?U) makes \s match every Unicode white space, not only ASCII.
+    key = F.upper(F.regexp_replace(F.col(c), r"(?U)\s+", ""))
     return F.when(key != "", key)
 
 

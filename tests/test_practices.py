@@ -62,12 +62,13 @@ def test_entity_resolution_matches_union_find(spark, odd_dir):
 
 def test_entity_resolution_links_transitively(spark):
     d = dt.date(2020, 1, 1)
-    # Made-up practices: A-B share a postcode, B-C another (spacing and case
-    # differ), D stands alone with an empty postcode.
+    # Made-up practices: A-B share a postcode (one written with a no-break
+    # space), B-C another (spacing and case differ), D stands alone with an
+    # empty postcode.
     records = [
         {"practice_code": "C", "postcode": "ab1 2cd", "regional_office_name": "NORTH", "data_load": d},
         {"practice_code": "B", "postcode": "AB1 2CD", "regional_office_name": "NORTH", "data_load": d},
-        {"practice_code": "B", "postcode": "ZZ9  9ZZ", "regional_office_name": "NORTH", "data_load": d},
+        {"practice_code": "B", "postcode": "ZZ9\u00a09ZZ", "regional_office_name": "NORTH", "data_load": d},
         {"practice_code": "A", "postcode": "ZZ99ZZ", "regional_office_name": None, "data_load": d},
         {"practice_code": "D", "postcode": " ", "regional_office_name": "NORTH", "data_load": d},
         {"practice_code": "E", "postcode": "ZZ99ZZ", "regional_office_name": "Unidentified ", "data_load": d},
