@@ -106,19 +106,22 @@ def load_bronze_increment(
     docs: DataFrame,
     as_of: dt.date,
     start: dt.date,
+    classified: DataFrame | None = None,
 ) -> BronzeLoad:
     """Append each pending month's landed records to bronze, in month order,
     stopping at the first month whose extract failed.
 
     ``bronze_paths`` are all folders that hold bronze (the mark is read over
     them); new months are appended under ``append_path``, one folder per
-    ``part``, in a single write.
+    ``part``, in a single write.  ``classified`` may pass the documents
+    already parsed (as ``sources.landed.classified_documents`` returns them).
     """
     bronze = read_if_exists(spark, bronze_paths, BRONZE_SCHEMA)
     mark = high_water_mark(bronze, "data_load")
     pending = pending_months(spark, mark, as_of, start)
     # Parse each landed document once for the gate and for the rows.
-    classified = landed.classified_documents(docs, materialise=True)
+    if classified is None:
+        classified = landed.classified_documents(docs, materialise=True)
     decided = contiguous_loadable_months(docs, pending, classified).collect()
     loadable = sorted(r.month for r in decided if r.loaded)
     failed = sorted((r.month, r.outcome) for r in decided if not r.loaded)

@@ -35,6 +35,19 @@ EXPECTED_KEYS = [name.upper() for name in SOURCE_FIELDS]
 # only pandas and the standard library, not an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Layout of parsed documents as classified_documents returns them.
+CLASSIFIED_SCHEMA = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType(), True),
+        T.StructField("resource_id", T.StringType(), True),
+        T.StructField("chunk_no", T.IntegerType(), True),
+        T.StructField("landed_at", T.TimestampType(), True),
+        T.StructField("month", T.DateType(), True),
+        T.StructField("status", T.StringType(), True),
+        T.StructField("records", T.ArrayType(T.MapType(T.StringType(), T.StringType())), True),
+    ]
+)
+
 _PARSED = T.StructType(
     [
         T.StructField("status", T.StringType(), True),

@@ -1,8 +1,9 @@
 """Continuous ingest of landed extract documents into bronze.
 
-Documents are read as a stream.  Every micro-batch first records the documents
-it saw (one folder per epoch and attempt; copies from a replay drop on read),
-then re-runs the batch loader's month gate over all documents seen so far:
+Documents are read as a stream.  Every micro-batch first parses the documents
+it received and stores them parsed (one folder per epoch and attempt; copies
+from a replay drop on read), so no document is parsed twice, then re-runs the
+batch loader's month gate over all documents seen so far:
 
 * a month is considered only once it is *sealed*: a document of a later month
   has landed, so no further chunk of it is expected (``settle`` lifts this
@@ -54,15 +55,16 @@ class LandedToBronze:
         self.start = start
 
     def seen_docs(self) -> DataFrame:
-        """Every document seen so far, once each (a replayed batch may have
-        stored a second copy)."""
-        return read_if_exists(self.spark, self.seen_path, LANDED_DOCS_SCHEMA).dropDuplicates(["doc_id"])
+        """Every document seen so far, parsed, once each (a replayed batch
+        may have stored a second copy)."""
+        seen = read_if_exists(self.spark, self.seen_path, landed.CLASSIFIED_SCHEMA)
+        return seen.select(*landed.CLASSIFIED_SCHEMA.names).dropDuplicates(["doc_id"])
 
     def release(self, sealed_only: bool) -> loading.BronzeLoad:
         """Load every usable pending month, in order, from the documents seen."""
         docs = self.seen_docs()
         if sealed_only:
-            latest = docs.select(F.max(landed.resource_month("resource_id"))).first()[0]
+            latest = docs.select(F.max("month")).first()[0]
             if latest is None:
                 return loading.BronzeLoad(None, [], None, None, False)
             # Only months strictly before the latest month seen are complete.
@@ -71,12 +73,13 @@ class LandedToBronze:
             as_of = self.as_of
         as_of = min(as_of, loading.first_of_month(self.as_of))
         return loading.load_bronze_increment(
-            self.spark, self.bronze_paths, self.append_path, docs, as_of, self.start
+            self.spark, self.bronze_paths, self.append_path, None, as_of, self.start, classified=docs
         )
 
     def _on_batch(self, batch: DataFrame, epoch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
-        batch.write.parquet(os.path.join(self.seen_path, f"epoch={epoch_id}", f"attempt={attempt}"))
+        parsed = landed.classified_documents(batch)
+        parsed.write.parquet(os.path.join(self.seen_path, f"epoch={epoch_id}", f"attempt={attempt}"))
         self.release(sealed_only=True)
 
     def start_query(self, source: str, available_now: bool = True, max_files_per_trigger: int | None = None):
