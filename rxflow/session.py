@@ -46,9 +46,9 @@ def build_session(master: str | None = None, app_name: str = "rxflow", **conf) -
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared working folder of this session.
 
-    Returns ``spark.checkpoint.dir`` when set.  A local-mode session without it
-    gets a new temporary folder, which is also registered as its checkpoint
-    directory.  A cluster session without it is an error, because a folder
+    Returns ``spark.checkpoint.dir`` (or the context's checkpoint directory)
+    when set.  A local-mode session without either gets a new temporary
+    folder, registered as the context's checkpoint directory.  A cluster session without it is an error, because a folder
     local to the driver is invisible to executors.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
@@ -61,9 +61,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_KEY} to a folder shared by all executors before running this job"
         )
     root = tempfile.mkdtemp(prefix="rxflow-")
-    spark.conf.set(CHECKPOINT_KEY, root)
+    # spark.checkpoint.dir is fixed at start-up; register the folder with the
+    # context instead, where later calls (and checkpoint()) find it.
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
