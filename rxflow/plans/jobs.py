@@ -430,10 +430,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split bronze into a clean and a quarantine table; return the quarantine."""
-    work = new_work_dir(spark, "quarantine")
-    quality.write_quarantine(read_bronze(spark, data_dir), f"{work}/clean", f"{work}/quarantine")
-    stored = spark.read.schema(quality.QUARANTINE_SCHEMA).parquet(f"{work}/quarantine")
-    return stored.select(*quality.QUARANTINE_SCHEMA.names)
+    _, quarantine = quality.write_quarantine(read_bronze(spark, data_dir), new_work_dir(spark, "quarantine"))
+    return quality.read_split(spark, quarantine)
 
 
 def practice_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:

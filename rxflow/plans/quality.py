@@ -23,6 +23,7 @@ from rxflow.functions import (
     trimmed,
 )
 from rxflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from rxflow.sources.tables import read_if_exists
 
 QUARANTINE_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("reason", T.StringType(), True)])
 
@@ -94,17 +95,24 @@ def quarantine_bad_rows(bronze: DataFrame) -> DataFrame:
     return split_bronze(bronze)[1]
 
 
-def write_quarantine(bronze: DataFrame, clean_path: str, quarantine_path: str) -> tuple[int, int]:
-    """Write clean rows and quarantined rows to their tables, by ``part``.
+def write_quarantine(bronze: DataFrame, root: str) -> tuple[str, str]:
+    """Write clean and quarantined rows with one scan and one write.
 
-    Both writes derive from one tagged scan; the row counts are read back from
-    the written tables, so they describe what is stored.
+    Rows are tagged with their first failed check and written once,
+    partitioned by ``kind`` and ``part``: ``root/kind=clean`` is the clean
+    table (``reason`` NULL) and ``root/kind=quarantine`` the quarantine
+    table.  Returns the two table paths.
     """
-    clean, quarantined = split_bronze(bronze)
-    clean.write.mode("append").partitionBy("part").parquet(clean_path)
-    quarantined.write.mode("append").partitionBy("part").parquet(quarantine_path)
-    spark = bronze.sparkSession
-    return spark.read.parquet(clean_path).count(), spark.read.parquet(quarantine_path).count()
+    tagged = bronze.withColumn("reason", quarantine_reason(bronze)).withColumn(
+        "kind", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    )
+    tagged.write.mode("append").partitionBy("kind", "part").parquet(root)
+    return f"{root}/kind=clean", f"{root}/kind=quarantine"
+
+
+def read_split(spark, path: str) -> DataFrame:
+    """A clean or quarantine table written by ``write_quarantine``."""
+    return read_if_exists(spark, path, QUARANTINE_SCHEMA).select(*QUARANTINE_SCHEMA.names)
 
 
 def late_rows_by_month(bronze: DataFrame) -> DataFrame:

@@ -67,8 +67,10 @@ def test_sample_is_reproducible_and_bounded(spark, odd_dir):
 def test_quarantine_counts_add_up(spark, odd_dir):
     bronze = read_bronze(spark, odd_dir)
     out = tempfile.mkdtemp(prefix="rxflow-quarantine-")
-    clean, bad = quality.write_quarantine(bronze, os.path.join(out, "clean"), os.path.join(out, "quarantine"))
-    assert clean + bad == bronze.count()
-    assert bad == quality.quarantine_bad_rows(bronze).count()
-    reasons = {r[0] for r in spark.read.parquet(os.path.join(out, "quarantine")).select("reason").distinct().collect()}
+    clean_path, bad_path = quality.write_quarantine(bronze, os.path.join(out, "split"))
+    clean, bad = quality.read_split(spark, clean_path), quality.read_split(spark, bad_path)
+    assert clean.count() + bad.count() == bronze.count()
+    assert bad.count() == quality.quarantine_bad_rows(bronze).count()
+    assert clean.where("reason IS NOT NULL").count() == 0
+    reasons = {r[0] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"no_practice", "no_product", "bad_quantity", "bad_total_quantity", "bad_nic"}
