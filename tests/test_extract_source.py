@@ -1,7 +1,6 @@
 """The monthly extract source, fetching from file URLs."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
