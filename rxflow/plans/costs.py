@@ -326,3 +326,27 @@ def practice_cost_rank_in_icb(bronze: DataFrame) -> DataFrame:
         F.rank().over(w).cast("int").alias("cost_rank"),
         F.percent_rank().over(w).alias("pct_rank"),
     )
+
+
+def chapter_seasonality(bronze: DataFrame) -> DataFrame:
+    """Seasonal index of each chapter's cost by calendar month.
+
+    Each month's exact total for a chapter is divided by the mean of that
+    chapter's monthly totals in the same year (months present only); the
+    index of a calendar month is the mean of those ratios over the years,
+    with ``n_years`` the number of years averaged.  1.0 is an average month.
+    The window runs over at most twelve monthly totals per chapter and year.
+    """
+    monthly = bronze.groupBy(
+        F.col("bnf_chapter_plus_code").alias("chapter"), F.col("data_load").alias("month")
+    ).agg(F.sum(decimal_amount("nic")).cast("double").alias("total"))
+    year_mean = F.avg("total").over(Window.partitionBy("chapter", F.year("month")))
+    ratios = monthly.withColumn("_mean", year_mean).select(
+        "chapter",
+        F.month("month").alias("month_of_year"),
+        F.when(F.col("_mean") != 0, F.col("total") / F.col("_mean")).alias("ratio"),
+    )
+    return ratios.groupBy("chapter", "month_of_year").agg(
+        F.avg("ratio").alias("seasonal_index"),
+        F.count("ratio").alias("n_years"),
+    )

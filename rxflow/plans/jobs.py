@@ -421,6 +421,10 @@ def cost_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.cost_anomaly_scores(read_bronze(spark, data_dir))
 
 
+def chapter_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.chapter_seasonality(read_bronze(spark, data_dir))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.forecast_backtest(read_bronze(spark, data_dir))
 
