@@ -228,11 +228,9 @@ def practice_entity_resolution(bronze: DataFrame) -> DataFrame:
     nodes = rows.select(F.col("practice_code").alias("node"))
     edges = rows.select(F.col("practice_code").alias("node"), postcode_key().alias("key"))
     components = connected_components(nodes, edges)
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return components.select(
-        F.col("node").alias("practice_code"),
-        F.col("component").alias("entity_code"),
-        size.alias("group_size"),
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return components.join(sizes, "component").select(
+        F.col("node").alias("practice_code"), F.col("component").alias("entity_code"), "group_size"
     )
 
 
