@@ -1,0 +1,37 @@
+"""The next row in key order, for every row of a large table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from rxflow.session import new_work_dir
+
+
+def next_in_order(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct rows of ``columns``, each with the struct ``following``: the
+    next one in ascending order, or the first one after the last.
+
+    The rows are range partitioned and stored with their partition's number, so
+    each window covers one partition; only the first row of each partition is
+    looked at across partitions.
+    """
+    spark = rows.sparkSession
+    path = new_work_dir(spark, "order")
+    distinct = rows.select(*columns).distinct()
+    distinct.repartitionByRange(*columns).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    row = F.struct(*columns)
+    # One row per partition comes to the driver.
+    firsts = stored.groupBy("_range").agg(F.min(row).alias("first")).orderBy("_range").collect()
+    starts = [r["first"] for r in firsts]
+    after = spark.createDataFrame(
+        [(r["_range"], starts[(i + 1) % len(starts)]) for i, r in enumerate(firsts)],
+        "_range_of int, _first struct<" + ", ".join(f"{c}: {stored.schema[c].dataType.simpleString()}" for c in columns) + ">",
+    )
+    order = Window.partitionBy("_range").orderBy(*columns)
+    return (
+        stored.withColumn("following", F.lead(row).over(order))
+        .join(F.broadcast(after), F.col("_range") == F.col("_range_of"))
+        .select(*columns, F.coalesce("following", "_first").alias("following"))
+    )
