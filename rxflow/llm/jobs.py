@@ -145,8 +145,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     by_version = signed.groupBy("row", "hash").agg(
         *[F.max(F.when(F.col("version") == v, F.col("signature"))).alias(name) for v, name in enumerate(("own", "changed"))]
     )
-    digests = pairs.select("row", "hash", F.sha2("edited", 256).alias("edited_sha256")).groupBy("row", "hash").agg(
-        F.max("edited_sha256").alias("edited_sha256")
+    # Both uses of the pairs read the same columns, so their texts are shuffled once.
+    digests = pairs.select("row", "hash", "copies", F.sha2("edited", 256).alias("edited_sha256")).groupBy("row", "hash").agg(
+        F.max("edited_sha256").alias("edited_sha256"), F.max("copies").alias("met")
     )
     path = new_work_dir(spark, "signatures")
     digests.join(by_version, ["row", "hash"], "left").write.parquet(path)
