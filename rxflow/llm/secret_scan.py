@@ -99,7 +99,7 @@ def scan(rows: DataFrame, text: str, ledger: str, rules: tuple[Rule, ...] = RULE
     known = _read_ledger(rows, ledger).where(F.col("rules") == version)
     versions = rows.select(content.alias("content"), whole.alias("text"))
     # One copy of each content leaves a task, however many rows carry it.
-    unseen = versions.join(known.select("content"), "content", "left_anti").dropDuplicates(["content"])
+    unseen = versions.dropDuplicates(["content"]).join(known.select("content"), "content", "left_anti")
     findings = unseen.select("content", all_spans(F.col("text"), rules).alias("spans"), F.lit(version).alias("rules"))
     findings.write.mode("append").parquet(ledger)
 
