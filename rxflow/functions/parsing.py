@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional sign, digits, optional fraction ('.5' and '5.' pass).
-INTEGER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+INTEGER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Decimal text in plain or exponent notation.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Exact type for money and usage sums: 20 integer and 10 fraction digits per
 # value, which a SUM widens to 38 digits, so totals cannot overflow.
 AMOUNT_TYPE = "decimal(30,10)"

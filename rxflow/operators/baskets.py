@@ -27,6 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxflow.session import checkpoint_root
+
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -73,6 +75,7 @@ def _kth_count(counts: DataFrame, k: int) -> int:
 def top_pairs(memberships: DataFrame, basket_cols: list[str], item_col: str, k: int = 100) -> DataFrame:
     """``rank, item_a, item_b, n_baskets`` of the k pairs held together by
     most baskets, ties by ``item_a`` then ``item_b``; ``item_a < item_b``."""
+    checkpoint_root(memberships.sparkSession)
     members = baskets_of(memberships, basket_cols, item_col).checkpoint()
     n_baskets = members.select("basket").distinct().count()
     n_blocks = max(1, -(-n_baskets // BASKETS_PER_BLOCK))

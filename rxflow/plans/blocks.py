@@ -24,11 +24,12 @@ from rxflow.sources.tables import read_bronze, read_landed_docs
 
 
 def raw_records(docs: DataFrame) -> DataFrame:
-    """``month, status, pos, record`` per record of each month with landed
-    documents; a month that is not usable is one row with its outcome and a
-    NULL record."""
+    """``month, status, pos, record`` per record of each month from the first
+    to the last landed one; a month that is not usable, or has no document, is
+    one row with its outcome and a NULL record."""
     classified = landed.classified_documents(docs, materialise=True)
-    months = classified.select("month").distinct()
+    span = classified.agg(F.min("month").alias("a"), F.max("month").alias("b")).where(F.col("a").isNotNull())
+    months = span.select(F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month"))
     outcomes = landed.outcomes_of(classified, months)
     records = landed.exploded_records(classified).select(
         "month", F.col("pos").cast("int").alias("pos"), "record"

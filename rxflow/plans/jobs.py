@@ -24,6 +24,7 @@ from rxflow.sources.tables import (
     read_fetch_log,
     read_if_exists,
     read_landed_docs,
+    read_list_sizes,
     read_prescribers,
     read_prescriptions,
     table_path,
@@ -417,6 +418,14 @@ def practice_clusters_by_prescribing_mix(spark: SparkSession, data_dir: str) ->
     return models.practice_clusters_by_prescribing_mix(read_bronze(spark, data_dir))
 
 
+def practice_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.practice_cluster_profiles(read_bronze(spark, data_dir))
+
+
+def practice_cost_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.practice_cost_per_patient(read_bronze(spark, data_dir), read_list_sizes(spark, data_dir))
+
+
 def cost_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.cost_anomaly_scores(read_bronze(spark, data_dir))
 

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from rxflow.functions import lenient_double, lenient_int, month_key
 from rxflow.operators.dimension import prescriber_dimension
@@ -113,7 +114,8 @@ def load_bronze_increment(
 
     ``bronze_paths`` are all folders that hold bronze (the mark is read over
     them); new months are appended under ``append_path``, one folder per
-    ``part``, in a single write.  ``classified`` may pass the documents
+    ``part``, one month after the other, so an interrupted load leaves every
+    earlier month whole and every later month pending.  ``classified`` may pass the documents
     already parsed (as ``sources.landed.classified_documents`` returns them).
     """
     bronze = read_if_exists(spark, bronze_paths, BRONZE_SCHEMA)
@@ -129,9 +131,8 @@ def load_bronze_increment(
     empty = spark.createDataFrame([], BRONZE_SCHEMA)
     if not loadable:
         return BronzeLoad(empty, [], stopped_at, reason, False)
-    months = spark.createDataFrame([(m,) for m in loadable], "month date")
-    rows = landed_bronze_rows(classified, months)
-    write_by_month(rows, append_path)
+    for month in loadable:
+        write_by_month(landed_bronze_rows(classified, spark.createDataFrame([(month,)], "month date")), append_path)
     written = read_if_exists(spark, append_path, BRONZE_SCHEMA).where(F.col("data_load").isin(loadable))
     return BronzeLoad(written, loadable, stopped_at, reason, True)
 
@@ -266,6 +267,18 @@ def publish_reports(spark: SparkSession, layout: Layout) -> dict[str, str]:
     return paths
 
 
+def reports_published(spark: SparkSession, layout: Layout) -> bool:
+    """Whether a run stored its last report, and with it all eight."""
+    from rxflow.plans import reports
+
+    try:
+        return bool(spark.read.parquet(layout.gold(reports.LAST_REPORT)).columns)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        return False
+
+
 def refresh_all_layers(
     spark: SparkSession,
     layout: Layout,
@@ -275,7 +288,8 @@ def refresh_all_layers(
     base_bronze: list[str] = (),
 ) -> tuple[DataFrame, BronzeLoad]:
     """Bronze load, then both silver builds over all of bronze, then the eight
-    reports; each table appends only rows after its own mark.
+    reports; each table appends only rows after its own mark, and the reports
+    are stored again only when a table gained rows.
 
     Returns one row per table (rows added by this run and its mark after it)
     and the bronze load outcome.
@@ -286,7 +300,8 @@ def refresh_all_layers(
     bronze = read_if_exists(spark, bronze_paths, BRONZE_SCHEMA)
     added_prescribers = build_prescribers(spark, bronze, layout.prescribers)
     added_prescriptions = build_prescriptions(spark, bronze, layout.prescriptions)
-    publish_reports(spark, layout)
+    if bronze_rows_added or added_prescribers or added_prescriptions or not reports_published(spark, layout):
+        publish_reports(spark, layout)
     marks = [
         ("bronze", bronze_rows_added, high_water_mark(bronze, "data_load")),
         ("prescribers", added_prescribers, high_water_mark(read_prescribers(spark, layout.prescribers), "month")),

@@ -148,8 +148,7 @@ def practice_clusters_by_prescribing_mix(bronze: DataFrame, k: int = 8, seed: in
     # recomputes them from bronze.
     checkpoint_root(bronze.sparkSession)
     features = vectors.select("practice_code", array_to_vector("v").alias("features")).checkpoint()
-    n_practices = features.count()
-    model = KMeans(k=max(1, min(k, n_practices)), seed=seed, featuresCol="features").fit(features)
+    model = KMeans(k=k, seed=seed, featuresCol="features").fit(features)
     centres = model.clusterCenters()
     assigned = model.transform(features)
     centre_col = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
@@ -166,6 +165,34 @@ def practice_clusters_by_prescribing_mix(bronze: DataFrame, k: int = 8, seed: in
     )
 
 
+def practice_cluster_profiles(bronze: DataFrame, k: int = 8, seed: int = 17) -> DataFrame:
+    """Size and mean chapter shares of each cluster of practices.
+
+    A practice without rows in a chapter counts with share 0, so the shares of
+    a cluster add up to 1.
+    """
+    clusters = practice_clusters_by_prescribing_mix(bronze, k, seed).select("practice_code", "cluster").checkpoint()
+    counts = practice_chapter_counts(bronze)
+    totals = counts.groupBy("practice_code").agg(F.sum("n").alias("total"))
+    shares = (
+        counts.join(totals, "practice_code")
+        .join(clusters, "practice_code")
+        .groupBy("cluster", "chapter")
+        .agg(F.sum(F.col("n") / F.col("total")).alias("share"))
+    )
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_practices"))
+    # Clusters times chapters: both short lists.
+    chapters = counts.agg(F.collect_set(F.struct("chapter")).alias("all"))
+    every = sizes.withColumn("all", chapters.scalar()).select("cluster", "n_practices", F.inline("all"))
+    same = (F.col("e.cluster") == F.col("s.cluster")) & F.col("e.chapter").eqNullSafe(F.col("s.chapter"))
+    return every.alias("e").join(shares.alias("s"), same, "left").select(
+        F.col("e.cluster").alias("cluster_id"),
+        "e.chapter",
+        "n_practices",
+        (F.coalesce("share", F.lit(0.0)) / F.col("n_practices")).alias("mean_share"),
+    )
+
+
 def cost_anomaly_scores(bronze: DataFrame, history_months: int = 12) -> DataFrame:
     """Score each practice-month for unusual cost against its own history and
     its care-board peers, and rank the month's cases for review.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxflow.functions import month_index, usable_code
+from rxflow.functions import decimal_amount, lenient_int, month_index, usable_code
 from rxflow.operators.dimension import dimension_rows, identified_practice_rows
 from rxflow.operators.graph import connected_components
 from rxflow.operators.ranking import mode_value
@@ -243,14 +243,10 @@ def new_and_closed_practices(bronze: DataFrame) -> DataFrame:
     practice is continuing into a month exactly when its previous month is
     the dimension's previous month.  No set is joined against another.
     """
-    present = (
-        dimension_rows(bronze)
-        .where(F.col("practice_code").isNotNull())
-        .select(F.col("data_load").alias("month"), "practice_code")
-        .distinct()
-    )
+    rows = dimension_rows(bronze).select(F.col("data_load").alias("month"), "practice_code").distinct()
+    present = rows.where(F.col("practice_code").isNotNull())
     # One row per month: its size is bounded by the calendar, not the data.
-    months = present.select("month").distinct()
+    months = rows.select("month").distinct()
     calendar = months.select(
         "month",
         F.lag("month").over(Window.orderBy("month")).alias("dim_prev"),
@@ -265,11 +261,13 @@ def new_and_closed_practices(bronze: DataFrame) -> DataFrame:
     added = ~F.col("own_prev").eqNullSafe(F.col("dim_prev")) | F.col("dim_prev").isNull()
     # A practice present now but not next month is a removal of the next month.
     leaves = F.col("dim_next").isNotNull() & ~F.col("own_next").eqNullSafe(F.col("dim_next"))
-    per_month = flagged.groupBy("month").agg(
+    found = flagged.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_prescribers"),
         F.count(F.when(added, 1)).alias("n_added"),
         F.count(F.when(leaves, 1)).alias("n_leaving"),
     )
+    # A month whose rows all lack a practice code counts none, but stays.
+    per_month = months.join(found, "month", "left").na.fill(0)
     # One row per month reaches this window; removals of a month are the
     # practices that left the month before it.
     removed = F.lag("n_leaving").over(Window.orderBy("month"))
@@ -281,6 +279,54 @@ def new_and_closed_practices(bronze: DataFrame) -> DataFrame:
     )
 
 
+def practice_cost_per_patient(bronze: DataFrame, list_sizes: DataFrame) -> DataFrame:
+    """Monthly items and cost per 1,000 registered patients, for each practice
+    and for each care board.
+
+    Practices come from the month's prescribing or its list sizes; a board's
+    figures cover only practices with registered patients.  Lists delivered
+    twice count once.
+    """
+    keys = ["month", "practice_code"]
+    spent = (
+        bronze.where(usable_code("practice_code"))
+        .groupBy(F.col("data_load").alias("month"), "practice_code")
+        .agg(F.sum(lenient_int("items").cast("bigint")).alias("items"), F.sum(decimal_amount("nic")).alias("total_nic"))
+    )
+    months = bronze.select(F.col("data_load").alias("month")).distinct()
+    lists = list_sizes.where(usable_code("practice_code")).distinct().join(months, "month", "left_semi")
+    practice = lists.join(spent, keys, "full").select(
+        "month",
+        "icb_code",
+        "practice_code",
+        "n_patients",
+        F.coalesce("items", F.lit(0)).alias("items"),
+        F.coalesce("total_nic", F.lit(0)).alias("total_nic"),
+    )
+    board = (
+        practice.where(F.col("n_patients") > 0)
+        .groupBy("month", "icb_code")
+        .agg(*[F.sum(c).alias(c) for c in ("n_patients", "items", "total_nic")])
+        .withColumn("practice_code", F.lit(None).cast("string"))
+    )
+    both = practice.withColumn("level", F.lit("practice")).unionByName(board.withColumn("level", F.lit("board")))
+
+    def per_1000(c: str) -> F.Column:
+        return F.when(F.col("n_patients") > 0, F.col(c).cast("double") * 1000 / F.col("n_patients"))
+
+    return both.select(
+        "month",
+        "level",
+        "icb_code",
+        "practice_code",
+        "n_patients",
+        "items",
+        F.col("total_nic").cast("double").alias("total_nic"),
+        per_1000("items").alias("items_per_1000"),
+        per_1000("total_nic").alias("nic_per_1000"),
+    )
+
+
 def practice_active_span(bronze: DataFrame) -> DataFrame:
     """First and last active month per practice code, months active, and the
     number of runs of calendar months without activity in between."""

@@ -160,13 +160,8 @@ def top_product_by_prescriber(
 def prescriber_count_change(dim: DataFrame, latest_only: bool = False) -> DataFrame:
     """Distinct practices per dimension month and the net change from the
     previous month present (0 for the first month, negative for a drop)."""
-    per_month = (
-        dim.where(F.col("practice_code").isNotNull())
-        .select("month", "practice_code")
-        .distinct()
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("n_prescribers"))
-    )
+    # A month whose rows all lack a practice code counts none, but stays.
+    per_month = dim.groupBy("month").agg(F.count_distinct("practice_code").alias("n_prescribers"))
     # One row per month reaches this window, so a single partition is fine.
     previous = F.lag("n_prescribers").over(Window.orderBy("month"))
     result = per_month.select(
@@ -226,6 +221,10 @@ def costliest_row_by_prescriber(
     return labelled.select("prescriber", "chapter", "cost").distinct()
 
 
+# Stored after the other seven.
+LAST_REPORT = "costliest_row_by_prescriber"
+
+
 def all_reports(facts: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
     """The eight reports over one facts frame and one dimension frame."""
     return {

@@ -104,6 +104,15 @@ LANDED_DOCS_SCHEMA = T.StructType(
     ]
 )
 
+LIST_SIZES_SCHEMA = T.StructType(
+    [
+        T.StructField("practice_code", T.StringType(), True),
+        T.StructField("month", T.DateType(), True),
+        T.StructField("icb_code", T.StringType(), True),
+        T.StructField("n_patients", T.LongType(), True),
+    ]
+)
+
 FETCH_LOG_SCHEMA = T.StructType(
     [
         T.StructField("attempt_id", T.LongType(), True),

@@ -17,6 +17,7 @@ from rxflow.schemas import (
     BRONZE_SCHEMA,
     FETCH_LOG_SCHEMA,
     LANDED_DOCS_SCHEMA,
+    LIST_SIZES_SCHEMA,
     PRESCRIBERS_SCHEMA,
     PRESCRIPTIONS_SCHEMA,
 )
@@ -24,6 +25,7 @@ from rxflow.schemas import (
 BRONZE = "rx_bronze"
 LANDED_DOCS = "rx_landed_docs"
 FETCH_LOG = "rx_fetch_log"
+LIST_SIZES = "rx_list_sizes"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,6 +49,10 @@ def read_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, FETCH_LOG), FETCH_LOG_SCHEMA)
 
 
+def read_list_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, table_path(data_dir, LIST_SIZES), LIST_SIZES_SCHEMA)
+
+
 def read_if_exists(spark: SparkSession, paths, schema) -> DataFrame:
     """Union of the tables at ``paths`` that exist; an empty frame if none do.
 

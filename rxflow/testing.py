@@ -79,7 +79,7 @@ def diff_rows(actual, expected, rel: float = 1e-9, limit: int = 5) -> list[str]:
     return problems
 
 
-def duckdb_rows(data_dir: str, sql: str, tables=("rx_bronze", "rx_landed_docs", "rx_fetch_log")):
+def duckdb_rows(data_dir: str, sql: str, tables=("rx_bronze", "rx_landed_docs", "rx_fetch_log", "rx_list_sizes")):
     """Run ``sql`` in DuckDB over views of the data directory's tables."""
     import os
 
