@@ -15,6 +15,7 @@ positions, projecting the 26 source fields - is built-in Spark.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -56,6 +57,10 @@ _PARSED = T.StructType(
 )
 
 
+# Half of a surrogate pair is valid JSON, but no character.
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
+
+
 def _reject_constant(name):
     raise ValueError(f"{name} is not valid JSON")
 
@@ -90,7 +95,8 @@ def classify_body(body: str | None) -> tuple[str, str | None]:
         {key: _as_text(value) for key, value in (rec.items() if isinstance(rec, dict) else [])}
         for rec in records
     ]
-    return OK, json.dumps(rows, ensure_ascii=False, separators=(",", ":"))
+    text = json.dumps(rows, ensure_ascii=False, separators=(",", ":"))
+    return OK, _HALF_PAIR.sub("\ufffd", text)
 
 
 @F.pandas_udf(_PARSED)

@@ -64,6 +64,13 @@ def test_a_line_end_is_no_part_of_a_number(spark):
     assert [r.n for r in rows] == [None, 12]
 
 
+def test_half_a_surrogate_pair_is_replaced(spark):
+    body = extract(1).replace('"ITEMS": 0', r'"ITEMS": "a\ud83dz \ud83d\ude00"')
+    docs = spark.createDataFrame([(1, "RXM_202001", 0, dt.datetime(2020, 9, 1), 200, body)], LANDED_DOCS_SCHEMA)
+    row = blocks.raw_records(docs).first()
+    assert (row.status, row.record) == ("ok", {"ITEMS": "a\ufffdz \U0001f600"})
+
+
 def test_cluster_profiles_add_up(spark, small_dir):
     rows = jobs.practice_cluster_profiles(spark, small_dir).collect()
     sizes = {r.cluster_id: r.n_practices for r in rows}
