@@ -131,7 +131,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("row").alias("to_row"), F.col("hash").alias("to_hash"),
         F.floor(F.col("n_chars") / 2).cast("int").alias("half"),
         (F.col("copies") * F.col("following.copies")).alias("copies"),
-    )
+    )
     texts = documents.select("row", "hash", "text")
     starts = texts.join(asked, ["row", "hash"]).select(
         F.col("to_row").alias("row"), F.col("to_hash").alias("hash"), "half", "copies", F.substring("text", F.lit(1), F.col("half")).alias("start")

@@ -74,7 +74,7 @@ def cut(ids: bytes, capacity: int, keep_ids: bool) -> list[dict]:
             "ids_crc32": zlib.crc32(ids[4 * a : 4 * b]), "ids": ids[4 * a : 4 * b] if keep_ids else None,
         }
         for k, (a, b) in enumerate(zip(bounds, bounds[1:]))
-    ]
+    ]
 
 
 def tokenized_pieces(rows: DataFrame, key: str, text: str, definition: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:

@@ -30,7 +30,7 @@ from rxflow.llm.samples import sample_rows
 STATISTICS = (
     "bytes", "upper", "digits", "spaces", "sentence marks", "other marks", "beyond ascii",
     "word length", "distinct words", "repeated neighbours", "distinct lines", "words per line",
-)
+)
 
 # Classes of bytes, in the order of STATISTICS from "upper" on.
 _CLASS = np.full(256, 6, np.uint8)

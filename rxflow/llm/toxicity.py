@@ -30,7 +30,7 @@ from rxflow.llm.samples import sample_rows
 # Insults known before any labelled row is read.
 SEED_TERMS = (
     "clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
-)
+)
 SEED_WEIGHT = 4.0
 
 # Words of English, German, French and Spanish around a quotation or an address.

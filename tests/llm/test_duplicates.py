@@ -37,7 +37,7 @@ def test_vectors_match_all_pairs(spark):
 
 def test_unusable_vectors_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [1.0, 0.0], None), (4, None, 1), (5, [0.0, 0.0], 1), (6, [1.0, None], 1),
-            (7, [float("nan"), 1.0], 1), (8, [], 1), (9, [1.0], 1), (None, [0.0, 1.0], 1), (1, [1.0, 0.0], 1)]
+            (7, [float("nan"), 1.0], 1), (8, [], 1), (9, [1.0], 1), (None, [0.0, 1.0], 1), (1, [1.0, 0.0], 1)]
     table = spark.createDataFrame(rows, "id long, v array<double>, label int")
     found = sorted((r.id or 0, r.n_links, r.component_id or 0) for r in vectors.near_duplicates(table, "id", "v", "label").collect())
     assert found == [(0, 0, 0), (1, 2, 1), (1, 2, 1), (2, 2, 1), *[(i, 0, i) for i in range(3, 10)]]
