@@ -26,7 +26,7 @@ def test_a_month_without_practice_codes_counts_none(spark):
     dim = reports.bronze_dimension(bronze)
     assert sorted(tuple(r) for r in reports.prescriber_count_change(dim).collect()) == [
         (month(1), 1, 0), (month(2), 0, -1), (month(3), 2, 2),
-    ]
+    ]
 
 
 def extract(n):
