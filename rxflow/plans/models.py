@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxflow.functions import decimal_amount, month_index, usable_code
-from rxflow.operators.ranking import mode_value
 from rxflow.session import checkpoint_root
 
 # Two-sided 95% normal quantile for prediction intervals.
 Z_95 = 1.959963984540054
+# A month this many months back counts half as much as the newest one.
+HALF_LIFE_MONTHS = 12.0
 
 
 def product_monthly_cost(bronze: DataFrame) -> DataFrame:
@@ -35,63 +36,102 @@ def _add_months(d: dt.date, k: int) -> dt.date:
     return dt.date(y, m + 1, 1)
 
 
-def forecast_product_cost_next_month(bronze: DataFrame, history_months: int = 12) -> DataFrame:
-    """Linear-trend forecast of each product's total cost for the month after
-    the latest loaded month, with a 95% prediction interval.
-
-    Each product with rows in the last ``history_months`` calendar months is
-    fitted over exactly those months, a month without rows counting as zero
-    cost.  Over a fixed window the sums of x and x^2 are constants and absent
-    months add nothing to the sums of y, x*y and y^2, so the least squares fit
-    is one grouped aggregation over the months present: no calendar grid and
-    no join.  With fewer than three months the interval is NULL.
+def _t_95(dof: Column) -> Column:
+    """Two-sided 95% quantile of Student's t, from the normal quantile by its
+    expansion in 1/dof (within 4% from two degrees of freedom on)."""
+    z = Z_95
+    terms = [
+        (z**3 + z) / 4,
+        (5 * z**5 + 16 * z**3 + 3 * z) / 96,
+        (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384,
+    ]
+    return sum((F.lit(t) / F.pow(dof, F.lit(i)) for i, t in enumerate(terms, start=1)), F.lit(z))
+
+
+def trend_forecasts(monthly: DataFrame, targets: list[dt.date], half_life: float = HALF_LIFE_MONTHS) -> DataFrame:
+    """Linear-trend forecast of every product's cost in each target month,
+    fitted on all of the product's months before that month.
+
+    ``monthly`` has ``bnf_code, month, total_nic``.  A product's history runs
+    from its first month with rows; later months without rows count as zero
+    cost.  Months weigh half as much for every ``half_life`` months of age.
+    Absent months add nothing to the sums that hold a cost, and the sums of
+    weights follow from the length of the history, so the fit is one grouped
+    aggregation without a calendar grid.
+
+    Returns ``bnf_code, target, actual_nic`` (0 without rows), ``forecast_nic,
+    half_width`` (of the 95% interval; NULL below four months),
+    ``trend_per_month, n_months``.
     """
-    latest = bronze.select(F.max("data_load")).first()[0]
-    if latest is None:
-        return bronze.sparkSession.createDataFrame(
-            [],
-            "bnf_code string, forecast_month date, forecast_nic double, lower_nic double, "
-            "upper_nic double, trend_per_month double, n_months int",
-        )
-    latest = latest.replace(day=1)
-    first = _add_months(latest, -(history_months - 1))
-    h = float(history_months)
-    x = (month_index("month") - month_index(F.lit(first))).cast("double")
+    dates = F.array(*[F.lit(t) for t in targets])
+    aged = (
+        monthly.select("bnf_code", "month", F.coalesce("total_nic", F.lit(0.0)).alias("y"), F.explode(dates).alias("target"))
+        .withColumn("age", month_index("target") - month_index("month"))
+        .where(F.col("age") >= 0)
+    )
+
+    def weight(age):
+        return F.pow(F.lit(0.5), age / F.lit(half_life))
+
+    w = F.when(F.col("age") > 0, weight(F.col("age")))
+    y = F.col("y")
     sums = (
-        product_monthly_cost(bronze)
-        .where(F.col("month") >= F.lit(first))
-        .groupBy("bnf_code")
+        aged.groupBy("bnf_code", "target")
         .agg(
-            F.sum("total_nic").alias("sy"),
-            F.sum(x * F.col("total_nic")).alias("sxy"),
-            F.sum(F.col("total_nic") * F.col("total_nic")).alias("syy"),
+            F.max("age").alias("n"),
+            F.coalesce(F.sum(F.when(F.col("age") == 0, y)), F.lit(0.0)).alias("actual_nic"),
+            F.sum(w * y).alias("sy"),
+            F.sum(w * F.col("age") * y).alias("say"),
+            F.sum(w * y * y).alias("syy"),
         )
+        .where(F.col("n") > 0)
     )
-    sy, sxy, syy = (F.coalesce(F.col(c), F.lit(0.0)) for c in ("sy", "sxy", "syy"))
-    n = F.lit(h)
-    sx = F.lit(h * (h - 1) / 2)
-    sxx = F.lit((h - 1) * h * (2 * h - 1) / 6)
-    x_bar, y_bar = sx / n, sy / n
-    s_xx = sxx - n * x_bar * x_bar
-    slope = F.when(s_xx > 0, (sxy - n * x_bar * y_bar) / s_xx).otherwise(F.lit(0.0))
-    intercept = y_bar - slope * x_bar
-    x0 = F.lit(h)
-    forecast = intercept + slope * x0
-    sse = F.greatest(syy - 2 * intercept * sy - 2 * slope * sxy + n * intercept * intercept
-                     + 2 * intercept * slope * sx + slope * slope * sxx, F.lit(0.0))
-    sigma = F.sqrt(sse / (n - 2))
-    half = F.when(
-        (n > 2) & (s_xx > 0),
-        F.lit(Z_95) * sigma * F.sqrt(1 + 1 / n + (x0 - x_bar) * (x0 - x_bar) / s_xx),
+
+    def over_history(term):
+        return F.aggregate(F.sequence(F.lit(1), F.col("n")), F.lit(0.0), lambda total, age: total + term(age))
+
+    # Sums of weights, and of squared weights, times powers of age.
+    for power in range(3):
+        sums = sums.withColumn(f"w{power}", over_history(lambda a, p=power: weight(a) * F.pow(a, F.lit(p))))
+        sums = sums.withColumn(f"v{power}", over_history(lambda a, p=power: weight(a) * weight(a) * F.pow(a, F.lit(p))))
+    w0, w1, w2, v0, v1, v2, sy, say, syy = (
+        F.col(c) for c in ("w0", "w1", "w2", "v0", "v1", "v2", "sy", "say", "syy")
+    )
+    det = w0 * w2 - w1 * w1
+    # The target month has age 0, so the forecast is the line's intercept.
+    slope = F.when(F.col("n") > 1, (w0 * say - w1 * sy) / det).otherwise(F.lit(0.0))
+    fitted = sums.withColumn("slope", slope).withColumn("forecast_nic", (sy - F.col("slope") * w1) / w0)
+    sse = F.greatest(syy - F.col("forecast_nic") * sy - F.col("slope") * say, F.lit(0.0))
+    # Months are equally noisy whatever their weight: the weights enter the
+    # variance of the residuals and of the intercept.
+    variance = sse / (w0 - (w2 * v0 - 2 * w1 * v1 + w0 * v2) / det)
+    intercept_variance = (w2 * w2 * v0 - 2 * w2 * w1 * v1 + w1 * w1 * v2) / (det * det)
+    half_width = _t_95(w0 * w0 / v0 - 2) * F.sqrt(variance * (1 + intercept_variance))
+    return fitted.select(
+        "bnf_code",
+        "target",
+        "actual_nic",
+        "forecast_nic",
+        F.when(F.col("n") >= 4, half_width).alias("half_width"),
+        (-F.col("slope")).alias("trend_per_month"),
+        F.col("n").cast("int").alias("n_months"),
     )
-    return sums.select(
+
+
+def forecast_product_cost_next_month(bronze: DataFrame, half_life: float = HALF_LIFE_MONTHS) -> DataFrame:
+    """Forecast of each product's total cost for the month after the latest
+    loaded month, with a 95% prediction interval (see ``trend_forecasts``)."""
+    latest = bronze.select(F.max("data_load")).first()[0]
+    # Without a loaded month there are no products, so any target will do.
+    targets = [_add_months(latest or dt.date(1970, 1, 1), 1)]
+    return trend_forecasts(product_monthly_cost(bronze), targets, half_life).select(
         "bnf_code",
-        F.lit(_add_months(latest, 1)).alias("forecast_month"),
-        forecast.alias("forecast_nic"),
-        (forecast - half).alias("lower_nic"),
-        (forecast + half).alias("upper_nic"),
-        slope.alias("trend_per_month"),
-        F.lit(history_months).cast("int").alias("n_months"),
+        F.col("target").alias("forecast_month"),
+        "forecast_nic",
+        (F.col("forecast_nic") - F.col("half_width")).alias("lower_nic"),
+        (F.col("forecast_nic") + F.col("half_width")).alias("upper_nic"),
+        "trend_per_month",
+        "n_months",
     )
 
 
@@ -203,15 +243,20 @@ def cost_anomaly_scores(bronze: DataFrame, history_months: int = 12) -> DataFram
     board on most of the practice's rows that month) and month.  ``score`` is the larger absolute value; ``review_rank`` orders a
     month's practice-months by score, highest first.
     """
-    rows = bronze.where(usable_code("practice_code")).withColumnRenamed("data_load", "month")
-    totals = rows.groupBy("practice_code", "month").agg(
-        F.sum(decimal_amount("nic")).cast("double").alias("total_nic")
+    per_board = (
+        bronze.where(usable_code("practice_code"))
+        .groupBy("practice_code", F.col("data_load").alias("month"), "icb_code")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(decimal_amount("nic")).alias("nic"))
     )
-    # The practice's board that month: the one on most of its rows.
-    boards = mode_value(rows, ["practice_code", "month"], ["icb_code"], "_board").select(
-        "practice_code", "month", F.col("_board.icb_code").alias("icb_code")
+    # The practice's board that month is the one on most of its rows; ties go
+    # to the smaller code, NULL last.
+    same_month = Window.partitionBy("practice_code", "month")
+    by_rows = same_month.orderBy(F.col("n").desc(), F.col("icb_code").asc_nulls_last())
+    monthly = (
+        per_board.withColumn("place", F.row_number().over(by_rows))
+        .withColumn("total_nic", F.sum("nic").over(same_month).cast("double"))
+        .where(F.col("place") == 1)
     )
-    monthly = totals.join(boards, ["practice_code", "month"])
     past = Window.partitionBy("practice_code").orderBy("month").rowsBetween(-history_months, -1)
     log_cost = F.log1p(F.greatest(F.col("total_nic"), F.lit(0.0)))
     peers = Window.partitionBy("month", "icb_code")
@@ -241,59 +286,22 @@ def cost_anomaly_scores(bronze: DataFrame, history_months: int = 12) -> DataFram
     return ranked
 
 
-def forecast_backtest(bronze: DataFrame, history_months: int = 12, test_months: int = 6) -> DataFrame:
-    """Held-out accuracy of the linear-trend cost forecast.
+def forecast_backtest(bronze: DataFrame, test_months: int = 6, half_life: float = HALF_LIFE_MONTHS) -> DataFrame:
+    """Held-out accuracy of ``forecast_product_cost_next_month``.
 
-    For each of the last ``test_months`` loaded months and each product with
-    rows in the ``history_months`` calendar months before it, the month's
-    total cost is forecast from those earlier months only (absent months count
-    as zero, as in ``forecast_product_cost_next_month``) and compared with what
-    was loaded.  The least squares sums come from one range window over the
-    product's months, so every test month reuses the same sorted partition.
+    For each of the last ``test_months`` calendar months up to the latest
+    loaded one, every product with rows before that month is forecast from its
+    earlier months only, by the same fit, and compared with what was loaded.
     """
-    # The monthly totals (one row per product and month) feed both the
-    # calendar grid and its values: materialise them once.
-    checkpoint_root(bronze.sparkSession)
-    monthly = product_monthly_cost(bronze).checkpoint()
-    latest = bronze.select(F.max("data_load")).first()[0].replace(day=1)
-    spans = monthly.groupBy("bnf_code").agg(F.min("month").alias("first"))
-    grid = spans.select(
-        "bnf_code", F.explode(F.sequence("first", F.lit(latest), F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-    series = grid.join(monthly, ["bnf_code", "month"], "left").select(
-        "bnf_code",
-        "month",
-        month_index("month").cast("double").alias("x"),
-        F.col("total_nic").isNotNull().cast("int").alias("present"),
-        F.coalesce("total_nic", F.lit(0.0)).alias("y"),
-    )
-    w = Window.partitionBy("bnf_code").orderBy("x").rangeBetween(-history_months, -1)
-    sums = series.select(
-        "bnf_code",
-        "month",
-        "x",
-        F.col("y").alias("actual_nic"),
-        F.count(F.lit(1)).over(w).alias("n"),
-        F.sum("present").over(w).alias("n_present"),
-        F.sum("x").over(w).alias("sx"),
-        F.sum("y").over(w).alias("sy"),
-        F.sum(F.col("x") * F.col("x")).over(w).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).over(w).alias("sxy"),
-    ).where(
-        (F.col("month") > F.add_months(F.lit(latest), -test_months)) & (F.col("n_present") > 0)
-    )
-    n, sx, sy, sxx, sxy = (F.col(c) for c in ("n", "sx", "sy", "sxx", "sxy"))
-    x_bar, y_bar = sx / n, sy / n
-    s_xx = sxx - n * x_bar * x_bar
-    slope = F.when(s_xx > 0, (sxy - n * x_bar * y_bar) / s_xx).otherwise(F.lit(0.0))
-    forecast = y_bar + slope * (F.col("x") - x_bar)
-    error = forecast - F.col("actual_nic")
-    return sums.select(
+    latest = bronze.select(F.max("data_load")).first()[0] or dt.date(1970, 1, 1)
+    targets = [_add_months(latest, -back) for back in range(test_months)]
+    error = F.col("forecast_nic") - F.col("actual_nic")
+    return trend_forecasts(product_monthly_cost(bronze), targets, half_life).select(
         "bnf_code",
-        "month",
+        F.col("target").alias("month"),
         "actual_nic",
-        forecast.alias("forecast_nic"),
+        "forecast_nic",
         error.alias("error"),
         F.when(F.col("actual_nic") != 0, F.abs(error) / F.abs("actual_nic")).alias("abs_pct_error"),
-        n.cast("int").alias("n_months"),
+        "n_months",
     )
