@@ -1,24 +1,20 @@
 """Exact top-k item pairs by the number of baskets holding both items.
 
 The count of a pair is an entry of B^T B for the basket-by-item incidence
-matrix B.  Nothing here enumerates the pairs of a basket as rows:
-
-* Counting among an item set S: baskets are hashed into blocks; each block's
-  incidence matrix restricted to S is multiplied with itself in numpy and only
-  the non-zero upper-triangle entries leave the task, one row per pair and
-  block, summed afterwards by a grouped aggregation.  Memory per task is
-  bounded by ``BASKETS_PER_BLOCK x |S|`` and ``|S|^2``, with ``|S|`` at most
-  ``MAX_ITEMS``.
-* Choosing S (a-priori pruning): a pair's count is at most the basket
-  frequency of either item.  Counting pairs among the most frequent items
-  gives a lower bound T for the k-th best count, so only items with frequency
-  >= T can take part in the top k.  S grows until it holds every such item;
-  when they are more than ``MAX_ITEMS``, the candidates are split into tiles
-  and counted tile pair by tile pair, which stays exact.
+matrix B.  Nothing here enumerates the pairs of a basket as rows: baskets are
+hashed into blocks and items into tiles, and each task multiplies one block's
+incidence matrices of two tiles in numpy.  Only the non-zero entries leave the
+task, one row per pair and block, summed afterwards by a grouped aggregation.
+A task's memory is bounded by the sizes of a block and a tile.
+
+Items that can't be in a top pair are left out first.  A pair's count is at
+most the basket frequency of either item, so the k-th best count among the
+most frequent items is a frequency that every item of a top pair reaches.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
@@ -32,21 +28,33 @@ from rxflow.session import checkpoint_root
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Baskets per block and items per counting pass: a block's dense incidence
-# matrix is at most 4096 x 4096 float32 values (64 MB), its product as large.
-BASKETS_PER_BLOCK = 4096
-MAX_ITEMS = 4096
+# Two incidence matrices of 2048 x 2048 float32 values take 32 MB.
+BASKETS_PER_BLOCK = 2048
+ITEMS_PER_TILE = 2048
+# Frequent items whose pairs give the first bound.
 FIRST_ITEMS = 256
 
 
-def _block_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-    baskets, basket_index = np.unique(pdf["basket"].to_numpy(), return_inverse=True)
-    items, item_index = np.unique(pdf["item"].to_numpy().astype(str), return_inverse=True)
-    incidence = np.zeros((len(baskets), len(items)), dtype=np.float32)
-    incidence[basket_index, item_index] = 1.0
-    gram = incidence.T @ incidence
-    a, b = np.nonzero(np.triu(gram, k=1))
-    return pd.DataFrame({"item_a": items[a], "item_b": items[b], "n": gram[a, b].astype(np.int64)})
+def _incidence(rows: pd.DataFrame, baskets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    items, item_index = np.unique(rows["item"].to_numpy().astype(str), return_inverse=True)
+    matrix = np.zeros((len(baskets), len(items)), dtype=np.float32)
+    matrix[np.searchsorted(baskets, rows["basket"].to_numpy()), item_index] = 1.0
+    return items, matrix
+
+
+def _tile_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Counts of the pairs with one item in each of the group's two tiles."""
+    low, high = pdf["low"].iloc[0], pdf["high"].iloc[0]
+    baskets = np.unique(pdf["basket"].to_numpy())
+    left_items, left = _incidence(pdf[pdf["tile"] == low], baskets)
+    right_items, right = (left_items, left) if low == high else _incidence(pdf[pdf["tile"] == high], baskets)
+    together = left.T @ right
+    i, j = np.nonzero(np.triu(together, k=1) if low == high else together)
+    a, b = left_items[i], right_items[j]
+    swap = a > b
+    return pd.DataFrame(
+        {"item_a": np.where(swap, b, a), "item_b": np.where(swap, a, b), "n": together[i, j].astype(np.int64)}
+    )
 
 
 def baskets_of(memberships: DataFrame, basket_cols: list[str], item_col: str) -> DataFrame:
@@ -56,65 +64,38 @@ def baskets_of(memberships: DataFrame, basket_cols: list[str], item_col: str) ->
     ).distinct()
 
 
-def _count_among(members: DataFrame, items: list[str], n_blocks: int) -> DataFrame:
-    """Exact pair counts for pairs of ``items`` (both in the list)."""
-    spark = members.sparkSession
-    # At most MAX_ITEMS names, checked by the caller.
-    chosen = F.broadcast(spark.createDataFrame([(i,) for i in items], "item string"))
-    restricted = members.join(chosen, "item")
-    blocked = restricted.withColumn("block", F.pmod(F.xxhash64("basket"), F.lit(n_blocks)))
-    per_block = blocked.groupBy("block").applyInPandas(_block_pairs, "item_a string, item_b string, n long")
+def _count_among(members: DataFrame, items: DataFrame, n_items: int, n_blocks: int) -> DataFrame:
+    """Exact counts of all pairs of ``items`` (column ``item``)."""
+    n_tiles = max(1, math.ceil(n_items / ITEMS_PER_TILE))
+    tile = F.pmod(F.xxhash64("item"), F.lit(n_tiles)).cast("int")
+    # Each membership goes to every pair of tiles that its own tile is part of.
+    others = F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))
+    dealt = (
+        members.join(items.select("item"), "item")
+        .select("basket", "item", tile.alias("tile"), others.alias("other"))
+        .withColumn("block", F.pmod(F.xxhash64("basket"), F.lit(n_blocks)))
+        .withColumn("low", F.least("tile", "other"))
+        .withColumn("high", F.greatest("tile", "other"))
+    )
+    per_block = dealt.groupBy("block", "low", "high").applyInPandas(_tile_pairs, "item_a string, item_b string, n long")
     return per_block.groupBy("item_a", "item_b").agg(F.sum("n").alias("n_baskets"))
 
 
-def _kth_count(counts: DataFrame, k: int) -> int:
-    top = counts.orderBy(F.col("n_baskets").desc()).limit(k).collect()
-    return top[-1].n_baskets if len(top) == k else 1
-
-
 def top_pairs(memberships: DataFrame, basket_cols: list[str], item_col: str, k: int = 100) -> DataFrame:
     """``rank, item_a, item_b, n_baskets`` of the k pairs held together by
     most baskets, ties by ``item_a`` then ``item_b``; ``item_a < item_b``."""
     checkpoint_root(memberships.sparkSession)
     members = baskets_of(memberships, basket_cols, item_col).checkpoint()
     n_baskets = members.select("basket").distinct().count()
-    n_blocks = max(1, -(-n_baskets // BASKETS_PER_BLOCK))
+    n_blocks = max(1, math.ceil(n_baskets / BASKETS_PER_BLOCK))
     freq = members.groupBy("item").agg(F.count(F.lit(1)).alias("f")).checkpoint()
-    by_freq = [F.col("f").desc(), F.col("item").asc()]
-
-    size = FIRST_ITEMS
-    while True:
-        chosen = [r.item for r in freq.orderBy(*by_freq).limit(size).collect()]
-        counts = _count_among(members, chosen, n_blocks).checkpoint()
-        bound = _kth_count(counts, k)
-        n_candidates = freq.where(F.col("f") >= bound).count()
-        if n_candidates <= len(chosen):
-            # Every item that can be in a top pair was counted.
-            break
-        if n_candidates > MAX_ITEMS:
-            candidates = [r.item for r in freq.where(F.col("f") >= bound).orderBy(*by_freq).collect()]
-            counts = _count_in_tiles(members, candidates, n_blocks)
-            break
-        size = n_candidates
-    w = Window.orderBy(F.col("n_baskets").desc(), F.col("item_a").asc(), F.col("item_b").asc())
-    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
-def _count_in_tiles(members: DataFrame, candidates: list[str], n_blocks: int) -> DataFrame:
-    """Exact counts for all candidate pairs, tile pair by tile pair."""
-    half = MAX_ITEMS // 2
-    tiles = [candidates[i : i + half] for i in range(0, len(candidates), half)]
-    parts = None
-    for i, ti in enumerate(tiles):
-        for j in range(i, len(tiles)):
-            tj = tiles[j]
-            counts = _count_among(members, sorted(set(ti) | set(tj)), n_blocks)
-            a_in_i, b_in_i = F.col("item_a").isin(ti), F.col("item_b").isin(ti)
-            if i == j:
-                # Pairs inside one tile are counted in its own pass only.
-                counts = counts.where(a_in_i & b_in_i)
-            else:
-                a_in_j, b_in_j = F.col("item_a").isin(tj), F.col("item_b").isin(tj)
-                counts = counts.where((a_in_i & b_in_j) | (a_in_j & b_in_i))
-            parts = counts if parts is None else parts.unionByName(counts)
-    return parts
+
+    frequent = freq.orderBy(F.col("f").desc(), F.col("item").asc()).limit(FIRST_ITEMS)
+    best = _count_among(members, frequent, FIRST_ITEMS, n_blocks).orderBy(F.col("n_baskets").desc()).limit(k)
+    found, smallest = best.agg(F.count(F.lit(1)), F.min("n_baskets")).first()
+    candidates = freq.where(F.col("f") >= (smallest if found == k else 1))
+    counts = _count_among(members, candidates, candidates.count(), n_blocks)
+
+    order = [F.col("n_baskets").desc(), F.col("item_a").asc(), F.col("item_b").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

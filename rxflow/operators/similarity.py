@@ -1,12 +1,10 @@
 """Exact top-k cosine neighbours without a pairwise join.
 
-Every practice is scored against every other, but no pair ever becomes a row:
-the unit vectors of a *target chunk* are broadcast, each task multiplies its
-block of query vectors with that chunk in numpy and keeps only each query's
-best ``k`` candidates.  A target chunk holds at most ``max_chunk_values``
-numbers, checked before broadcasting; larger inputs take several chunks, whose
-candidates are merged per query with a window over at most ``k`` rows per
-chunk.  Output stays at ``k`` rows per practice however the data grows.
+Every row is scored against every other, but no pair ever becomes a row: the
+vectors are hashed into blocks, each task multiplies two blocks in numpy, and
+each vector keeps only its best ``k`` candidates of the other block.  A window
+over at most ``k`` rows per block then picks the best of all.  Vectors never
+pass through the driver, and a task's memory is bounded by the block size.
 """
 
 from __future__ import annotations
@@ -25,80 +23,57 @@ from rxflow.session import checkpoint_root
 # Ship this module's functions to Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Broadcast at most this many vector components per chunk (8 bytes each) and
-# at most this many vectors; queries are scored this many at a time, so a
-# task holds at most QUERY_ROWS x MAX_TARGET_ROWS similarities (200 MB).
-MAX_CHUNK_VALUES = 5_000_000
-MAX_TARGET_ROWS = 50_000
-QUERY_ROWS = 512
+# The similarities of two blocks of 2000 rows take 32 MB.
+BLOCK_ROWS = 2000
 # Similarities are compared after rounding, so that float noise in the last
 # bits cannot reorder true ties; ties then go to the smaller neighbour id.
 SIMILARITY_DIGITS = 12
 
 
-def _best(qid, sims, ids, kth, k):
-    cand = np.nonzero(sims >= kth)[0]
-    cand = cand[np.isfinite(sims[cand])]
-    order = np.lexsort((ids[cand], -sims[cand]))[:k]
-    return cand[order]
+def _best_of_each(ids: np.ndarray, others: np.ndarray, sims: np.ndarray, k: int) -> pd.DataFrame:
+    """The k most similar of ``others`` for each of ``ids``, itself left out."""
+    sims = np.where(ids[:, None] == others[None, :], -np.inf, sims)
+    kth = -np.partition(-sims, min(k, len(others)) - 1, axis=1)[:, min(k, len(others)) - 1]
+    found = []
+    for i, row in enumerate(sims):
+        near = np.nonzero((row >= kth[i]) & np.isfinite(row))[0]
+        near = near[np.lexsort((others[near], -row[near]))[:k]]
+        found.append(pd.DataFrame({"id": ids[i], "neighbour": others[near], "similarity": row[near]}))
+    return pd.concat(found)
 
 
-def _top_k_against(targets, k: int):
-    def score(batches):
-        ref_ids, ref_matrix = targets.value
-        for pdf in batches:
-            for start in range(0, len(pdf), QUERY_ROWS):
-                part = pdf.iloc[start : start + QUERY_ROWS]
-                qids = part["id"].to_numpy().astype(str)
-                sims = np.round(np.vstack(part["v"].to_numpy()) @ ref_matrix.T, SIMILARITY_DIGITS)
-                sims[qids[:, None] == ref_ids[None, :]] = -np.inf
-                kk = min(k, sims.shape[1])
-                if kk == 0:
-                    continue
-                kth = -np.partition(-sims, kk - 1, axis=1)[:, kk - 1]
-                out_q, out_n, out_s = [], [], []
-                for i, qid in enumerate(qids):
-                    picked = _best(qid, sims[i], ref_ids, kth[i], k)
-                    out_q.extend([qid] * len(picked))
-                    out_n.extend(ref_ids[picked].tolist())
-                    out_s.extend(sims[i, picked].tolist())
-                yield pd.DataFrame({"id": out_q, "neighbour": out_n, "similarity": out_s})
+def _score_blocks(k: int):
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        low, high = pdf["low"].iloc[0], pdf["high"].iloc[0]
+        left = pdf[pdf["block"] == low]
+        right = pdf[pdf["block"] == high]
+        if left.empty or right.empty:
+            return pd.DataFrame({"id": [], "neighbour": [], "similarity": []})
+        left_ids, right_ids = (side["id"].to_numpy().astype(str) for side in (left, right))
+        sims = np.round(np.vstack(left["v"].to_numpy()) @ np.vstack(right["v"].to_numpy()).T, SIMILARITY_DIGITS)
+        found = _best_of_each(left_ids, right_ids, sims, k)
+        return found if low == high else pd.concat([found, _best_of_each(right_ids, left_ids, sims.T, k)])
 
     return score
 
 
 def top_k_cosine(
-    vectors: DataFrame,
-    k: int = 5,
-    id_col: str = "id",
-    vec_col: str = "v",
-    max_chunk_values: int = MAX_CHUNK_VALUES,
+    vectors: DataFrame, k: int = 5, id_col: str = "id", vec_col: str = "v", block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """``id, rank, neighbour, similarity`` for each row's k most similar other
     rows; ``vectors`` holds unit-length arrays of equal size."""
-    spark = vectors.sparkSession
-    checkpoint_root(spark)
-    # The vectors are read once per target chunk and once per scoring pass:
-    # materialise them (one row per id) instead of recomputing them each time.
+    checkpoint_root(vectors.sparkSession)
+    # Read for the count and for the scores: materialise one row per id.
     data = vectors.select(F.col(id_col).alias("id"), F.col(vec_col).alias("v")).checkpoint()
-    dim = len(data.select("v").first()[0])
-    n = data.count()
-    per_chunk = max(1, min(MAX_TARGET_ROWS, max_chunk_values // max(dim, 1)))
-    # Hashing spreads ids unevenly; a fifth of headroom keeps chunks under the cap.
-    n_chunks = max(1, math.ceil(n * 1.2 / per_chunk))
-    chunked = data.withColumn("_chunk", F.pmod(F.xxhash64("id"), F.lit(n_chunks)))
-    candidates = None
-    for c in range(n_chunks):
-        rows = chunked.where(F.col("_chunk") == c).select("id", "v").collect()
-        if not rows:
-            continue
-        ref_ids = np.array([r.id for r in rows], dtype=str)
-        ref_matrix = np.array([r.v for r in rows], dtype=float)
-        targets = spark.sparkContext.broadcast((ref_ids, ref_matrix))
-        part = data.mapInPandas(
-            _top_k_against(targets, k), "id string, neighbour string, similarity double"
-        )
-        candidates = part if candidates is None else candidates.unionByName(part)
+    n_blocks = max(1, math.ceil(data.count() / block_rows))
+    paired = (
+        data.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .select("id", "v", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    candidates = paired.groupBy("low", "high").applyInPandas(
+        _score_blocks(k), "id string, neighbour string, similarity double"
+    )
     w = Window.partitionBy("id").orderBy(F.col("similarity").desc(), F.col("neighbour").asc())
     return (
         candidates.withColumn("rank", F.row_number().over(w))

@@ -140,16 +140,16 @@ def test_top_pairs_with_tiles_equals_brute_force(spark, small_dir, monkeypatch):
             brute[(a, b)] = brute.get((a, b), 0) + 1
     expected = sorted(brute.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
     expected = [(i + 1, a, b, n) for i, ((a, b), n) in enumerate(expected)]
-    # Small limits force the pruning loop and the tiled fallback.
-    for first, cap in ((4, 4096), (4, 24)):
+    # Small sizes spread the items over several tiles.
+    for first, tile in ((256, 2048), (4, 24)):
         monkeypatch.setattr(baskets, "FIRST_ITEMS", first)
-        monkeypatch.setattr(baskets, "MAX_ITEMS", cap)
+        monkeypatch.setattr(baskets, "ITEMS_PER_TILE", tile)
         monkeypatch.setattr(baskets, "BASKETS_PER_BLOCK", 64)
         got = baskets.top_pairs(rows, ["practice_code", "data_load"], "bnf_code", 5)
         assert [tuple(r) for r in got.select("rank", "item_a", "item_b", "n_baskets").collect()] == expected
 
 
-def test_cosine_neighbours_match_brute_force_across_chunks(spark, small_dir):
+def test_cosine_neighbours_match_brute_force_across_blocks(spark, small_dir):
     import numpy as np
 
     from rxflow.operators.similarity import top_k_cosine
@@ -165,8 +165,8 @@ def test_cosine_neighbours_match_brute_force_across_chunks(spark, small_dir):
         cand = [(-sims[i, j], ids[j]) for j in range(len(ids)) if j != i]
         for rank, (neg, nid) in enumerate(sorted(cand)[:5], start=1):
             expected.append((pid, rank, nid, -neg))
-    # A tiny chunk size forces many broadcast chunks.
-    got = top_k_cosine(vectors, 5, id_col="practice_code", vec_col="v", max_chunk_values=200)
+    # A tiny block size forces many pairs of blocks.
+    got = top_k_cosine(vectors, 5, id_col="practice_code", vec_col="v", block_rows=7)
     got = sorted(tuple(r) for r in got.collect())
     assert [g[:3] for g in got] == [e[:3] for e in sorted(expected)]
     assert all(abs(g[3] - e[3]) < 1e-9 for g, e in zip(got, sorted(expected)))
