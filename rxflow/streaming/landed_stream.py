@@ -1,21 +1,22 @@
 """Continuous ingest of landed extract documents into bronze.
 
 Documents are read as a stream.  Every micro-batch first parses the documents
-it received and stores them parsed (one folder per epoch and attempt; copies
-from a replay drop on read), so no document is parsed twice, then re-runs the
-batch loader's month gate over all documents seen so far:
+it received and stores them parsed, in one folder per micro-batch and attempt,
+so no document is parsed twice.  It then runs the batch loader's month gate
+over all documents seen so far:
 
 * a month is considered only once it is *sealed*: a document of a later month
-  has landed, so no further chunk of it is expected (``settle`` lifts this
-  once the input is known to be complete);
+  has landed (``settle`` lifts this once the input is known to be complete);
 * pending months load in order and stop at the first one that is not usable,
   so a month never loads before every earlier pending month has;
-* a month loads at most once: the bronze mark is read from bronze itself, and
-  Spark's commit protocol makes each month's write all-or-nothing, so a batch
-  replayed after a failure finds the month already loaded and skips it.
-
-The result is the same set of rows the batch load appends, whatever the stop
-and restart points.
+* a usable chunk that arrives after its month has loaded is appended to it.
+
+Nothing but bronze itself records what has loaded.  The mark tells which months
+have, and because the chunks of a month join it in the order they were seen, the
+month's row count tells which chunks have.  So a batch replayed after a failure
+appends only what is missing, and the result is the same set of rows the batch
+load appends, whatever the stop and restart points.  One case can't be undone: a
+late chunk that is not usable leaves its month, already loaded, as it is.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rxflow.plans import loading
 from rxflow.schemas import BRONZE_SCHEMA, LANDED_DOCS_SCHEMA
@@ -33,6 +35,11 @@ from rxflow.sources import landed
 from rxflow.sources.tables import read_if_exists
 from rxflow.streaming.bronze_streams import stream_table
 
+# Parsed documents with the folders they are stored in.
+SEEN_SCHEMA = T.StructType(
+    [*landed.CLASSIFIED_SCHEMA, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]
+)
+
 
 class LandedToBronze:
     """Gated bronze load driven by a stream of landed documents."""
@@ -55,14 +62,40 @@ class LandedToBronze:
         self.start = start
 
     def seen_docs(self) -> DataFrame:
-        """Every document seen so far, parsed, once each (a replayed batch
-        may have stored a second copy)."""
-        seen = read_if_exists(self.spark, self.seen_path, landed.CLASSIFIED_SCHEMA)
-        return seen.select(*landed.CLASSIFIED_SCHEMA.names).dropDuplicates(["doc_id"])
+        """Every document seen so far, parsed, with the micro-batch (``epoch``)
+        that brought it; a replayed batch counts once."""
+        seen = read_if_exists(self.spark, self.seen_path, SEEN_SCHEMA)
+        # One row per micro-batch, read from the folder names.
+        first_attempts = seen.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+        return seen.join(first_attempts, ["epoch", "attempt"], "left_semi").drop("attempt")
+
+    def append_late_chunks(self, docs: DataFrame) -> None:
+        """Append the usable documents that loaded months are still missing."""
+        loaded = (
+            read_if_exists(self.spark, self.append_path, BRONZE_SCHEMA)
+            .groupBy(F.col("data_load").alias("month"))
+            .agg(F.count(F.lit(1)).alias("stored"))
+        )
+        in_order = Window.partitionBy("month").orderBy("epoch")
+        arrived = (
+            docs.where(F.col("status") == landed.OK)
+            .groupBy("month", "epoch")
+            .agg(F.sum(F.size("records")).alias("n"))
+            .withColumn("upto", F.sum("n").over(in_order))
+        )
+        late = arrived.join(loaded, "month").where(F.col("upto") > F.col("stored")).collect()
+        torn = sorted({r.month for r in late if r.upto - r.n < r.stored})
+        if torn:
+            raise RuntimeError(f"bronze holds part of a chunk of {torn[0]:%Y-%m}: a write was interrupted while committing")
+        if late:
+            missing = self.spark.createDataFrame([(r.month, r.epoch) for r in late], "month date, epoch long")
+            chunks = docs.join(missing, ["month", "epoch"], "left_semi")
+            loading.write_by_month(loading.landed_bronze_rows(chunks, missing.select("month").distinct()), self.append_path)
 
     def release(self, sealed_only: bool) -> loading.BronzeLoad:
         """Load every usable pending month, in order, from the documents seen."""
         docs = self.seen_docs()
+        self.append_late_chunks(docs)
         if sealed_only:
             latest = docs.select(F.max("month")).first()[0]
             if latest is None:
@@ -77,7 +110,7 @@ class LandedToBronze:
         )
 
     def _on_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        attempt = uuid.uuid4().hex[:12]
+        attempt = f"a{uuid.uuid4().hex[:12]}"
         parsed = landed.classified_documents(batch)
         parsed.write.parquet(os.path.join(self.seen_path, f"epoch={epoch_id}", f"attempt={attempt}"))
         self.release(sealed_only=True)

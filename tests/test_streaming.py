@@ -2,6 +2,7 @@
 results equal the batch answers."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 import time
@@ -63,6 +64,69 @@ def test_landed_stream_restart_equals_batch_load(spark, small_dir):
     }
 
 
+def _made_up_docs(spark, schema, chunks):
+    """One landed document per (month, chunk number, item codes); made up for the test."""
+    rows = []
+    for i, (month, chunk_no, codes) in enumerate(chunks):
+        records = [{"BNF_CODE": code, "YEAR_MONTH": month} for code in codes]
+        row = dict.fromkeys(schema.names)
+        row |= {
+            "doc_id": i,
+            "resource_id": f"RXM_{month}",
+            "chunk_no": chunk_no,
+            "landed_at": dt.datetime(2024, 1, 1, i),
+            "body": json.dumps({"success": True, "result": {"result": {"records": records}}}),
+        }
+        rows.append(tuple(row[name] for name in schema.names))
+    return [spark.createDataFrame([row], schema) for row in rows]
+
+
+def test_late_chunk_joins_its_loaded_month_once(spark, small_dir):
+    schema = read_landed_docs(spark, small_dir).schema
+    docs = _made_up_docs(
+        spark,
+        schema,
+        [("202301", 1, ["a", "a"]), ("202302", 1, ["b"]), ("202301", 2, ["a", "c"]), ("202303", 1, ["d"])],
+    )
+    root = tempfile.mkdtemp(prefix="rxflow-late-chunk-")
+    landing, append = os.path.join(root, "landing"), os.path.join(root, "bronze")
+    as_of, start = dt.date(2023, 4, 15), dt.date(2023, 1, 1)
+
+    def run():
+        loader = landed_stream.LandedToBronze(spark, [append], append, os.path.join(root, "work"), as_of, start)
+        loader.start_query(landing, max_files_per_trigger=1).awaitTermination()
+        return loader
+
+    def stored():
+        rows = spark.read.schema(read_bronze(spark, small_dir).schema).parquet(append)
+        return sorted(tuple(r) for r in rows.select("part", "bnf_code").collect())
+
+    for i, doc in enumerate(docs[:2]):
+        _land(doc, landing, f"doc{i}")
+    run()
+    assert stored() == [("202301", "a"), ("202301", "a")]
+    for i, doc in enumerate(docs[2:], start=2):
+        _land(doc, landing, f"doc{i}")
+    loader = run()
+    # A replayed batch stores its documents a second time.
+    seen = os.path.join(root, "work", "seen_docs", "epoch=2")
+    spark.read.parquet(seen).drop("attempt").write.parquet(os.path.join(seen, "attempt=a-replay"))
+    loader.settle()
+    loader.settle()
+    everything = [("202301", "a")] * 3 + [("202301", "c"), ("202302", "b"), ("202303", "d")]
+    assert stored() == everything
+
+
+def test_distinct_rows_tell_null_from_empty_text(spark, small_dir):
+    row = read_bronze(spark, small_dir).limit(1)
+    rows = [row.withColumn("address_4", F.lit(text).cast("string")) for text in (None, None, "", " ", "")]
+    everything = rows[0]
+    for other in rows[1:]:
+        everything = everything.unionByName(other)
+    kept = bronze_streams.distinct_rows(everything).select("address_4").collect()
+    assert sorted((r[0] for r in kept), key=repr) == sorted([None, "", " "], key=repr)
+
+
 def test_bronze_streams_restart_without_double_counting(spark, odd_dir):
     bronze = read_bronze(spark, odd_dir)
     root = tempfile.mkdtemp(prefix="rxflow-bronze-stream-")
