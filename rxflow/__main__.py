@@ -3,6 +3,7 @@
     python -m rxflow list
     python -m rxflow run top_products_by_region /data/rx --show 20
     python -m rxflow run monthly_cost_by_region /data/rx --output /data/out/monthly
+    python -m rxflow run refresh_all_layers /data/rx --warehouse /data/warehouse
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding rx_bronze.parquet and the other tables")
     run.add_argument("--output", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    run.add_argument("--warehouse", help="folder of the stored tables that a loading or streaming job continues")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     args = parser.parse_args(argv)
 
@@ -38,10 +40,15 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(job_names()))
         return 0
 
+    job = getattr(jobs, args.job)
+    options = {"warehouse": args.warehouse} if args.warehouse else {}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} stores no tables, so it takes no --warehouse")
+
     from rxflow.session import build_session
 
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -8,6 +8,7 @@ other plan modules; they are what the command line and schedulers invoke.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -282,68 +283,104 @@ def contiguous_loadable_months(
     return loading.contiguous_loadable_months(read_landed_docs(spark, data_dir), pending)
 
 
-def _warehouse(spark: SparkSession) -> loading.Layout:
-    """A fresh warehouse under the session's shared working folder; the data
-    directory's own tables are only read."""
-    return loading.Layout(new_work_dir(spark, "warehouse"))
+def _folder(spark: SparkSession, warehouse: str | None, name: str) -> str:
+    """The named folder of a stored warehouse, or a fresh one under the
+    session's shared working folder; the data directory is only read."""
+    return os.path.join(warehouse, name) if warehouse else new_work_dir(spark, name)
 
 
-def load_bronze_increment(
-    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, start: dt.date = DEFAULT_START
-) -> DataFrame:
-    """Rows the load appends on top of the data directory's bronze."""
-    layout = _warehouse(spark)
-    load = loading.load_bronze_increment(
-        spark,
-        [table_path(data_dir, BRONZE), layout.bronze],
-        layout.bronze,
-        read_landed_docs(spark, data_dir),
-        as_of,
-        start,
-    )
-    return load.rows
+def _layout(spark: SparkSession, warehouse: str | None) -> loading.Layout:
+    return loading.Layout(warehouse or new_work_dir(spark, "warehouse"))
+
+
+def _bronze_paths(data_dir: str, layout: loading.Layout) -> list[str]:
+    return [table_path(data_dir, BRONZE), layout.bronze]
+
+
+def _all_bronze(spark: SparkSession, data_dir: str, layout: loading.Layout) -> DataFrame:
+    return read_if_exists(spark, _bronze_paths(data_dir, layout), BRONZE_SCHEMA)
+
+
+# Each job below continues the warehouse whose folder is given; without one it
+# starts from the data directory's bronze alone.
 
 
-def build_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prescriber dimension built from scratch over the whole of bronze."""
-    layout = _warehouse(spark)
-    loading.build_prescribers(spark, read_bronze(spark, data_dir), layout.prescribers)
+def load_bronze_increment(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    start: dt.date = DEFAULT_START,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Rows the load appends on top of the bronze stored so far."""
+    layout = _layout(spark, warehouse)
+    docs = read_landed_docs(spark, data_dir)
+    return loading.load_bronze_increment(
+        spark, _bronze_paths(data_dir, layout), layout.bronze, docs, as_of, start
+    ).rows
+
+
+def build_prescribers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The prescriber dimension, brought up to date with the whole of bronze."""
+    layout = _layout(spark, warehouse)
+    loading.build_prescribers(spark, _all_bronze(spark, data_dir, layout), layout.prescribers)
     return read_prescribers(spark, layout.prescribers).select(*PRESCRIBERS_SCHEMA.names)
 
 
-def build_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed fact table built from scratch over the whole of bronze."""
-    layout = _warehouse(spark)
-    loading.build_prescriptions(spark, read_bronze(spark, data_dir), layout.prescriptions)
+def build_prescriptions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The typed fact table, brought up to date with the whole of bronze."""
+    layout = _layout(spark, warehouse)
+    loading.build_prescriptions(spark, _all_bronze(spark, data_dir, layout), layout.prescriptions)
     return read_prescriptions(spark, layout.prescriptions)
 
 
 def rebuild_silver_month(
-    spark: SparkSession, data_dir: str, month: dt.date = DEFAULT_REBUILD_MONTH
+    spark: SparkSession, data_dir: str, month: dt.date = DEFAULT_REBUILD_MONTH, warehouse: str | None = None
 ) -> DataFrame:
-    """Build the fact table, then rebuild one month of it in place."""
-    layout = _warehouse(spark)
-    bronze = read_bronze(spark, data_dir)
+    """Bring the fact table up to date, then rebuild one month of it in place."""
+    layout = _layout(spark, warehouse)
+    bronze = _all_bronze(spark, data_dir, layout)
     loading.build_prescriptions(spark, bronze, layout.prescriptions)
     return loading.rebuild_silver_month(spark, bronze, layout.prescriptions, month)
 
 
 def refresh_all_layers(
-    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, start: dt.date = DEFAULT_START
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    start: dt.date = DEFAULT_START,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """One scheduled refresh on top of the data directory's bronze."""
-    layout = _warehouse(spark)
+    """One scheduled refresh on top of the bronze stored so far."""
+    layout = _layout(spark, warehouse)
     summary, _ = loading.refresh_all_layers(
         spark, layout, read_landed_docs(spark, data_dir), as_of, start, [table_path(data_dir, BRONZE)]
     )
     return summary
 
 
-def publish_gold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build both silver tables from bronze, store the eight reports, and
+def gold_report_history(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: tuple[dt.date, ...] = (dt.date(2023, 10, 15), DEFAULT_AS_OF),
+    start: dt.date = DEFAULT_START,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Refresh one warehouse on each date, keeping every run's reports."""
+    layout = _layout(spark, warehouse)
+    docs = read_landed_docs(spark, data_dir)
+    for as_of in run_dates:
+        loading.refresh_all_layers(
+            spark, layout, docs, as_of, start, [table_path(data_dir, BRONZE)], keep_history=True
+        )
+    return loading.report_history(spark, layout)
+
+
+def publish_gold_reports(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Bring both silver tables up to date, store the eight reports, and
     return each stored report's name, row count and location."""
-    layout = _warehouse(spark)
-    bronze = read_bronze(spark, data_dir)
+    layout = _layout(spark, warehouse)
+    bronze = _all_bronze(spark, data_dir, layout)
     loading.build_prescribers(spark, bronze, layout.prescribers)
     loading.build_prescriptions(spark, bronze, layout.prescriptions)
     paths = loading.publish_reports(spark, layout)
@@ -359,44 +396,48 @@ def publish_gold_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-# Streaming: each job runs its stream over everything available now, in a
-# fresh checkpoint folder, and returns the resulting table.
+# Streaming: each job runs its stream over everything available now and returns
+# the resulting table.  A stored warehouse keeps the stream's checkpoint, so the
+# next run goes on from there.
 
 
 def stream_landed_docs_to_bronze(
-    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, start: dt.date = DEFAULT_START
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    start: dt.date = DEFAULT_START,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    work = new_work_dir(spark, "landed-stream")
-    append = f"{work}/bronze"
+    layout = _layout(spark, warehouse)
     return landed_stream.stream_landed_docs_to_bronze(
         spark,
         table_path(data_dir, LANDED_DOCS),
-        [table_path(data_dir, BRONZE), append],
-        append,
-        work,
+        _bronze_paths(data_dir, layout),
+        layout.bronze,
+        _folder(spark, warehouse, "landed-stream"),
         as_of,
         start,
     )
 
 
-def stream_monthly_cost_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_streams.run_monthly_cost_totals(
-        spark, table_path(data_dir, BRONZE), new_work_dir(spark, "cost-stream")
-    )
+def stream_monthly_cost_totals(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    work = _folder(spark, warehouse, "cost-stream")
+    return bronze_streams.run_monthly_cost_totals(spark, table_path(data_dir, BRONZE), work)
 
 
-def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_streams.run_distinct_rows(spark, table_path(data_dir, BRONZE), new_work_dir(spark, "dedup-stream"))
+def stream_dedup_records(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    work = _folder(spark, warehouse, "dedup-stream")
+    return bronze_streams.run_distinct_rows(spark, table_path(data_dir, BRONZE), work)
 
 
-def stream_late_row_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_streams.run_late_row_alerts(spark, table_path(data_dir, BRONZE), new_work_dir(spark, "late-stream"))
+def stream_late_row_alerts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    work = _folder(spark, warehouse, "late-stream")
+    return bronze_streams.run_late_row_alerts(spark, table_path(data_dir, BRONZE), work)
 
 
-def stream_practice_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_streams.run_practice_activity(
-        spark, table_path(data_dir, BRONZE), new_work_dir(spark, "activity-stream")
-    )
+def stream_practice_activity(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    work = _folder(spark, warehouse, "activity-stream")
+    return bronze_streams.run_practice_activity(spark, table_path(data_dir, BRONZE), work)
 
 
 # Models and pairwise analytics
@@ -447,16 +488,13 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.read_split(spark, quarantine)
 
 
-def practice_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def practice_history_versions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the practice version table and return it."""
-    stored = practices.store_practice_history(
-        spark, read_bronze(spark, data_dir), new_work_dir(spark, "practice-history")
-    )
-    return stored.drop("version")
+    root = _folder(spark, warehouse, "practice-history")
+    return practices.store_practice_history(spark, read_bronze(spark, data_dir), root)
 
 
-def merge_practice_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_practice_register(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Upsert every bronze month into a stored register and return it."""
     attributes = practices.practice_month_attributes(read_bronze(spark, data_dir))
-    stored = practices.store_register(spark, new_work_dir(spark, "practice-register"), attributes)
-    return stored.drop("version")
+    return practices.store_register(spark, _folder(spark, warehouse, "practice-register"), attributes)

@@ -20,11 +20,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from rxflow.functions import lenient_double, lenient_int, month_key
 from rxflow.operators.dimension import prescriber_dimension
-from rxflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from rxflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, REPORT_HISTORY_SCHEMA
 from rxflow.sources import landed
 from rxflow.sources.tables import read_if_exists, read_prescribers, read_prescriptions
 
@@ -246,6 +247,10 @@ class Layout:
     def gold(self, name: str) -> str:
         return os.path.join(self.root, "gold", name)
 
+    @property
+    def report_history(self) -> str:
+        return self.gold("report_history")
+
 
 def publish_reports(spark: SparkSession, layout: Layout) -> dict[str, str]:
     """Compute the eight reports from the silver tables and store each as its
@@ -262,11 +267,40 @@ def publish_reports(spark: SparkSession, layout: Layout) -> dict[str, str]:
     paths = {}
     for name, df in reports.all_reports(facts, dim).items():
         path = f"{layout.gold(name)}/run={run_id}"
-        df.write.parquet(path)
+        reports.in_report_order(name, df).write.parquet(path)
         paths[name] = path
     return paths
 
 
+def record_reports(spark: SparkSession, layout: Layout, bronze: DataFrame, run_date: dt.date) -> None:
+    """Add the eight reports over ``bronze`` to the report history.
+
+    Recording a date again writes a new attempt beside the earlier one, and
+    readers take the latest, so nothing is deleted and nothing doubles.
+    """
+    from rxflow.plans import reports
+
+    made = reports.all_reports(reports.bronze_facts(bronze), reports.bronze_dimension(bronze))
+    columns = [c for c in REPORT_HISTORY_SCHEMA if c.name not in ("run_date", "report")]
+    rows = None
+    for name, df in made.items():
+        filled = reports.in_report_order(name, df).select(
+            F.lit(name).alias("report"),
+            *[(F.col(c.name) if c.name in df.columns else F.lit(None)).cast(c.dataType).alias(c.name) for c in columns],
+        )
+        rows = filled if rows is None else rows.unionByName(filled)
+    attempt = dt.datetime.now(dt.timezone.utc).strftime("at%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    rows.write.parquet(f"{layout.report_history}/run_date={run_date.isoformat()}/attempt={attempt}")
+
+
+def report_history(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The reports of every recorded run, one row per run and report row."""
+    stored = read_if_exists(spark, layout.report_history, T.StructType([*REPORT_HISTORY_SCHEMA, T.StructField("attempt", T.StringType())]))
+    # One row per run, read from the folder names.
+    latest = stored.groupBy("run_date").agg(F.max("attempt").alias("attempt"))
+    return stored.join(latest, ["run_date", "attempt"], "left_semi").select(*REPORT_HISTORY_SCHEMA.names)
+
+
 def reports_published(spark: SparkSession, layout: Layout) -> bool:
     """Whether a run stored its last report, and with it all eight."""
     from rxflow.plans import reports
@@ -286,10 +320,12 @@ def refresh_all_layers(
     as_of: dt.date,
     start: dt.date,
     base_bronze: list[str] = (),
+    keep_history: bool = False,
 ) -> tuple[DataFrame, BronzeLoad]:
     """Bronze load, then both silver builds over all of bronze, then the eight
     reports; each table appends only rows after its own mark, and the reports
-    are stored again only when a table gained rows.
+    are stored again only when a table gained rows.  With ``keep_history`` every
+    run adds its reports to the history under ``as_of`` instead.
 
     Returns one row per table (rows added by this run and its mark after it)
     and the bronze load outcome.
@@ -300,7 +336,9 @@ def refresh_all_layers(
     bronze = read_if_exists(spark, bronze_paths, BRONZE_SCHEMA)
     added_prescribers = build_prescribers(spark, bronze, layout.prescribers)
     added_prescriptions = build_prescriptions(spark, bronze, layout.prescriptions)
-    if bronze_rows_added or added_prescribers or added_prescriptions or not reports_published(spark, layout):
+    if keep_history:
+        record_reports(spark, layout, bronze, as_of)
+    elif bronze_rows_added or added_prescribers or added_prescriptions or not reports_published(spark, layout):
         publish_reports(spark, layout)
     marks = [
         ("bronze", bronze_rows_added, high_water_mark(bronze, "data_load")),
@@ -325,5 +363,7 @@ __all__ = [
     "prescription_facts",
     "publish_reports",
     "rebuild_silver_month",
+    "record_reports",
     "refresh_all_layers",
+    "report_history",
 ]

@@ -9,6 +9,8 @@ row per practice and month, never over raw rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -469,20 +471,23 @@ def product_pairs_in_practice_month(bronze: DataFrame, k: int = 100) -> DataFram
 
 
 def _latest_version(spark, root: str):
-    """(number, path) of the newest stored version under ``root``."""
+    """(number, path) of the newest stored version under ``root``; (0, None)
+    without one.  An interrupted write leaves a folder without rows, which
+    doesn't count."""
     from pyspark.sql.utils import AnalysisException
 
     try:
-        versions = [
-            int(r[0])
-            for r in spark.read.parquet(root).select("version").distinct().collect()
-        ]
-    except AnalysisException:
-        return 0, None
-    if not versions:
-        return 0, None
-    latest = max(versions)
-    return latest, f"{root}/version={latest}"
+        latest = spark.read.parquet(root).select(F.max(F.struct("version", "attempt"))).first()[0]
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        latest = None
+    return (0, None) if latest is None else (latest.version, f"{root}/version={latest.version}/attempt={latest.attempt}")
+
+
+def _new_version(root: str, number: int) -> str:
+    """A folder for version ``number`` that no earlier attempt has used."""
+    return f"{root}/version={number}/attempt=a{uuid.uuid4().hex[:12]}"
 
 
 def store_register(spark, register_root: str, month_attributes: DataFrame) -> DataFrame:
@@ -497,7 +502,7 @@ def store_register(spark, register_root: str, month_attributes: DataFrame) -> Da
     number, path = _latest_version(spark, register_root)
     current = empty_register(spark) if path is None else spark.read.parquet(path)
     merged = merge_into_register(current, month_attributes)
-    target = f"{register_root}/version={number + 1}"
+    target = _new_version(register_root, number + 1)
     merged.write.parquet(target)
     return spark.read.parquet(target)
 
@@ -511,6 +516,6 @@ def store_practice_history(spark, bronze: DataFrame, path: str) -> DataFrame:
     (``valid_to`` set, ``is_current`` false) and adds the new ones.
     """
     number, _ = _latest_version(spark, path)
-    target = f"{path}/version={number + 1}"
+    target = _new_version(path, number + 1)
     practice_history_versions(bronze).write.parquet(target)
     return spark.read.parquet(target)

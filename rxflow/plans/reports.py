@@ -237,3 +237,16 @@ def all_reports(facts: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
         "avg_cost_latest_month": avg_cost_latest_month(facts),
         "costliest_row_by_prescriber": costliest_row_by_prescriber(facts, dim),
     }
+
+
+def in_report_order(name: str, report: DataFrame) -> DataFrame:
+    """The report with its rows sorted as it is read; two reports have no order."""
+    order = {
+        "top_products_by_region": [F.col("region"), F.col("rank")],
+        "top_cost_products_by_month": [F.col("month"), F.col("rank")],
+        "most_common_chapters": [F.col("rank")],
+        "top_product_by_prescriber": [F.col("n_prescriptions").desc()],
+        "regions_by_prescriber": [F.col("n_regions").desc()],
+        "costliest_row_by_prescriber": [F.col("cost").desc()],
+    }
+    return report.orderBy(*order[name]) if name in order else report

@@ -127,3 +127,24 @@ FETCH_LOG_SCHEMA = T.StructType(
 
 # Extract documents name their month as RXM_yyyyMM.
 RESOURCE_PREFIX = "RXM_"
+
+# Rows of all eight reports, each with the columns of its own report filled.
+REPORT_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("report", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("prescriber", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("chapter", T.StringType()),
+        T.StructField("total_cost", T.DoubleType()),
+        T.StructField("n_prescriptions", T.LongType()),
+        T.StructField("n_prescribers", T.LongType()),
+        T.StructField("net_change", T.LongType()),
+        T.StructField("n_regions", T.LongType()),
+        T.StructField("avg_cost", T.DoubleType()),
+        T.StructField("cost", T.DoubleType()),
+    ]
+)

@@ -1,5 +1,7 @@
 """The command-line runner."""
 
+import pytest
+
 from rxflow.__main__ import job_names, main
 
 
@@ -16,3 +18,8 @@ def test_run_writes_a_new_folder(spark, small_dir, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["rank", "chapter"]
     assert written.count() > 0
+
+
+def test_warehouse_is_refused_by_jobs_that_store_nothing(small_dir):
+    with pytest.raises(SystemExit):
+        main(["run", "most_common_chapters", small_dir, "--warehouse", "anywhere"])

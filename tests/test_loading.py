@@ -7,10 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from rxflow.plans import loading
-from rxflow.schemas import BRONZE_SCHEMA, SOURCE_FIELDS
+from rxflow.plans import jobs, loading, reports
+from rxflow.schemas import BRONZE_SCHEMA, REPORT_HISTORY_SCHEMA, SOURCE_FIELDS
 from rxflow.sources import landed
-from rxflow.sources.tables import read_bronze, read_landed_docs, read_prescribers, read_prescriptions
+from rxflow.sources.tables import read_bronze, read_if_exists, read_landed_docs, read_prescribers, read_prescriptions
 
 
 def _python_records(spark, data_dir):
@@ -150,3 +150,48 @@ def test_refresh_twice_appends_nothing(spark, small_dir):
         "prescriptions": dt.date(2023, 10, 1),
     }
     assert load.stopped_at == dt.date(2023, 11, 1)
+
+
+def test_jobs_continue_a_stored_warehouse(spark, small_dir, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    first = jobs.refresh_all_layers(spark, small_dir, warehouse=warehouse)
+    assert all(r.rows_added > 0 for r in first.collect())
+    layout = loading.Layout(warehouse)
+    stored = {name: os.listdir(layout.gold(name)) for name in os.listdir(os.path.join(warehouse, "gold"))}
+    assert len(stored) == 8
+    again = jobs.refresh_all_layers(spark, small_dir, warehouse=warehouse)
+    assert all(r.rows_added == 0 for r in again.collect())
+    assert stored == {name: os.listdir(layout.gold(name)) for name in os.listdir(os.path.join(warehouse, "gold"))}
+
+
+def test_report_history_keeps_every_run_once(spark, small_dir, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    early, late = dt.date(2023, 10, 15), dt.date(2024, 2, 15)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    one = rows(jobs.gold_report_history(spark, small_dir, (early,), warehouse=warehouse))
+    both = jobs.gold_report_history(spark, small_dir, (late, late), warehouse=warehouse)
+    assert both.columns == REPORT_HISTORY_SCHEMA.names
+    assert rows(both.where(F.col("run_date") == F.lit(early))) == one
+    assert {r[0] for r in both.select("run_date").distinct().collect()} == {early, late}
+
+    layout = loading.Layout(warehouse)
+    bronze = read_if_exists(spark, [os.path.join(small_dir, "rx_bronze.parquet"), layout.bronze], BRONZE_SCHEMA)
+    for run_date, last_month in ((early, dt.date(2023, 9, 1)), (late, dt.date(2023, 10, 1))):
+        present = bronze.where(F.col("data_load") <= F.lit(last_month))
+        made = reports.all_reports(reports.bronze_facts(present), reports.bronze_dimension(present))
+        for name, report in made.items():
+            kept = both.where((F.col("run_date") == F.lit(run_date)) & (F.col("report") == name))
+            assert rows(kept.select(*report.columns)) == rows(report), (run_date, name)
+
+
+def test_stored_reports_keep_their_row_order(spark, small_dir):
+    bronze = read_bronze(spark, small_dir)
+    made = reports.all_reports(reports.bronze_facts(bronze), reports.bronze_dimension(bronze))
+    by_month = reports.in_report_order("top_cost_products_by_month", made["top_cost_products_by_month"])
+    places = [(r.month, r["rank"]) for r in by_month.collect()]
+    assert places == sorted(places)
+    counts = [r.n_regions for r in reports.in_report_order("regions_by_prescriber", made["regions_by_prescriber"]).collect()]
+    assert counts == sorted(counts, reverse=True)

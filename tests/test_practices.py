@@ -124,6 +124,16 @@ def test_stored_register_merge_twice_changes_nothing(spark, small_dir, tmp_path)
     assert first == second
 
 
+def test_interrupted_version_does_not_block_the_next(spark, small_dir, tmp_path):
+    attrs = practices.practice_month_attributes(read_bronze(spark, small_dir))
+    root = tmp_path / "register"
+    # What a write leaves behind when it stops before its commit.
+    (root / "version=1" / "attempt=astopped" / "_temporary" / "0").mkdir(parents=True)
+    first = sorted(practices.store_register(spark, str(root), attrs).collect())
+    (root / "version=2" / "attempt=astopped" / "_temporary" / "0").mkdir(parents=True)
+    assert first and sorted(practices.store_register(spark, str(root), attrs).collect()) == first
+
+
 def test_top_pairs_with_tiles_equals_brute_force(spark, small_dir, monkeypatch):
     from itertools import combinations
 
