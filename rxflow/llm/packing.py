@@ -14,6 +14,7 @@ its length.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -33,8 +34,13 @@ SLICES = 256
 PIECE = "array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>"
 
 
-# How byte-level vocabularies split a text before merging.
-SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# How byte-level vocabularies split a text before merging.  Of several white-space
+# characters in a row, the last belongs to the word after them; the rest is cut
+# off first, since a look-ahead for it in this pattern slows every text down.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_TWO_SPACES = re.compile(_SPACE + "{2}")
+_SPACES = re.compile(rf"({_SPACE}{{2,}}\Z|{_SPACE}+(?={_SPACE}))")
 
 
 def byte_ranks(definition: str) -> dict[bytes, int]:
@@ -58,7 +64,14 @@ def encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
     """Encode a text as little-endian 32-bit token ids.  Names of special
     tokens are ordinary text."""
     encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+
+    def encode(text: str) -> bytes:
+        parts = _SPACES.split(text) if _TWO_SPACES.search(text) else [text]
+        return b"".join(
+            [encoding.encode_to_numpy(part, disallowed_special=()).astype("<u4", copy=False).tobytes() for part in parts]
+        )
+
+    return encode
 
 
 def cut(ids: bytes, capacity: int, keep_ids: bool) -> list[dict]:
