@@ -350,3 +350,101 @@ def chapter_seasonality(bronze: DataFrame) -> DataFrame:
         F.avg("ratio").alias("seasonal_index"),
         F.count("ratio").alias("n_years"),
     )
+
+
+def practice_price_savings(bronze: DataFrame) -> DataFrame:
+    """What each practice could save per year by paying the unit cost that the
+    cheapest tenth of practices reaches for the same product.
+
+    Costs and quantities are summed per year, product and practice first, so the
+    ranking window holds one row per practice.  Groups without a positive cost
+    and quantity, such as pure adjustments, have no unit cost and are left out.
+    """
+    parsed = bronze.where(usable_code("practice_code") & F.col("bnf_code").isNotNull()).select(
+        F.year("data_load").alias("year"),
+        "bnf_code",
+        "practice_code",
+        decimal_amount("nic").alias("nic"),
+        lenient_int("total_quantity").cast("bigint").alias("tq"),
+    )
+    bought = (
+        parsed.where(F.col("nic").isNotNull() & F.col("tq").isNotNull())
+        .groupBy("year", "bnf_code", "practice_code")
+        .agg(F.sum("nic").alias("nic"), F.sum("tq").alias("tq"))
+        .where((F.col("nic") > 0) & (F.col("tq") > 0))
+        .withColumn("unit_cost", _ratio(F.col("nic"), F.col("tq")))
+    )
+    product = Window.partitionBy("year", "bnf_code")
+    place = F.row_number().over(product.orderBy("unit_cost", "practice_code"))
+    tenth = F.ceil(F.count(F.lit(1)).over(product) / 10)
+    compared = bought.withColumn("_at", place == tenth).withColumn(
+        "benchmark", F.max(F.when(F.col("_at"), F.col("unit_cost"))).over(product)
+    )
+    above = (F.col("unit_cost") - F.col("benchmark")) * F.col("tq")
+    return (
+        compared.groupBy("year", "practice_code")
+        .agg(
+            F.count(F.lit(1)).alias("n_products"),
+            F.sum("nic").cast("double").alias("total_nic"),
+            F.sum(F.greatest(above, F.lit(0.0))).alias("saving"),
+        )
+        .withColumn("saving_share", F.col("saving") / F.col("total_nic"))
+    )
+
+
+def cost_change_drivers(bronze: DataFrame) -> DataFrame:
+    """Each chapter's cost change against the same month a year before, split
+    into price, volume, new products, dropped products and the rest.
+
+    Every product's monthly sums are listed twice, once for their own month and
+    once as the past of the month a year later, so one grouping brings both
+    together without a self-join.  A chapter and month appear when the chapter
+    has rows in both months.
+    """
+    parsed = bronze.select(
+        F.col("data_load").alias("month"),
+        F.col("bnf_chapter_plus_code").alias("chapter"),
+        "bnf_code",
+        decimal_amount("nic").alias("nic"),
+        lenient_int("total_quantity").cast("bigint").alias("tq"),
+    ).where(F.col("nic").isNotNull() & F.col("tq").isNotNull())
+    sums = parsed.groupBy("month", "chapter", "bnf_code").agg(F.sum("nic").alias("nic"), F.sum("tq").alias("tq"))
+    uses = F.array(
+        F.struct(F.col("month").alias("month"), F.lit(True).alias("now")),
+        F.struct(F.add_months("month", 12).alias("month"), F.lit(False).alias("now")),
+    )
+    listed = sums.select("chapter", "bnf_code", "nic", "tq", F.inline(uses))
+
+    def of(column: str, now: bool) -> F.Column:
+        return F.max(F.when(F.col("now") == now, F.col(column)))
+
+    products = listed.groupBy("month", "chapter", "bnf_code").agg(
+        of("nic", True).alias("n"), of("tq", True).alias("q"), of("nic", False).alias("n0"), of("tq", False).alias("q0")
+    )
+    n, q, n0, q0 = (F.col(c) for c in ("n", "q", "n0", "q0"))
+    priced = F.coalesce((q > 0) & (q0 > 0), F.lit(False))
+    old_price = _ratio(n0, q0)
+    effects = {
+        "price_effect": F.when(priced, n.cast("double") - q * old_price),
+        "volume_effect": F.when(priced, (q - q0) * old_price),
+        "new_effect": F.when(n0.isNull(), n).cast("double"),
+        "dropped_effect": F.when(n.isNull(), -n0).cast("double"),
+        "other_effect": F.when(~priced, n - n0).cast("double"),
+    }
+    return (
+        products.groupBy("month", "chapter")
+        .agg(
+            F.sum(n).alias("_now"),
+            F.sum(n0).alias("_then"),
+            *[F.coalesce(F.sum(effect), F.lit(0.0)).alias(name) for name, effect in effects.items()],
+        )
+        .where(F.col("_now").isNotNull() & F.col("_then").isNotNull())
+        .select(
+            "month",
+            "chapter",
+            F.col("_now").cast("double").alias("total_nic"),
+            F.col("_then").cast("double").alias("prev_total_nic"),
+            (F.col("_now") - F.col("_then")).cast("double").alias("change"),
+            *effects,
+        )
+    )

@@ -359,6 +359,59 @@ def refresh_all_layers(
     return summary
 
 
+def continue_stored_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    run_dates: tuple[dt.date, ...] = (dt.date(2023, 10, 15), DEFAULT_AS_OF, DEFAULT_AS_OF),
+    start: dt.date = DEFAULT_START,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Refresh one warehouse on each date in turn; what every run added to each
+    table and what the table held after it."""
+    layout = _layout(spark, warehouse)
+    docs = read_landed_docs(spark, data_dir)
+    classified = landed.classified_documents(docs, materialise=True)
+    runs = []
+    for number, as_of in enumerate(run_dates, 1):
+        summary, _ = loading.refresh_all_layers(
+            spark, layout, docs, as_of, start, [table_path(data_dir, BRONZE)], classified=classified
+        )
+        stored = {
+            "bronze": _all_bronze(spark, data_dir, layout),
+            "prescribers": read_prescribers(spark, layout.prescribers),
+            "prescriptions": read_prescriptions(spark, layout.prescriptions),
+        }
+        runs += [
+            (number, as_of, r.table_name, r.rows_added, stored[r.table_name].count(), r.high_water_mark)
+            for r in summary.collect()
+        ]
+    schema = "run_no int, run_date date, table_name string, rows_added bigint, total_rows bigint, high_water_mark date"
+    return spark.createDataFrame(runs, schema)
+
+
+def reconcile_layers(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    start: dt.date = DEFAULT_START,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Refresh, then count each month's records in every layer."""
+    layout = _layout(spark, warehouse)
+    docs = read_landed_docs(spark, data_dir)
+    classified = landed.classified_documents(docs, materialise=True)
+    loading.refresh_all_layers(
+        spark, layout, docs, as_of, start, [table_path(data_dir, BRONZE)], classified=classified
+    )
+    return loading.reconcile_layers(
+        classified,
+        fetch_log.classify_month_outcomes(read_fetch_log(spark, data_dir)),
+        _all_bronze(spark, data_dir, layout),
+        read_prescriptions(spark, layout.prescriptions),
+        read_prescribers(spark, layout.prescribers),
+    )
+
+
 def gold_report_history(
     spark: SparkSession,
     data_dir: str,
@@ -467,6 +520,18 @@ def practice_cost_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     return practices.practice_cost_per_patient(read_bronze(spark, data_dir), read_list_sizes(spark, data_dir))
 
 
+def cost_by_current_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.cost_by_current_board(read_bronze(spark, data_dir))
+
+
+def practice_price_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.practice_price_savings(read_bronze(spark, data_dir))
+
+
+def cost_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.cost_change_drivers(read_bronze(spark, data_dir))
+
+
 def cost_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.cost_anomaly_scores(read_bronze(spark, data_dir))
 

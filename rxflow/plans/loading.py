@@ -321,17 +321,19 @@ def refresh_all_layers(
     start: dt.date,
     base_bronze: list[str] = (),
     keep_history: bool = False,
+    classified: DataFrame | None = None,
 ) -> tuple[DataFrame, BronzeLoad]:
     """Bronze load, then both silver builds over all of bronze, then the eight
     reports; each table appends only rows after its own mark, and the reports
     are stored again only when a table gained rows.  With ``keep_history`` every
-    run adds its reports to the history under ``as_of`` instead.
+    run adds its reports to the history under ``as_of`` instead.  ``classified``
+    may pass the documents already parsed.
 
     Returns one row per table (rows added by this run and its mark after it)
     and the bronze load outcome.
     """
     bronze_paths = list(base_bronze) + [layout.bronze]
-    load = load_bronze_increment(spark, bronze_paths, layout.bronze, docs, as_of, start)
+    load = load_bronze_increment(spark, bronze_paths, layout.bronze, docs, as_of, start, classified)
     bronze_rows_added = load.rows.count() if load.wrote else 0
     bronze = read_if_exists(spark, bronze_paths, BRONZE_SCHEMA)
     added_prescribers = build_prescribers(spark, bronze, layout.prescribers)
@@ -349,6 +351,49 @@ def refresh_all_layers(
     return summary, load
 
 
+def reconcile_layers(
+    classified: DataFrame, outcomes: DataFrame, bronze: DataFrame, prescriptions: DataFrame, prescribers: DataFrame
+) -> DataFrame:
+    """How many records of each month every layer holds, and whether it is whole.
+
+    ``classified`` are parsed landed documents, ``outcomes`` the fetch outcome
+    of each month.  A month is 'missing' when nothing landed or loaded, 'waiting'
+    when landed records are not in bronze yet, 'incomplete' when the facts or
+    the landed records differ in number from bronze, else 'complete'.  Each
+    layer is counted before the counts meet, one row per month.
+    """
+    counts = ["landed_records", "bronze_rows", "prescription_rows", "prescriber_rows"]
+
+    def per_month(rows: DataFrame, month: str, name: str, n=F.lit(1)) -> DataFrame:
+        found = rows.groupBy(F.col(month).alias("month")).agg(F.sum(n).alias("_n"))
+        return found.select(
+            "month", F.lit(None).cast("string").alias("fetch_outcome"), *[(F.col("_n") if c == name else F.lit(0)).cast("bigint").alias(c) for c in counts]
+        )
+
+    landed_records = F.when(F.col("status") == landed.OK, F.size("records")).otherwise(0)
+    parts = outcomes.select("month", F.col("outcome").alias("fetch_outcome"), *[F.lit(0).cast("bigint").alias(c) for c in counts])
+    for part in (
+        per_month(classified, "month", "landed_records", landed_records),
+        per_month(bronze, "data_load", "bronze_rows"),
+        per_month(prescriptions, "month", "prescription_rows"),
+        per_month(prescribers, "month", "prescriber_rows"),
+    ):
+        parts = parts.unionByName(part)
+    in_landed, in_bronze, in_facts = (F.col(c) for c in counts[:3])
+    status = (
+        F.when((in_landed == 0) & (in_bronze == 0), "missing")
+        .when(in_bronze == 0, "waiting")
+        .when((in_facts != in_bronze) | ((in_landed > 0) & (in_landed != in_bronze)), "incomplete")
+        .otherwise("complete")
+    )
+    return (
+        parts.where(F.col("month").isNotNull())
+        .groupBy("month")
+        .agg(F.max("fetch_outcome").alias("fetch_outcome"), *[F.sum(c).alias(c) for c in counts])
+        .withColumn("status", status)
+    )
+
+
 __all__ = [
     "BronzeLoad",
     "Layout",
@@ -363,6 +408,7 @@ __all__ = [
     "prescription_facts",
     "publish_reports",
     "rebuild_silver_month",
+    "reconcile_layers",
     "record_reports",
     "refresh_all_layers",
     "report_history",

@@ -329,6 +329,48 @@ def practice_cost_per_patient(bronze: DataFrame, list_sizes: DataFrame) -> DataF
     )
 
 
+def cost_by_current_board(bronze: DataFrame) -> DataFrame:
+    """Monthly cost by care board, restated for the board each practice belongs
+    to now, beside the cost as reported.
+
+    The current board comes from the practice register; rows of practices
+    outside it keep their own board.  ``n_practices`` counts the practices of
+    the restated cost.
+    """
+    spent = bronze.groupBy(F.col("data_load").alias("month"), "practice_code", "icb_code").agg(
+        F.sum(decimal_amount("nic")).alias("nic")
+    )
+    register = merge_practice_register(bronze).select(
+        "practice_code", F.struct(F.col("icb_code").alias("board")).alias("_now")
+    )
+    current = F.when(F.col("_now").isNull(), F.col("icb_code")).otherwise(F.col("_now.board"))
+    nothing = F.lit(None)
+    uses = F.array(
+        F.struct(
+            current.alias("board"),
+            F.when(usable_code("practice_code"), F.col("practice_code")).alias("practice"),
+            F.col("nic").alias("restated"),
+            nothing.cast("decimal(38,10)").alias("reported"),
+        ),
+        F.struct(
+            F.col("icb_code").alias("board"),
+            nothing.cast("string").alias("practice"),
+            nothing.cast("decimal(38,10)").alias("restated"),
+            F.col("nic").alias("reported"),
+        ),
+    )
+    return (
+        spent.join(register, "practice_code", "left")
+        .select("month", F.inline(uses))
+        .groupBy("month", F.col("board").alias("icb_code"))
+        .agg(
+            F.count_distinct("practice").alias("n_practices"),
+            F.sum("restated").cast("double").alias("restated_nic"),
+            F.sum("reported").cast("double").alias("reported_nic"),
+        )
+    )
+
+
 def practice_active_span(bronze: DataFrame) -> DataFrame:
     """First and last active month per practice code, months active, and the
     number of runs of calendar months without activity in between."""

@@ -1,6 +1,6 @@
 """The eight fixed prescribing reports.
 
-Each report takes a *facts* frame (one row per prescription) and, where it
+Each report takes a *facts* frame (one row per prescription, or sums of them) and, where it
 needs names, a *dimension* frame (prescriber rows).  ``bronze_facts`` and
 ``bronze_dimension`` build both straight from bronze; ``silver_facts`` and the
 stored prescriber table serve the same reports after a refresh.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rxflow.functions import AMOUNT_TYPE, decimal_amount, lenient_double
 from rxflow.operators.dimension import dimension_rows
 from rxflow.operators.ranking import top_n_per_group
+from rxflow.session import checkpoint_root
 
 # Labels for practices with no name in the dimension, as the reports print them.
 NO_NAME_TOP_PRODUCT = "SEM IDENTIFICACAO"
@@ -36,9 +37,16 @@ FACT_COLUMNS = [
     "practice_code",
     "nic_exact",
     "nic_value",
+    "n_rows",
+    "n_costs",
 ]
 
 
+def _with_counts(facts: DataFrame) -> DataFrame:
+    """Add how many prescriptions and how many known costs a row stands for."""
+    return facts.withColumn("n_rows", F.lit(1)).withColumn("n_costs", F.col("nic_exact").isNotNull().cast("int"))
+
+
 def bronze_facts(bronze: DataFrame) -> DataFrame:
     """Report facts from bronze text: cost as exact decimal and as double."""
     return bronze.select(
@@ -49,7 +57,7 @@ def bronze_facts(bronze: DataFrame) -> DataFrame:
         "practice_code",
         decimal_amount("nic").alias("nic_exact"),
         lenient_double("nic").alias("nic_value"),
-    )
+    ).transform(_with_counts)
 
 
 def silver_facts(prescriptions: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def silver_facts(prescriptions: DataFrame) -> DataFrame:
         "practice_code",
         F.when(~F.isnan(nic), nic.try_cast(AMOUNT_TYPE)).alias("nic_exact"),
         nic.alias("nic_value"),
-    )
+    ).transform(_with_counts)
 
 
 def bronze_dimension(bronze: DataFrame) -> DataFrame:
@@ -95,7 +103,7 @@ def top_products_by_region(facts: DataFrame, dim: DataFrame, k: int = 10) -> Dat
     counts = (
         facts.where(~F.col("regional_office_code").contains("-"))
         .groupBy("regional_office_code", "product")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n_rows").alias("n"))
     )
     ranked = top_n_per_group(
         counts,
@@ -133,7 +141,7 @@ def most_common_chapters(facts: DataFrame) -> DataFrame:
 
     The global ranking window runs over one row per chapter, never raw rows.
     """
-    counts = facts.groupBy("chapter").agg(F.count(F.lit(1)).alias("n"))
+    counts = facts.groupBy("chapter").agg(F.sum("n_rows").alias("n"))
     ranked = top_n_per_group(
         counts, [], [F.col("n").desc(), F.col("chapter").asc_nulls_last()], None
     )
@@ -145,7 +153,7 @@ def top_product_by_prescriber(
 ) -> DataFrame:
     """Most frequent product of each practice code, labelled by practice name."""
     counts = facts.groupBy("practice_code", "product").agg(
-        F.count(F.lit(1)).alias("n_prescriptions")
+        F.sum("n_rows").alias("n_prescriptions")
     )
     best = top_n_per_group(
         counts,
@@ -194,7 +202,7 @@ def avg_cost_latest_month(facts: DataFrame) -> DataFrame:
     return (
         facts.where(F.col("month") == latest)
         .groupBy("month", "product")
-        .agg(F.avg("nic_exact").cast("double").alias("avg_cost"))
+        .agg((F.sum("nic_exact").cast("double") / F.nullif(F.sum("n_costs"), F.lit(0))).alias("avg_cost"))
     )
 
 
@@ -226,16 +234,33 @@ LAST_REPORT = "costliest_row_by_prescriber"
 
 
 def all_reports(facts: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
-    """The eight reports over one facts frame and one dimension frame."""
+    """The eight reports over one facts frame and one dimension frame.
+
+    The six reports over facts share two summaries, which are checkpointed, so
+    the facts are read twice however many reports there are.
+    """
+    checkpoint_root(facts.sparkSession)
+    by_month = facts.groupBy("month", "product").agg(*[F.sum(c).alias(c) for c in ("nic_exact", "n_costs")]).checkpoint()
+    by_practice = (
+        facts.groupBy("regional_office_code", "practice_code", "product", "chapter")
+        .agg(F.sum("n_rows").alias("n_rows"), F.max("nic_value").alias("nic_value"))
+        .checkpoint()
+    )
+    return reports_over(by_month, by_practice, dim)
+
+
+def reports_over(by_month: DataFrame, by_practice: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
+    """The eight reports over facts, or over sums of them that keep month and
+    product, or region, practice, product and chapter."""
     return {
-        "top_products_by_region": top_products_by_region(facts, dim),
-        "top_cost_products_by_month": top_cost_products_by_month(facts),
-        "most_common_chapters": most_common_chapters(facts),
-        "top_product_by_prescriber": top_product_by_prescriber(facts, dim),
+        "top_products_by_region": top_products_by_region(by_practice, dim),
+        "top_cost_products_by_month": top_cost_products_by_month(by_month),
+        "most_common_chapters": most_common_chapters(by_practice),
+        "top_product_by_prescriber": top_product_by_prescriber(by_practice, dim),
         "prescriber_count_change": prescriber_count_change(dim),
         "regions_by_prescriber": regions_by_prescriber(dim),
-        "avg_cost_latest_month": avg_cost_latest_month(facts),
-        "costliest_row_by_prescriber": costliest_row_by_prescriber(facts, dim),
+        "avg_cost_latest_month": avg_cost_latest_month(by_month),
+        "costliest_row_by_prescriber": costliest_row_by_prescriber(by_practice, dim),
     }
 
 

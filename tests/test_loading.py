@@ -11,6 +11,7 @@ from rxflow.plans import jobs, loading, reports
 from rxflow.schemas import BRONZE_SCHEMA, REPORT_HISTORY_SCHEMA, SOURCE_FIELDS
 from rxflow.sources import landed
 from rxflow.sources.tables import read_bronze, read_if_exists, read_landed_docs, read_prescribers, read_prescriptions
+from rxflow.testing import diff_rows
 
 
 def _python_records(spark, data_dir):
@@ -195,3 +196,61 @@ def test_stored_reports_keep_their_row_order(spark, small_dir):
     assert places == sorted(places)
     counts = [r.n_regions for r in reports.in_report_order("regions_by_prescriber", made["regions_by_prescriber"]).collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_each_run_continues_from_the_tables_of_the_one_before(spark, small_dir):
+    rows = jobs.continue_stored_warehouse(spark, small_dir).collect()
+    runs = {(r.run_no, r.table_name): r for r in rows}
+    assert len(rows) == len(runs) == 9
+    for table in ("bronze", "prescribers", "prescriptions"):
+        first, second, third = (runs[n, table] for n in (1, 2, 3))
+        assert first.rows_added > 0 and second.rows_added > 0 and third.rows_added == 0
+        assert second.total_rows == first.total_rows + second.rows_added == third.total_rows
+        assert (first.high_water_mark, second.high_water_mark) == (dt.date(2023, 9, 1), dt.date(2023, 10, 1))
+    base = read_bronze(spark, small_dir).count()
+    assert runs[1, "bronze"].total_rows == base + runs[1, "bronze"].rows_added
+    assert runs[1, "prescriptions"].rows_added == runs[1, "prescriptions"].total_rows == runs[1, "bronze"].total_rows
+
+
+def test_reconciliation_names_months_that_did_not_reach_every_layer(spark):
+    # Made-up counts: (month, landed records, bronze rows, facts, dimension rows).
+    months = [
+        (1, 2, 2, 2, 1, "complete"),
+        (2, 0, 3, 3, 2, "complete"),
+        (3, 2, 2, 1, 1, "incomplete"),
+        (4, 2, 3, 3, 1, "incomplete"),
+        (5, 2, 0, 0, 0, "waiting"),
+        (6, 0, 0, 0, 0, "missing"),
+    ]
+
+    def table(column, place):
+        days = [(dt.date(2023, m[0], 1),) for m in months for _ in range(m[place])]
+        return spark.createDataFrame(days, f"{column} date")
+
+    landed_docs = spark.createDataFrame(
+        [(dt.date(2023, m[0], 1), landed.OK if m[1] else landed.UNSUCCESSFUL, [{}] * m[1] or None) for m in months if m[0] != 2],
+        "month date, status string, records array<map<string,string>>",
+    )
+    outcomes = spark.createDataFrame([(dt.date(2023, 1, 1), "ok"), (dt.date(2023, 7, 1), "not_found")], "month date, outcome string")
+    found = loading.reconcile_layers(
+        landed_docs, outcomes, table("data_load", 2), table("month", 3), table("month", 4)
+    )
+    expected = [(dt.date(2023, m[0], 1), "ok" if m[0] == 1 else None, *m[1:]) for m in months]
+    expected.append((dt.date(2023, 7, 1), "not_found", 0, 0, 0, 0, "missing"))
+    assert sorted(tuple(r) for r in found.collect()) == expected
+
+
+def test_reports_share_two_summaries_of_the_facts(spark, odd_dir):
+    bronze = read_bronze(spark, odd_dir)
+    facts, dim = reports.bronze_facts(bronze), reports.bronze_dimension(bronze)
+    shared = reports.all_reports(facts, dim)
+    alone = {
+        "top_products_by_region": reports.top_products_by_region(facts, dim),
+        "top_cost_products_by_month": reports.top_cost_products_by_month(facts),
+        "most_common_chapters": reports.most_common_chapters(facts),
+        "top_product_by_prescriber": reports.top_product_by_prescriber(facts, dim),
+        "avg_cost_latest_month": reports.avg_cost_latest_month(facts),
+        "costliest_row_by_prescriber": reports.costliest_row_by_prescriber(facts, dim),
+    }
+    for name, report in alone.items():
+        assert not diff_rows([tuple(r) for r in shared[name].collect()], [tuple(r) for r in report.collect()]), name

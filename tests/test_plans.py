@@ -16,7 +16,7 @@ def _plan(df) -> str:
 
 def _reports(bronze):
     facts, dim = reports.bronze_facts(bronze), reports.bronze_dimension(bronze)
-    return reports.all_reports(facts, dim)
+    return reports.reports_over(facts, facts, dim)
 
 
 def test_top_k_reports_limit_each_group_before_the_shuffle(spark, small_dir):
@@ -38,6 +38,13 @@ def test_reports_run_without_python(spark, small_dir):
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
 
 
+def test_published_reports_read_stored_summaries_instead_of_the_facts(spark, small_dir):
+    bronze = read_bronze(spark, small_dir)
+    made = reports.all_reports(reports.bronze_facts(bronze), reports.bronze_dimension(bronze))
+    for name in ("top_cost_products_by_month", "most_common_chapters", "avg_cost_latest_month"):
+        assert "FileScan" not in _plan(made[name]), name
+
+
 def test_scans_read_only_the_columns_used(spark, small_dir):
     plan = _plan(costs.monthly_cost_by_region(read_bronze(spark, small_dir)))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
