@@ -96,7 +96,7 @@ def tokenized_pieces(rows: DataFrame, key: str, text: str, definition: str, capa
 
     @pandas_udf(PIECE)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoder(shared.value)
+        encode = encoder(*shared.value)
         for batch in batches:
             yield pd.Series([cut(encode(text or ""), capacity, keep_ids) for text in batch])
 
@@ -142,7 +142,8 @@ class _Bins:
                 continue
             todo.append((rest, size - 1, chosen))  # without this length
             todo.append((rest - size, size, (*chosen, size)))
-        return sorted(found, key=lambda f: (f[0], len(f[1])))[:width]
+        # A filling of very many pieces can take more steps than there are.
+        return sorted(found or [self.best_fit(room)], key=lambda f: (f[0], len(f[1])))[:width]
 
     def best_fit(self, room: int) -> tuple[int, tuple[int, ...]]:
         chosen: list[int] = []
@@ -170,7 +171,9 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY, branches: int
     """Patterns (lengths of a sequence's pieces, number of such sequences).
 
     ``branches`` bounds the search effort, never the pieces: every piece is in
-    a pattern, and the best solution found is returned.
+    a pattern, and the best solution found is returned.  It counts from the
+    first complete solution on, which takes the filling of least waste each
+    time, and grows by the number of patterns that a further one needs.
     """
     counts = {s: n for s, n in counts.items() if n}
     total = sum(s * n for s, n in counts.items())
@@ -194,10 +197,11 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY, branches: int
         bins.put((size,), -1)
         return iter([(w, (size, *f)) for w, f in found])
 
-    open_ = [choices()] if counts else []
+    open_, complete = [choices()] if counts else [], False
     while open_ and best_count > fewest and branches:
-        branches -= 1
-        choice = next(open_[-1], None)
+        # A solution with one sequence less can't waste more than this.
+        most = (best_count - 1) * capacity - total
+        choice = None if complete and waste > most else next(open_[-1], None)
         if choice is None:
             open_.pop()
             if path:
@@ -205,11 +209,11 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY, branches: int
                 bins.put(filling, -n)
                 waste -= w * n
             continue
+        branches -= complete
         w, filling = choice
         n = bins.times(filling)
-        # A solution with one sequence less can't waste more than this.
-        if waste + w * n > (best_count - 1) * capacity - total:
-            n = ((best_count - 1) * capacity - total - waste) // w
+        if complete and waste + w * n > most:
+            n = (most - waste) // w
             if n <= 0:
                 continue
         bins.put(filling, n)
@@ -218,7 +222,11 @@ def pack_lengths(counts: dict[int, int], capacity: int = CAPACITY, branches: int
         if bins.largest(capacity):
             open_.append(choices())
             continue
-        best, best_count = [(f, k) for _, f, k in path], sum(k for *_, k in path)
+        found = sum(k for *_, k in path)
+        if found < best_count:
+            best, best_count = [(f, k) for _, f, k in path], found
+        if not complete:
+            complete, branches = True, branches + len(path)
         w, filling, n = path.pop()
         bins.put(filling, -n)
         waste -= w * n
