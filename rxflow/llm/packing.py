@@ -60,17 +60,33 @@ def byte_ranks(definition: str) -> dict[bytes, int]:
     return {bytes(map(value.__getitem__, word)): i for word, i in vocabulary.items() if all(c in value for c in word)}
 
 
-def encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
-    """Encode a text as little-endian 32-bit token ids.  Names of special
-    tokens are ordinary text."""
+def added_tokens(definition: str) -> dict[str, int]:
+    """Ids of the tokens that a definition adds to its vocabulary, by their text."""
+    added = json.loads(definition).get("added_tokens") or []
+    if any(token.get(option) for token in added for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens must stand for their own text alone, wherever it occurs")
+    return {token["content"]: token["id"] for token in added}
+
+
+def encoder(ranks: dict[bytes, int], added: dict[str, int] | None = None) -> Callable[[str], bytes]:
+    """Encode a text as little-endian 32-bit token ids.  ``added`` tokens are cut
+    out first, the longest where several start; what is between them is encoded
+    as texts of their own."""
     encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    single = {name: i.to_bytes(4, "little") for name, i in (added or {}).items()}
+    names = re.compile("(" + "|".join(map(re.escape, sorted(single, key=len, reverse=True))) + ")")
 
-    def encode(text: str) -> bytes:
+    def ordinary(text: str) -> bytes:
         parts = _SPACES.split(text) if _TWO_SPACES.search(text) else [text]
         return b"".join(
             [encoding.encode_to_numpy(part, disallowed_special=()).astype("<u4", copy=False).tobytes() for part in parts]
         )
 
+    def encode(text: str) -> bytes:
+        if not any(name in text for name in single):
+            return ordinary(text)
+        return b"".join([single[part] if k % 2 else ordinary(part) for k, part in enumerate(names.split(text))])
+
     return encode
 
 
@@ -92,7 +108,7 @@ def cut(ids: bytes, capacity: int, keep_ids: bool) -> list[dict]:
 
 def tokenized_pieces(rows: DataFrame, key: str, text: str, definition: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
     """``key, piece, start, length, ids_crc32, ids`` of every document."""
-    shared = rows.sparkSession.sparkContext.broadcast(byte_ranks(definition))  # one vocabulary, a few MB
+    shared = rows.sparkSession.sparkContext.broadcast((byte_ranks(definition), added_tokens(definition)))  # one vocabulary, a few MB
 
     @pandas_udf(PIECE)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
