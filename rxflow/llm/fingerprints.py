@@ -19,11 +19,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 32
+SAMPLES = 128
 BLOCK = 8  # samples computed side by side; each block of a word is a row of its own
 DIGITS = 4  # hexadecimal digits kept of each sample
 WORD_BREAKS = r"[\x00-\x20]+"
 _LEVELS = 1024
+_MIDDLE = 16**DIGITS // 2  # taken off, so that a sample fits two bytes
 
 
 def _gamma_quantiles() -> list[float]:
@@ -80,7 +81,7 @@ def signatures(texts: DataFrame, keys: list[str], text: str, repeats: str | None
         F.min(_race(F.col("_word"), F.col("_log"), F.col("_block") + i, widths, times)).alias(f"_s{i}") for i in range(BLOCK)
     ]
     parts = blocks.groupBy(*keys, "_block").agg(*races)
-    named = F.array(*[F.col(f"_s{i}").bitwiseAND(16**DIGITS - 1) for i in range(BLOCK)])
+    named = F.array(*[(F.col(f"_s{i}").bitwiseAND(16**DIGITS - 1) - _MIDDLE).cast("smallint") for i in range(BLOCK)])
     joined = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_block", named.alias("s")))), lambda p: p["s"]))
     return parts.groupBy(*keys).agg(joined.alias("signature"))
 
@@ -103,5 +104,5 @@ def likeness(left: Column, right: Column) -> Column:
 
 def as_text(signature: Column) -> Column:
     """The signature in hexadecimal digits; empty for a text without words."""
-    digits = F.transform(signature, lambda s: F.lpad(F.lower(F.hex(s)), DIGITS, "0"))
+    digits = F.transform(signature, lambda s: F.lpad(F.lower(F.hex(s.cast("int") + _MIDDLE)), DIGITS, "0"))
     return F.coalesce(F.array_join(digits, ""), F.lit(""))

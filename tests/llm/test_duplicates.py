@@ -105,4 +105,4 @@ def test_samples_agree_as_often_as_weights_overlap(spark):
             a, b = Counter(texts[i].split()), Counter(texts[j].split())
             share = np.mean([x == y for x, y in zip(signature[i], signature[j])])
             errors.append(share - sum((a & b).values()) / sum((a | b).values()))
-    assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.12
+    assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.05
