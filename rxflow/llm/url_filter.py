@@ -100,13 +100,15 @@ def merged_templates(counts: DataFrame, chance: float = 1.96) -> DataFrame:
     return tree
 
 
-def judge(rows: DataFrame, url: str, rules: list[UrlRule], threshold: float = 0.5, prior: float = 0.1, strength: float = 2.0) -> DataFrame:
+def judge(rows: DataFrame, url: str, rules: list[UrlRule], threshold: float = 0.5, prior: float = 0.1, strength: float = 2.0, fewest: int = 4) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (text of the deciding rule or NULL),
     ``verdict`` (``block`` or ``allow``) and ``template``.
 
     The URLs that rules decide are the labels.  A template's purity is its
     share of blocked labels, with ``strength`` labels at rate ``prior`` added;
-    a template without labels is allowed.  NULL URLs have an empty host and path.
+    a template without labels is allowed.  So is a merged one with less than
+    ``fewest`` labels: among three URLs, even a blocked branch and a clean one don't
+    differ by more than chance.  NULL URLs have an empty host and path.
     """
     checkpoint_root(rows.sparkSession)
     host, path = host_of(quoted(url)), path_of(quoted(url))
@@ -123,7 +125,8 @@ def judge(rows: DataFrame, url: str, rules: list[UrlRule], threshold: float = 0.
     )
     tree = merged_templates(counts)
     purity = (F.sum("blocked") + prior * strength) / (F.sum("judged") + strength)
-    verdicts = tree.groupBy("host", "template").agg(F.when(purity >= threshold, "block").otherwise("allow").alias("_by_template"))
+    enough = (F.sum("judged") >= fewest) | ~F.max(F.col("template") != F.col("first"))
+    verdicts = tree.groupBy("host", "template").agg(F.when((purity >= threshold) & enough, "block").otherwise("allow").alias("_by_template"))
     verdicts = tree.join(verdicts, ["host", "template"]).select(
         F.col("host").alias("_host"), F.col("first").alias("_first"), F.concat(F.lit("/"), F.array_join("template", "/")).alias("_template"), "_by_template"
     )
