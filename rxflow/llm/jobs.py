@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxflow.llm import fingerprints, language, mixing, packing, quality, secret_scan, simhash, toxicity, url_filter, vectors
+from rxflow.llm import (
+    fingerprints, language, line_quality, mixing, packing, quality, repeats, secret_scan, simhash, toxicity, url_filter, vectors,
+)
 from rxflow.llm.neighbours import next_in_order
 from rxflow.session import new_work_dir
 
@@ -187,3 +189,42 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints differ in at most 4 bits."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), "doc_id", "text")
     return found.select(F.col("key").alias("doc_id"), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """The number of periodic runs in every document, the longest one, and digests
+    of all runs and of the text without their repetitions.
+
+    Of equally long runs the earliest counts, then the one with the shorter period;
+    documents without a run have NULLs in its place.
+    """
+    found = repeats.find(documents.select("doc_id", "text"), "text")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("back"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id", "n_runs",
+        (-F.col("longest.back")).alias("start"), F.col("longest.length").alias("length"), (-F.col("longest.short")).alias("period"),
+        F.expr("1000 * longest.length div -longest.short").alias("exponent_milli"),
+        "runs_sha256", "collapsed_sha256",
+    )
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep by their words and lines.
+
+    Documents of under 20 words fail, and so do those in which over 30 % of the
+    words stand in repeated windows of eight; of the rest, those are kept whose
+    words stand in content lines for the most part.
+    """
+    documents = table(spark, data_dir, "documents")
+    learn = with_labels(documents, table(spark, data_dir, "labels"), "quality")
+    model = line_quality.train(learn, "text", "label", "doc_id")
+    judged = line_quality.judge(documents.select("doc_id", "text"), "text", model).drop("text")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select(
+        "doc_id", *line_quality.Lines.MEASURES, failed.alias("base_failed"),
+        (~failed & (F.col("content_share") >= 0.5)).alias("kept"), "content_share",
+    )
