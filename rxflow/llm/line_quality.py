@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from rxflow.llm.columns import add_fields
+from rxflow.llm.logistic import fit_logistic
 from rxflow.llm.samples import sample_rows
 from rxflow.llm.words import Words, chunks, names_of_pairs
 
@@ -160,51 +161,42 @@ class LineModel:
 
 
 def _expected(gains: np.ndarray, moves: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over padded sequences: the chance of content per line and
-    the expected number of each move."""
-    n, length = gains.shape
-    score = np.stack([np.zeros_like(gains), gains], axis=2)
-    ahead, behind = np.zeros((n, length, 2)), np.zeros((n, length, 2))
-    ahead[:, 0] = score[:, 0]
+    """Forward-backward over padded sequences, one per column: the chance of content
+    per line and the expected number of each move."""
+    length, n = gains.shape
+    score = np.stack([np.zeros_like(gains), gains], axis=1)
+    ahead, behind = np.zeros((length, 2, n)), np.zeros((length, 2, n))
+    ahead[0] = score[0]
     for t in range(1, length):
-        step = np.logaddexp.reduce(ahead[:, t - 1, :, None] + moves, axis=1) + score[:, t]
-        ahead[:, t] = np.where(real[:, t, None], step, ahead[:, t - 1])
+        step = np.logaddexp(ahead[t - 1, 0] + moves[0][:, None], ahead[t - 1, 1] + moves[1][:, None]) + score[t]
+        ahead[t] = np.where(real[t], step, ahead[t - 1])
     for t in range(length - 2, -1, -1):
-        step = np.logaddexp.reduce(moves + (score[:, t + 1] + behind[:, t + 1])[:, None, :], axis=2)
-        behind[:, t] = np.where(real[:, t + 1, None], step, 0.0)
-    total = np.logaddexp.reduce(ahead[:, -1], axis=1)
-    content = np.exp(ahead[:, :, 1] + behind[:, :, 1] - total[:, None]) * real
-    pairs = ahead[:, :-1, :, None] + moves + (score + behind)[:, 1:, None, :] - total[:, None, None, None]
-    return content, (np.exp(pairs) * real[:, 1:, None, None]).sum(axis=(0, 1))
-
-
-def fit(
-    sequences: list[np.ndarray], labels: list[np.ndarray], chain: bool = True, steps: int = 150, rate: float = 0.1, l2: float = 1e-3
-) -> LineModel:
-    """Maximise the likelihood of the labelled sequences by gradient steps; without
-    ``chain``, each line stands for itself and all moves score 0."""
-    d = len(FEATURES)
-    model = LineModel(np.zeros(d), np.ones(d), np.zeros(d + 1), np.zeros((2, 2)))
-    if not sequences:
-        return model
-    every = np.concatenate(sequences)
-    model.centre, model.scale = every.mean(axis=0), np.maximum(every.std(axis=0), 1e-3)
-    n, length = len(sequences), max(map(len, sequences))
-    x, y, real = np.zeros((n, length, d + 1)), np.zeros((n, length)), np.zeros((n, length), bool)
+        later = score[t + 1] + behind[t + 1]
+        behind[t] = np.where(real[t + 1], np.logaddexp(moves[:, :1] + later[0], moves[:, 1:] + later[1]), 0.0)
+    total = np.logaddexp(ahead[-1, 0], ahead[-1, 1])
+    content = np.exp(ahead[:, 1] + behind[:, 1] - total) * real
+    later = score + behind
+    pairs = [[(np.exp(ahead[:-1, i] + moves[i, j] + later[1:, j] - total) * real[1:]).sum() for j in (0, 1)] for i in (0, 1)]
+    return content, np.array(pairs)
+
+
+def fit(sequences: list[np.ndarray], labels: list[np.ndarray], model: LineModel, steps: int = 60, rate: float = 0.05, l2: float = 1e-3) -> LineModel:
+    """Maximise the likelihood of the labelled sequences by gradient steps from a first model."""
+    d, n, length = len(FEATURES), len(sequences), max(map(len, sequences))
+    x, y, real = np.zeros((length, n, d + 1)), np.zeros((length, n)), np.zeros((length, n), bool)
     for k, (rows, label) in enumerate(zip(sequences, labels)):
-        x[k, : len(rows), :-1] = (rows - model.centre) / model.scale
-        x[k, : len(rows), -1] = 1.0
-        y[k, : len(rows)], real[k, : len(rows)] = label, True
-    before, after, both = y[:, :-1].astype(int), y[:, 1:].astype(int), real[:, 1:]
-    seen = np.bincount((2 * before + after)[both], minlength=4).reshape(2, 2)
-    point, mean, square = np.zeros(d + 5), np.zeros(d + 5), np.zeros(d + 5)
+        x[: len(rows), k, :-1] = (rows - model.centre) / model.scale
+        x[: len(rows), k, -1] = 1.0
+        y[: len(rows), k], real[: len(rows), k] = label, True
+    seen = np.bincount((2 * y[:-1] + y[1:]).astype(int)[real[1:]], minlength=4).reshape(2, 2)
+    point, mean, square = np.concatenate([model.weights, model.moves.ravel()]), np.zeros(d + 5), np.zeros(d + 5)
+    lines = x.reshape(-1, d + 1)
     for t in range(1, steps + 1):
         content, moved = _expected(x @ point[: d + 1], point[d + 1 :].reshape(2, 2), real)
-        slope = np.concatenate([np.einsum("nld,nl->d", x, (y - content) * real), chain * (seen - moved).ravel()]) / real.sum() - l2 * point
+        slope = np.concatenate([((y - content) * real).ravel() @ lines, (seen - moved).ravel()]) / real.sum() - l2 * point
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         point = point + rate * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
-    model.weights, model.moves = point[: d + 1], point[d + 1 :].reshape(2, 2)
-    return model
+    return LineModel(model.centre, model.scale, point[: d + 1], point[d + 1 :].reshape(2, 2))
 
 
 def train(rows: DataFrame, text: str, label: str, key: str, examples: int = 4000, pieces: int = 8, turns: int = 2) -> LineModel:
@@ -231,15 +223,20 @@ def train(rows: DataFrame, text: str, label: str, key: str, examples: int = 4000
     sequences = [np.asarray(x, float).reshape(-1, len(FEATURES)) for x in got["x"]]
     good = got["label"].to_numpy() == 1
     if good.all() or not good.any():
-        return fit([], [])
+        d = len(FEATURES)
+        return LineModel(np.zeros(d), np.ones(d), np.zeros(d + 1), np.zeros((2, 2)))
     # Tasks may end in any order.
     order = sorted(range(len(good)), key=lambda k: (good[k], sequences[k].tobytes()))
     sequences, good = [sequences[k] for k in order], good[order]
-    labels = [np.full(len(s), g) for s, g in zip(sequences, good)]
-    for _ in range(turns):
-        model = fit(sequences, labels, chain=False)
-        labels = [np.full(len(s), True) if g else model.gains(s) >= 0 for s, g in zip(sequences, good)]
-    return fit(sequences, labels)
+    every, of_good = np.concatenate(sequences), np.repeat(good, [len(s) for s in sequences])
+    centre, scale = every.mean(axis=0), np.maximum(every.std(axis=0), 1e-3)
+    # Line by line first: lines of bad documents take the side they look like.
+    every, content = (every - centre) / scale, of_good
+    for _ in range(turns + 1):
+        weights = fit_logistic(every, content[:, None].astype(float))[:, 0]
+        content = of_good | (every @ weights[:-1] + weights[-1] >= 0)
+    labels = np.split(content, np.cumsum([len(s) for s in sequences])[:-1])
+    return fit(sequences, labels, LineModel(centre, scale, weights, np.zeros((2, 2))))
 
 
 def judge(rows: DataFrame, text: str, model: LineModel) -> DataFrame:

@@ -45,13 +45,13 @@ def test_expectations_match_a_sum_over_all_sequences():
     rng = np.random.default_rng(3)
     gains, moves = rng.normal(size=(2, 5)), rng.normal(size=(2, 2))
     real = np.array([[True] * 5, [True] * 3 + [False] * 2])
-    content, moved = line_quality._expected(gains, moves, real)
+    content, moved = line_quality._expected(gains.T, moves, real.T)
     pairs = np.zeros((2, 2))
     for k, length in enumerate((5, 3)):
         ways = list(itertools.product([0, 1], repeat=length))
         weight = np.exp([sum(gains[k, t] * m for t, m in enumerate(w)) + sum(moves[a, b] for a, b in zip(w, w[1:])) for w in ways])
         weight /= weight.sum()
-        assert content[k, :length] == pytest.approx(weight @ np.array(ways))
+        assert content[:length, k] == pytest.approx(weight @ np.array(ways))
         for w, way in zip(weight, ways):
             for a, b in zip(way, way[1:]):
                 pairs[a, b] += w
