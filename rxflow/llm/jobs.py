@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxflow.llm import (
-    fingerprints, language, line_quality, mixing, packing, quality, repeats, secret_scan, simhash, toxicity, url_filter, vectors,
+    alignment, fingerprints, language, line_quality, mixing, packing, quality, repeats, secret_scan, simhash, toxicity, url_filter, vectors,
 )
 from rxflow.llm.neighbours import next_in_order
 from rxflow.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = [
     url_filter.UrlRule("block", "net", "/"),
     url_filter.UrlRule("allow", "example.net", "/en/"),
@@ -68,9 +69,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
-        definition = file.read()
-    return packing.pack(documents, "doc_id", "text", definition).withColumnRenamed("key", "doc_id")
+    return packing.pack(documents, "doc_id", "text", tokenizer_file(TOKENIZER).decode()).withColumnRenamed("key", "doc_id")
+
+
+def tokenizer_file(name: str) -> bytes:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,3 +232,13 @@ def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *line_quality.Lines.MEASURES, failed.alias("base_failed"),
         (~failed & (F.col("content_share") >= 0.5)).alias("kept"), "content_share",
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer fit together in every document.
+
+    Both are read from the folder named by the environment variable TOKENIZER_DIR.
+    """
+    documents = table(spark, data_dir, "documents")
+    definition, model = tokenizer_file(TOKENIZER).decode(), tokenizer_file(PIECE_MODEL)
+    return alignment.align(documents, "doc_id", "text", definition, model).withColumnRenamed("key", "doc_id")

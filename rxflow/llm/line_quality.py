@@ -85,12 +85,12 @@ class Lines:
     MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
     @classmethod
-    def of(cls, texts: list[bytes]) -> Lines:
+    def of(cls, texts: list[str]) -> Lines:
         words = Words.of(texts)
         # Joined by line feeds, all lines of all texts follow each other.
-        kind = _KIND[np.frombuffer(b"\n".join(texts), np.uint8)]
+        kind = _KIND[np.frombuffer("\n".join(texts).encode(), np.uint8)]
         line = np.cumsum(kind == _FEED) - (kind == _FEED)
-        split = [text.split(b"\n") for text in texts]
+        split = [text.split("\n") for text in texts]
         n_lines = np.array([len(s) for s in split], np.int64)
         total = int(n_lines.sum())
         counts = np.bincount(line * 10 + kind, minlength=10 * total).reshape(total, 10)

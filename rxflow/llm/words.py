@@ -13,17 +13,17 @@ import numpy as np
 import pandas as pd
 
 
-def chunks(texts: Iterable[str | None], size: int = 2_000_000) -> Iterator[list[bytes]]:
-    """Whole texts as UTF-8, in lists of about ``size`` bytes; a longer text has a
-    list of its own.  NULL texts are empty."""
+def chunks(texts: Iterable[str | None], size: int = 2_000_000) -> Iterator[list[str]]:
+    """Whole texts in lists of about ``size`` characters; a longer text has a list of
+    its own.  NULL texts are empty."""
     chunk, total = [], 0
     for text in texts:
-        data = (text or "").encode()
-        if chunk and total + len(data) > size:
+        text = text or ""
+        if chunk and total + len(text) > size:
             yield chunk
             chunk, total = [], 0
-        chunk.append(data)
-        total += len(data)
+        chunk.append(text)
+        total += len(text)
     if chunk:
         yield chunk
 
@@ -38,8 +38,8 @@ class Words:
     first: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes]) -> Words:
-        split = [text.split() for text in texts]
+    def of(cls, texts: list[str]) -> Words:
+        split = [text.encode().split() for text in texts]
         sizes = np.array([len(s) for s in split], np.int64)
         words = [word for s in split for word in s]
         code, distinct = pd.factorize(np.array(words, object))

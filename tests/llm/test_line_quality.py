@@ -26,7 +26,7 @@ def test_counts_match_a_plain_version():
     rng = random.Random(1)
     parts = ["a", "b", "é#", " ", " ", " ", "\n", "\n", "\x85", "\t", "a b a b a b a b a", "<\U0001f600|", "\r"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400)]
-    assert Lines.of([t.encode() for t in texts]).measures.tolist() == [plain_counts(t) for t in texts]
+    assert Lines.of(texts).measures.tolist() == [plain_counts(t) for t in texts]
 
 
 def test_decoding_finds_the_best_sequence():

@@ -26,14 +26,14 @@ def made_up_texts(rng, n):
     for _ in range(n):
         words = []
         while len(words) < rng.randrange(90):
-            part = [rng.choice("abcdefgh"[: rng.randrange(1, 9)]) for _ in range(rng.randrange(1, 9))]
+            part = [rng.choice("a a\0 b c d e f g".split()[: rng.randrange(1, 9)]) for _ in range(rng.randrange(1, 9))]
             words += part * rng.randrange(1, 7) + part[: rng.randrange(len(part))]
         yield words
 
 
 def test_runs_match_the_definition():
     texts = [*made_up_texts(random.Random(3), 600), [], ["a"], ["a"] * 5000]
-    words = Words.of([" ".join(t).encode() for t in texts])
+    words = Words.of([" ".join(t) for t in texts])
     found = repeats.scan(words.code, repeats.segments(words.code, words.first))
     k = np.searchsorted(words.first, found[:, 0], side="right") - 1
     for i, text in enumerate(texts[:-1]):
@@ -45,7 +45,7 @@ def test_runs_match_the_definition():
 def test_long_chains_of_splits_end():
     # Each split leaves one more single word behind.
     pairs = [w for i in range(60_000) for w in (i, i - 2)]
-    words = Words.of([" ".join(map(str, pairs + [7] * 30)).encode()])
+    words = Words.of([" ".join(map(str, pairs + [7] * 30))])
     bounds = repeats.segments(words.code, words.first)
     assert repeats.scan(words.code, bounds)[:, 1:].tolist() == [[30, 1]]
 
