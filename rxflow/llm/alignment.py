@@ -33,7 +33,7 @@ from rxflow.llm.packing import byte_ranks, encoder
 from rxflow.llm.words import chunks
 from rxflow.session import new_work_dir
 
-RUN = 8_000_000
+RUN = 2_500_000
 _BORDER = re.compile(r"(?<=\S)(?= .)", re.S)
 _SPACES = re.compile(r"\s ")
 
