@@ -15,8 +15,7 @@ is everywhere has one record per run, never one per link.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -30,22 +29,36 @@ from pyspark.sql import functions as F
 
 from rxflow.llm.columns import quoted
 from rxflow.llm.packing import byte_ranks, encoder
-from rxflow.llm.words import chunks
+from rxflow.llm.words import chunks, numbered, stretches, take_ranges
 from rxflow.session import new_work_dir
 
 RUN = 2_500_000
-_BORDER = re.compile(r"(?<=\S)(?= .)", re.S)
-_SPACES = re.compile(r"\s ")
 
 
-def stretches(text: str) -> list[str]:
-    """Cut a text that starts with a space before the spaces that follow a word.
-
-    Both tokenizers may put a space at the start of a token only, so no token crosses
-    such a border, and a stretch has the same tokens in every text."""
-    if text[-1] == " " or _SPACES.search(text):
-        return _BORDER.split(text)
-    return [" " + word for word in text[1:].split(" ")]
+class ByteCoder:
+    """Ids of a byte-level tokenizer for stretches."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encode = encoder(ranks)
+        self.widths = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
+        self.widths[list(ranks.values())] = [len(token) for token in ranks]
+
+    def __call__(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids, and how many each stretch has."""
+        # No token crosses from a word to the space after it, so such stretches are one text.
+        joins = np.array([part[0] == " " and not part[-1].isspace() for part in parts], bool)
+        order = np.argsort(~joins, kind="stable")
+        together = [parts[k] for k in order[: joins.sum()]]
+        apart = [self.encode(parts[k]) for k in order[joins.sum() :]]
+        ids = np.frombuffer(self.encode("".join(together)), "<u4")
+        ends = np.cumsum([len(part.encode()) for part in together])
+        stops = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
+        sizes = np.empty(len(parts), np.int64)
+        sizes[order] = np.concatenate([np.diff(stops, prepend=0), [len(i) // 4 for i in apart]])
+        begins = np.empty(len(parts), np.int64)
+        begins[order] = np.cumsum(sizes[order]) - sizes[order]
+        every = np.concatenate([ids, np.frombuffer(b"".join(apart), "<u4")]).astype(np.int64)
+        return take_ranges(every, begins, sizes), sizes
 
 
 class PieceCoder:
@@ -80,15 +93,15 @@ class Links:
     pairs: np.ndarray
 
 
-def link(texts: list[str], first: Callable[[str], bytes], widths: np.ndarray, second: PieceCoder) -> Links:
-    """Tokenise and link stretches; ``widths`` has the bytes of each first id."""
+def link(texts: list[str], first: ByteCoder, second: PieceCoder) -> Links:
+    """Tokenise and link stretches."""
     right = second(texts)
     bad = np.array([not ids for ids in right], bool)
-    left = [b"" if b else first(text) for text, b in zip(texts, bad.tolist())]
-    n_left, n_right = np.array([len(ids) // 4 for ids in left], np.int64), np.array([len(ids) for ids in right], np.int64)
-    a = np.frombuffer(b"".join(left), "<u4").astype(np.int64)
+    a, sizes = first([text for text, b in zip(texts, bad.tolist()) if not b])
+    n_left, n_right = np.zeros(len(texts), np.int64), np.array([len(ids) for ids in right], np.int64)
+    n_left[~bad] = sizes
     b = np.array([i for ids in right for i in ids], np.int64)
-    end_a = np.cumsum(widths[a])
+    end_a = np.cumsum(first.widths[a])
     end_b = np.cumsum(np.array([len(x) for x in second.bytes], np.int64)[b])
 
     # Every stretch of bytes between two ends belongs to one link.
@@ -139,21 +152,15 @@ def write_runs(rows: DataFrame, key: str, text: str, definition: str, model: byt
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ranks, model = shared.value
-        first, second = encoder(ranks), PieceCoder(model)
-        widths = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, i in ranks.items():
-            widths[i] = len(token)
+        first, second = ByteCoder(ranks), PieceCoder(model)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             keys = iter(batch["key"].tolist())
             for texts in chunks(batch["text"], RUN):
                 cut = [stretches(" " + t) if t else [] for t in texts]
                 sizes = np.array([len(c) for c in cut], np.int64)
-                every = [s for c in cut for s in c]
-                distinct = list(dict.fromkeys(every))
-                place = {s: i for i, s in enumerate(distinct)}
-                code = np.array([place[s] for s in every], np.int64)
-                found = link(distinct, first, widths, second)
+                code, distinct = numbered([s for c in cut for s in c])
+                found = link(distinct, first, second)
                 # A text with one stretch that isn't given back has no tokens at all.
                 text_of = np.repeat(np.arange(len(texts)), sizes)
                 good = np.bincount(text_of, found.bad[code], len(texts)) == 0

@@ -9,7 +9,8 @@ generalised Jaccard similarity of their weights (sum of minima over sum of
 maxima), so the share of equal positions estimates it.
 
 All steps are built-in functions.  The gamma variates are read from a table of
-quantiles, which saves the logarithms of drawing them.
+quantiles, which saves the logarithms of drawing them.  The winner among many words has a
+rare variate, so the class at the deciding end of each table is divided once more.
 """
 
 from __future__ import annotations
@@ -27,52 +28,60 @@ _LEVELS = 1024
 _MIDDLE = 16**DIGITS // 2  # taken off, so that a sample fits two bytes
 
 
-def _gamma_quantiles() -> list[float]:
-    """Gamma(2, 1) at the middles of equally likely classes, by bisection."""
-    out = []
-    for i in range(_LEVELS):
-        low, high, share = 0.0, 40.0, (i + 0.5) / _LEVELS
-        for _ in range(60):
-            x = (low + high) / 2
-            low, high = (x, high) if 1 - (1 + x) * math.exp(-x) < share else (low, x)
-        out.append(low)
-    return out
+def _gamma_quantile(share: float) -> float:
+    """The value that a Gamma(2, 1) variate stays below with chance ``share``, by bisection."""
+    low, high = 0.0, 40.0
+    for _ in range(60):
+        x = (low + high) / 2
+        low, high = (x, high) if 1 - (1 + x) * math.exp(-x) < share else (low, x)
+    return low
+
+
+def _quantiles(divided: int) -> list[float]:
+    """The middles of ``_LEVELS`` equally likely classes, then those of the equal
+    parts of the class ``divided``."""
+    parts = [(i + 0.5) / _LEVELS for i in range(_LEVELS)]
+    return [_gamma_quantile(share) for share in parts + [(divided + part) / _LEVELS for part in parts]]
 
 
 def _race(word: Column, log_weight: Column, sample: Column, widths: Column, times: Column) -> Column:
     """The word's race time and identity at one sample, packed into one long.
 
     The upper half orders by time; the lower half names the word and its
-    rounded weight.
+    rounded weight.  All draws come from bits of one hash: ten each for the width, the time
+    and the finer parts of both, 18 for the shift and 16 for the name.
     """
     draw = F.xxhash64(word, sample)
-    width = widths[draw.bitwiseAND(_LEVELS - 1).cast("int")]
-    time = times[F.shiftrightunsigned(draw, 10).bitwiseAND(_LEVELS - 1).cast("int")]
-    shift = F.shiftrightunsigned(draw, 32) / float(1 << 32)
+
+    def bits(first: int) -> Column:
+        return F.shiftrightunsigned(draw, first).bitwiseAND(_LEVELS - 1).cast("int")
+
+    finer = bits(20) + _LEVELS
+    width = widths[F.when(bits(0) == _LEVELS - 1, finer).otherwise(bits(0))]
+    time = times[F.when(bits(10) == 0, finer).otherwise(bits(10))]
+    shift = F.shiftrightunsigned(draw, 30).bitwiseAND((1 << 18) - 1) / float(1 << 18)
     step = F.floor(log_weight / width + shift)
     race = time - width * (step - shift + 1.0)
-    name = F.xxhash64(word, step).bitwiseAND(0xFFFFFFFF)
+    name = (F.shiftrightunsigned(draw, 48) + step * 40503).bitwiseAND(16**DIGITS - 1)
     return F.shiftleft(F.floor(race * float(1 << 22)), 32).bitwiseOR(name)
 
 
-def signatures(texts: DataFrame, keys: list[str], text: str, repeats: str | None = None) -> DataFrame:
+def signatures(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     """``keys`` and ``signature``, an array of ``SAMPLES`` numbers; no row for a
     text without words.
 
-    ``keys`` name a text.  Where several rows hold the same one, the column
-    ``repeats`` tells how many.
+    ``keys`` name a text; its words in several rows count together.
 
     The words of a text are counted where the text is: when ``texts`` is
     partitioned by some of ``keys``, no further shuffle happens.
     """
-    levels = _gamma_quantiles()
-    widths = F.array(*[F.lit(x) for x in levels])
-    times = F.array(*[F.lit(math.log(x)) for x in levels])
+    widths = F.array(*[F.lit(x) for x in _quantiles(_LEVELS - 1)])
+    times = F.array(*[F.lit(math.log(x)) for x in _quantiles(0)])
     words = (
-        texts.select(*keys, *([repeats] if repeats else []), F.explode(F.split(text, WORD_BREAKS)).alias("_w"))
+        texts.select(*keys, F.explode(F.split(text, WORD_BREAKS)).alias("_w"))
         .where(F.col("_w") != "")
         .groupBy(*keys, F.xxhash64("_w").alias("_word"))
-        .agg((F.count(F.lit(1)) / (F.max(repeats) if repeats else F.lit(1))).alias("_n"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     blocks = words.withColumn("_log", F.log("_n")).withColumn(
         "_block", F.explode(F.array(*[F.lit(b) for b in range(0, SAMPLES, BLOCK)]))

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxflow.llm import (
-    alignment, fingerprints, language, line_quality, mixing, packing, quality, repeats, secret_scan, simhash, toxicity, url_filter, vectors,
+    alignment, language, line_quality, mixing, packing, quality, repeats, secret_scan, simhash, toxicity, url_filter, vectors,
 )
-from rxflow.llm.neighbours import next_in_order
 from rxflow.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -117,66 +116,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.predict(rows, "text", toxicity_model(spark, data_dir)).drop("text")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited text, whose second half
-    is replaced by the start of the next document.
-
-    NULL texts count as empty.  Rows that repeat an id and a text stand next to
-    each other as one document.
-    """
-    text = F.coalesce("text", F.lit(""))
-    documents = table(spark, data_dir, "documents").select(
-        F.xxhash64(F.lit(1), "doc_id", text).alias("row"), F.xxhash64(text).alias("hash"), "doc_id", text.alias("text")
-    )
-    listed = documents.groupBy("doc_id", "row", "hash", F.length("text").alias("n_chars")).agg(F.count(F.lit(1)).alias("copies"))
-    order = next_in_order(listed, ["doc_id", "row", "hash", "n_chars", "copies"])
-
-    # Each document's start goes to the one before it, no longer than needed there.
-    asked = order.select(
-        F.col("following.row").alias("row"), F.col("following.hash").alias("hash"),
-        F.col("row").alias("to_row"), F.col("hash").alias("to_hash"),
-        F.floor(F.col("n_chars") / 2).cast("int").alias("half"),
-        (F.col("copies") * F.col("following.copies")).alias("copies"),
-    )
-    texts = documents.select("row", "hash", "text")
-    starts = texts.join(asked, ["row", "hash"]).select(
-        F.col("to_row").alias("row"), F.col("to_hash").alias("hash"), "half", "copies", F.substring("text", F.lit(1), F.col("half")).alias("start")
-    )
-    kept = F.substring("text", F.lit(1), F.length("text") - F.col("half"))
-    pairs = texts.join(starts, ["row", "hash"]).select("row", "hash", "copies", "text", F.concat(kept, "start").alias("edited"))
-    versions = F.array(F.struct(F.lit(0).alias("version"), F.col("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))
-    signed = fingerprints.signatures(
-        pairs.select("row", "hash", "copies", F.inline(versions)), ["row", "hash", "version"], "text", repeats="copies"
-    )
-    by_version = signed.groupBy("row", "hash").agg(
-        *[F.max(F.when(F.col("version") == v, F.col("signature"))).alias(name) for v, name in enumerate(("own", "changed"))]
-    )
-    # Both uses of the pairs read the same columns, so their texts are shuffled once.
-    digests = pairs.select("row", "hash", "copies", F.sha2("edited", 256).alias("edited_sha256")).groupBy("row", "hash").agg(
-        F.max("edited_sha256").alias("edited_sha256"), F.max("copies").alias("met")
-    )
-    path = new_work_dir(spark, "signatures")
-    digests.join(by_version, ["row", "hash"], "left").write.parquet(path)
-    stored = spark.read.parquet(path)
-
-    following = stored.select(F.col("row").alias("next_row"), F.col("hash").alias("next_hash"), F.col("own").alias("next_own"))
-    placed = order.withColumn("next_row", F.col("following.row")).withColumn("next_hash", F.col("following.hash"))
-    return (
-        placed.join(stored, ["row", "hash"])
-        .join(following, ["next_row", "next_hash"])
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select(
-            "doc_id",
-            F.col("n_chars").cast("long").alias("n_chars"),
-            "edited_sha256",
-            fingerprints.as_text(F.col("own")).alias("fingerprint"),
-            fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
-            fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-            fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"),
-        )
-    )
-
-
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block or allow every page by its URL."""
     pages = table(spark, data_dir, "pages").select("page_id", "url")

@@ -78,9 +78,7 @@ def encoder(ranks: dict[bytes, int], added: dict[str, int] | None = None) -> Cal
 
     def ordinary(text: str) -> bytes:
         parts = _SPACES.split(text) if _TWO_SPACES.search(text) else [text]
-        return b"".join(
-            [encoding.encode_to_numpy(part, disallowed_special=()).astype("<u4", copy=False).tobytes() for part in parts]
-        )
+        return np.array([i for part in parts for i in encoding.encode_ordinary(part)], "<u4").tobytes()
 
     def encode(text: str) -> bytes:
         if not any(name in text for name in single):

@@ -37,12 +37,12 @@ class Rule:
 
 _NAMES = r"(?i:password|passwd|secret|token|api_?key)"
 _VALUE = r"[A-Za-z0-9+/_.=-]+"
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 RULES = (
     Rule("assign", rf"""({_NAMES}["']?\x20*[:=]\x20*["']?({_VALUE}))""", 6, 2, _NAMES),
     Rule("access", r"(AKIA[A-Z0-9]{16,})"),
     Rule("hex", r"([0-9a-f]{24,})"),
-    Rule("web_token", r"(eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+)"),
     Rule("private_key", r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----)"),
 )
 SPAN = "struct<start:int,kind_order:int,kind:string,end:int>"

@@ -124,7 +124,7 @@ def build_automaton(terms: list[str], long_term: int = 5) -> Automaton:
                 todo.append(target)
             row.append(number[target])
         rows.append(row)
-    symbols = np.array([_OTHER if chr(c).isalnum() else _END for c in range(1 << 16)], np.uint8)
+    symbols = np.array([_OTHER if chr(c).isalnum() else _END for c in range(1 << 16)], np.uint16)
     for i, c in enumerate(letters):
         for form in {c, c.upper()}:
             if len(form) == 1 and ord(form) < 1 << 16:

@@ -75,12 +75,19 @@ def merged_templates(counts: DataFrame, chance: float = 1.96) -> DataFrame:
     ``counts`` has ``host``, ``first`` (segments), ``n`` URLs, ``blocked`` and
     ``judged`` ones.  A branch keeps its name when its share of blocked URLs
     differs from that of its siblings by more than ``chance`` standard errors.
-    The loop runs once per level of the deepest path.
+    Where a branch has no siblings, all segments up to the next fork are taken at
+    once, so the loop runs once per fork along a path, however deep it is.
     """
     tree = counts.withColumn("template", F.array().cast("array<string>")).checkpoint()
-    depth = tree.agg(F.max(F.size("first"))).first()[0] or 0
-    for level in range(depth):
-        here = F.get("first", F.lit(level))
+    while not tree.where(F.size("template") < F.size("first")).isEmpty():
+        # What all paths of a branch share is what its least and its greatest one share.
+        rest = tree.withColumn("rest", F.slice("first", F.size("template") + 1, F.greatest(F.size("first"), F.lit(1))))
+        ends = rest.groupBy("host", "template").agg(F.min("rest").alias("low"), F.max("rest").alias("high"))
+        fork = F.array_position(F.zip_with("low", "high", lambda a, b: a.eqNullSafe(b)), False).cast("int") - 1
+        shared = ends.select("host", "template", F.when(fork >= 0, F.slice("low", F.lit(1), fork)).otherwise(F.col("low")).alias("shared"))
+        tree = rest.join(shared, ["host", "template"]).withColumn("template", F.concat("template", "shared")).drop("rest", "shared")
+
+        here = F.get("first", F.size("template"))
         branch = tree.groupBy("host", "template", here.alias("segment")).agg(F.sum("n").alias("n"), F.sum("blocked").alias("b"))
         parent = branch.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
         others, share = F.col("all_n") - F.col("n"), F.col("all_b") / F.col("all_n")

@@ -6,6 +6,7 @@ tab, form feed and carriage return, which is how Python splits bytes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,33 @@ def chunks(texts: Iterable[str | None], size: int = 2_000_000) -> Iterator[list[
         yield chunk
 
 
+_BORDER = re.compile(r"(?<=\S)(?= .)", re.S)
+_SPACES = re.compile(r"\s ")
+
+
+def stretches(text: str) -> list[str]:
+    """Cut a text before the spaces that follow a word.
+
+    Where a space can only start a token, no token crosses such a border, and a stretch has the
+    same tokens in every text."""
+    if text[-1:] == " " or _SPACES.search(text):
+        return _BORDER.split(text)
+    start, *words = text.split(" ")
+    return [start] * bool(start) + [" " + word for word in words]
+
+
+def numbered(values: list[str]) -> tuple[np.ndarray, list[str]]:
+    """The number of every value in the list of distinct ones, and that list."""
+    distinct = list(dict.fromkeys(values))
+    place = dict(zip(distinct, range(len(distinct))))
+    return np.array([place[v] for v in values], np.int64), distinct
+
+
+def take_ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The values of several ranges, one range after the other."""
+    return values[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
 @dataclass
 class Words:
     """``code`` is equal for equal words of one text and differs between texts;

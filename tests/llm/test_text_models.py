@@ -105,3 +105,12 @@ def test_quotation_and_abuse_are_told_apart():
     assert abuse[0] > 0 and abuse[1] == 0
     assert quotation[1] > 0 and quotation[0] == 0
     assert misspelled[2] > 0
+
+
+def test_terms_may_have_hundreds_of_letters(spark):
+    # Made-up terms over 400 letters of one alphabet.
+    terms = ["".join(chr(0x4E00 + 5 * i + k) for k in range(5)) for i in range(80)]
+    automaton = toxicity.build_automaton(terms)
+    for i in (0, 79):
+        start, end, term, edits = automaton.matches(f"x {terms[i]} {terms[i][:2]}{terms[i][3:]} y")
+        assert (term.tolist(), edits.tolist()) == ([i, i], [0, 1])
