@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxflow.plans import approx, costs, loading, models, practices, quality, reports
+from rxflow.plans import approx, coherent, costs, loading, models, practices, pricing, quality, report_updates, reports
 from rxflow.schemas import BRONZE_SCHEMA, PRESCRIBERS_SCHEMA
 from rxflow.session import new_work_dir
 from rxflow.sources import fetch_log, landed
@@ -37,6 +37,8 @@ DEFAULT_AS_OF = dt.date(2024, 2, 15)
 DEFAULT_START = dt.date(2016, 1, 1)
 # Records per month an extract request returns at most.
 DEFAULT_ROW_CAP = 30000
+# Where the loads of incremental reports begin, after the first one.
+DEFAULT_LOAD_STARTS = (dt.date(2022, 1, 1), dt.date(2023, 7, 1))
 # The month rebuilt by the restart job unless another is given.
 DEFAULT_REBUILD_MONTH = dt.date(2021, 6, 1)
 
@@ -449,6 +451,22 @@ def publish_gold_reports(spark: SparkSession, data_dir: str, warehouse: str | No
     return result
 
 
+def update_gold_reports(
+    spark: SparkSession, data_dir: str, load_starts: tuple[dt.date, ...] = DEFAULT_LOAD_STARTS, warehouse: str | None = None
+) -> DataFrame:
+    """Deliver bronze in several loads by date and bring the eight reports up to date
+    after each, reading only that load's months."""
+    root = _folder(spark, warehouse, "report-parts")
+    bronze = read_bronze(spark, data_dir)
+    result = None
+    for load_no, (first, after) in enumerate(zip((None, *load_starts), (*load_starts, None)), start=1):
+        load = bronze if first is None else bronze.where(F.col("data_load") >= F.lit(first))
+        load = load if after is None else load.where(F.col("data_load") < F.lit(after))
+        made = report_updates.update_reports(spark, load, root, load_no)
+        result = made if result is None else result.unionByName(made)
+    return result
+
+
 # Streaming: each job runs its stream over everything available now and returns
 # the resulting table.  A stored warehouse keeps the stream's checkpoint, so the
 # next run goes on from there.
@@ -496,6 +514,32 @@ def stream_practice_activity(spark: SparkSession, data_dir: str, warehouse: str
 # Models and pairwise analytics
 
 
+def distinct_practices_by_period(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store a sketch of each new month's practices and estimate all periods from them."""
+    sketches = approx.store_practice_sketches(spark, read_bronze(spark, data_dir), _folder(spark, warehouse, "practice-sketches"))
+    return approx.distinct_practices_by_period(sketches)
+
+
+def cost_against_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.cost_against_last_price(read_bronze(spark, data_dir))
+
+
+def price_regimes_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.price_regimes_by_product(read_bronze(spark, data_dir))
+
+
+def cost_by_practice_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    return practices.cost_by_practice_version(read_bronze(spark, data_dir))
+
+
+def coherent_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coherent.coherent_cost_forecast(read_bronze(spark, data_dir))
+
+
+def coherent_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coherent.coherent_forecast_backtest(read_bronze(spark, data_dir))
+
+
 def practice_similarity_by_chapter_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return practices.practice_similarity_by_chapter_mix(read_bronze(spark, data_dir))
 

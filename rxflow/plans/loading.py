@@ -281,16 +281,8 @@ def record_reports(spark: SparkSession, layout: Layout, bronze: DataFrame, run_d
     from rxflow.plans import reports
 
     made = reports.all_reports(reports.bronze_facts(bronze), reports.bronze_dimension(bronze))
-    columns = [c for c in REPORT_HISTORY_SCHEMA if c.name not in ("run_date", "report")]
-    rows = None
-    for name, df in made.items():
-        filled = reports.in_report_order(name, df).select(
-            F.lit(name).alias("report"),
-            *[(F.col(c.name) if c.name in df.columns else F.lit(None)).cast(c.dataType).alias(c.name) for c in columns],
-        )
-        rows = filled if rows is None else rows.unionByName(filled)
     attempt = dt.datetime.now(dt.timezone.utc).strftime("at%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    rows.write.parquet(f"{layout.report_history}/run_date={run_date.isoformat()}/attempt={attempt}")
+    reports.in_one_table(made).write.parquet(f"{layout.report_history}/run_date={run_date.isoformat()}/attempt={attempt}")
 
 
 def report_history(spark: SparkSession, layout: Layout) -> DataFrame:

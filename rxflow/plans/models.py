@@ -31,7 +31,7 @@ def product_monthly_cost(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _add_months(d: dt.date, k: int) -> dt.date:
+def month_after(d: dt.date, k: int) -> dt.date:
     y, m = divmod(d.year * 12 + d.month - 1 + k, 12)
     return dt.date(y, m + 1, 1)
 
@@ -123,7 +123,7 @@ def forecast_product_cost_next_month(bronze: DataFrame, half_life: float = HALF_
     loaded month, with a 95% prediction interval (see ``trend_forecasts``)."""
     latest = bronze.select(F.max("data_load")).first()[0]
     # Without a loaded month there are no products, so any target will do.
-    targets = [_add_months(latest or dt.date(1970, 1, 1), 1)]
+    targets = [month_after(latest or dt.date(1970, 1, 1), 1)]
     return trend_forecasts(product_monthly_cost(bronze), targets, half_life).select(
         "bnf_code",
         F.col("target").alias("forecast_month"),
@@ -294,7 +294,7 @@ def forecast_backtest(bronze: DataFrame, test_months: int = 6, half_life: float
     earlier months only, by the same fit, and compared with what was loaded.
     """
     latest = bronze.select(F.max("data_load")).first()[0] or dt.date(1970, 1, 1)
-    targets = [_add_months(latest, -back) for back in range(test_months)]
+    targets = [month_after(latest, -back) for back in range(test_months)]
     error = F.col("forecast_nic") - F.col("actual_nic")
     return trend_forecasts(product_monthly_cost(bronze), targets, half_life).select(
         "bnf_code",

@@ -114,6 +114,33 @@ def practice_history_versions(bronze: DataFrame) -> DataFrame:
     )
 
 
+def cost_by_practice_version(bronze: DataFrame) -> DataFrame:
+    """Rows and cost of each practice under every version of its attributes.
+
+    Rows are summed by practice and month first.  A version starts in a month
+    of its practice, so every month belongs to the latest version started by then.
+    """
+    versions = practice_history_versions(bronze).drop("is_current")
+    months = (
+        identified_practice_rows(bronze)
+        .groupBy("practice_code", F.col("data_load").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(decimal_amount("nic")).alias("nic"))
+    )
+    starts = versions.select("practice_code", F.col("valid_from").alias("month"), F.struct(*versions.columns[1:]).alias("started"))
+    so_far = Window.partitionBy("practice_code").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("nic").cast("double")
+    return (
+        months.join(starts, ["practice_code", "month"], "left")
+        .withColumn("version", F.last("started", ignorenulls=True).over(so_far))
+        .groupBy("practice_code", "version")
+        .agg(F.count(F.lit(1)).alias("n_months"), F.sum("n").alias("n_rows"), total.alias("total_nic"))
+        .select(
+            "practice_code", "version.valid_from", "version.valid_to", *[f"version.{c}" for c in PRACTICE_ATTRIBUTES],
+            "n_months", "n_rows", "total_nic", (F.col("total_nic") / F.col("n_months")).alias("nic_per_month"),
+        )
+    )
+
+
 def empty_register(spark) -> DataFrame:
     schema = (
         "practice_code string, practice_name string, regional_office_code string, "

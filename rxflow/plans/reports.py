@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rxflow.functions import AMOUNT_TYPE, decimal_amount, lenient_double
 from rxflow.operators.dimension import dimension_rows
 from rxflow.operators.ranking import top_n_per_group
+from rxflow.schemas import REPORT_HISTORY_SCHEMA
 from rxflow.session import checkpoint_root
 
 # Labels for practices with no name in the dimension, as the reports print them.
@@ -240,13 +241,17 @@ def all_reports(facts: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
     the facts are read twice however many reports there are.
     """
     checkpoint_root(facts.sparkSession)
-    by_month = facts.groupBy("month", "product").agg(*[F.sum(c).alias(c) for c in ("nic_exact", "n_costs")]).checkpoint()
-    by_practice = (
-        facts.groupBy("regional_office_code", "practice_code", "product", "chapter")
-        .agg(F.sum("n_rows").alias("n_rows"), F.max("nic_value").alias("nic_value"))
-        .checkpoint()
+    by_month, by_practice = summaries(facts)
+    return reports_over(by_month.checkpoint(), by_practice.checkpoint(), dim)
+
+
+def summaries(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sums of facts that the reports can be made from."""
+    by_month = facts.groupBy("month", "product").agg(*[F.sum(c).alias(c) for c in ("nic_exact", "n_costs")])
+    by_practice = facts.groupBy("regional_office_code", "practice_code", "product", "chapter").agg(
+        F.sum("n_rows").alias("n_rows"), F.max("nic_value").alias("nic_value")
     )
-    return reports_over(by_month, by_practice, dim)
+    return by_month, by_practice
 
 
 def reports_over(by_month: DataFrame, by_practice: DataFrame, dim: DataFrame) -> dict[str, DataFrame]:
@@ -264,6 +269,20 @@ def reports_over(by_month: DataFrame, by_practice: DataFrame, dim: DataFrame) ->
     }
 
 
+def in_one_table(made: dict[str, DataFrame]) -> DataFrame:
+    """All reports with their names, in the columns of the report history; those
+    that a report lacks are NULL."""
+    columns = [c for c in REPORT_HISTORY_SCHEMA if c.name not in ("run_date", "report")]
+    rows = None
+    for name, df in made.items():
+        filled = in_report_order(name, df).select(
+            F.lit(name).alias("report"),
+            *[(F.col(c.name) if c.name in df.columns else F.lit(None)).cast(c.dataType).alias(c.name) for c in columns],
+        )
+        rows = filled if rows is None else rows.unionByName(filled)
+    return rows
+
+
 def in_report_order(name: str, report: DataFrame) -> DataFrame:
     """The report with its rows sorted as it is read; two reports have no order."""
     order = {
