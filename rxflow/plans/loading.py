@@ -76,6 +76,44 @@ def contiguous_loadable_months(docs: DataFrame, pending: DataFrame, classified:
     return outcomes.select("month", "outcome", loaded.alias("loaded"), F.col("n_records").cast("bigint"))
 
 
+class RunLog:
+    """The begun and finished loads of one table, kept beside it.
+
+    A load that stops while its files are committed can leave any part of its months.  The
+    next load finds it here, starts again from the mark it had, and appends only
+    the rows that are missing.
+    """
+
+    SCHEMA = "run string, mark date, finished boolean"
+
+    def __init__(self, spark: SparkSession, table_path: str):
+        self.spark, self.path = spark, f"{table_path}-runs"
+        runs = read_if_exists(spark, self.path, self.SCHEMA).groupBy("run", "mark").agg(F.max("finished").alias("finished"))
+        # Interrupted loads only: none or a few rows.
+        self.interrupted = [(r.run, r.mark) for r in runs.where(~F.col("finished")).collect()]
+
+    def mark(self, stored: dt.date | None) -> dt.date | None:
+        """The mark to load from: that of the table, or of its earliest interrupted load."""
+        marks = [stored, *[mark for _, mark in self.interrupted]]
+        return None if None in marks else min(marks)
+
+    def missing(self, wanted: DataFrame, stored: DataFrame) -> DataFrame:
+        """The wanted rows, without those an interrupted load left; repeats count."""
+        return wanted.exceptAll(stored.select(*wanted.columns)) if self.interrupted else wanted
+
+    def begin(self, mark: dt.date | None) -> None:
+        self.interrupted.append((uuid.uuid4().hex, mark))
+        self._write(self.interrupted[-1:], False)
+
+    def finish(self) -> None:
+        self._write(self.interrupted, True)
+        self.interrupted = []
+
+    def _write(self, runs: list[tuple[str, dt.date | None]], finished: bool) -> None:
+        rows = self.spark.createDataFrame([(*run, finished) for run in runs], self.SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(self.path)
+
+
 @dataclass
 class BronzeLoad:
     """What a bronze load did."""
@@ -115,12 +153,13 @@ def load_bronze_increment(
 
     ``bronze_paths`` are all folders that hold bronze (the mark is read over
     them); new months are appended under ``append_path``, one folder per
-    ``part``, one month after the other, so an interrupted load leaves every
-    earlier month whole and every later month pending.  ``classified`` may pass the documents
+    ``part``, one month after the other.  After an interrupted load, the next one
+    appends the rows that are missing.  ``classified`` may pass the documents
     already parsed (as ``sources.landed.classified_documents`` returns them).
     """
     bronze = read_if_exists(spark, bronze_paths, BRONZE_SCHEMA)
-    mark = high_water_mark(bronze, "data_load")
+    log = RunLog(spark, append_path)
+    mark = log.mark(high_water_mark(bronze, "data_load"))
     pending = pending_months(spark, mark, as_of, start)
     # Parse each landed document once for the gate and for the rows.
     if classified is None:
@@ -132,8 +171,14 @@ def load_bronze_increment(
     empty = spark.createDataFrame([], BRONZE_SCHEMA)
     if not loadable:
         return BronzeLoad(empty, [], stopped_at, reason, False)
+    parts = []
     for month in loadable:
-        write_by_month(landed_bronze_rows(classified, spark.createDataFrame([(month,)], "month date")), append_path)
+        rows = landed_bronze_rows(classified, spark.createDataFrame([(month,)], "month date"))
+        parts.append(log.missing(rows, bronze.where(F.col("data_load") == F.lit(month))))
+    log.begin(mark)
+    for rows in parts:
+        write_by_month(rows, append_path)
+    log.finish()
     written = read_if_exists(spark, append_path, BRONZE_SCHEMA).where(F.col("data_load").isin(loadable))
     return BronzeLoad(written, loadable, stopped_at, reason, True)
 
@@ -159,27 +204,35 @@ def prescription_facts(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _mark_and_delta(bronze: DataFrame, target: DataFrame):
-    mark = high_water_mark(target, "month")
-    delta = bronze if mark is None else bronze.where(F.col("data_load") > F.lit(mark))
-    return mark, delta
-
-
 def build_prescribers(spark: SparkSession, bronze: DataFrame, target_path: str) -> int:
     """Append the dimension rows of every bronze month newer than the
-    dimension's mark; returns the rows appended (0 writes nothing)."""
-    mark, delta = _mark_and_delta(bronze, read_prescribers(spark, target_path))
+    dimension's mark; returns the rows after that mark (0 writes nothing)."""
     # The distinct leaves every month in every task: regroup before writing.
-    _append(prescriber_dimension(delta), target_path, rebalance=True)
-    return _rows_after(read_prescribers(spark, target_path), mark)
+    return _append_new_months(spark, bronze, prescriber_dimension, read_prescribers, target_path, rebalance=True)
 
 
 def build_prescriptions(spark: SparkSession, bronze: DataFrame, target_path: str) -> int:
     """Append typed facts for every bronze row newer than the fact table's
-    mark; returns the rows appended (0 writes nothing)."""
-    mark, delta = _mark_and_delta(bronze, read_prescriptions(spark, target_path))
-    _append(prescription_facts(delta), target_path)
-    return _rows_after(read_prescriptions(spark, target_path), mark)
+    mark; returns the rows after that mark (0 writes nothing)."""
+    return _append_new_months(spark, bronze, prescription_facts, read_prescriptions, target_path)
+
+
+def _append_new_months(spark: SparkSession, bronze: DataFrame, build, read, target_path: str, rebalance: bool = False) -> int:
+    """Append what ``build`` makes of the bronze months after the table's mark,
+    and what an interrupted build left out."""
+    stored, log = read(spark, target_path), RunLog(spark, target_path)
+    mark = log.mark(high_water_mark(stored, "month"))
+
+    def newer(rows: DataFrame, month: str) -> DataFrame:
+        return rows if mark is None else rows.where(F.col(month) > F.lit(mark))
+
+    delta = log.missing(build(newer(bronze, "data_load")), newer(stored, "month"))
+    if not delta.isEmpty():
+        log.begin(mark)
+        write_by_month(delta, target_path, rebalance)
+    if log.interrupted:
+        log.finish()
+    return newer(read(spark, target_path), "month").count()
 
 
 def write_by_month(df: DataFrame, path: str, rebalance: bool = False) -> None:
@@ -198,17 +251,6 @@ def write_by_month(df: DataFrame, path: str, rebalance: bool = False) -> None:
     df.write.mode("append").partitionBy("part").parquet(path)
 
 
-def _append(delta: DataFrame, target_path: str, rebalance: bool = False) -> None:
-    """Append by month folder; an empty increment writes nothing at all."""
-    if not delta.isEmpty():
-        write_by_month(delta, target_path, rebalance)
-
-
-def _rows_after(table: DataFrame, mark) -> int:
-    """Rows stored after the previous mark, counted from the written table."""
-    return (table if mark is None else table.where(F.col("month") > F.lit(mark))).count()
-
-
 def rebuild_silver_month(spark: SparkSession, bronze: DataFrame, target_path: str, month: dt.date) -> DataFrame:
     """Replace one month of the fact table with facts rebuilt from bronze.
 

@@ -5,11 +5,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rxflow.plans import jobs, loading, reports
 from rxflow.schemas import BRONZE_SCHEMA, REPORT_HISTORY_SCHEMA, SOURCE_FIELDS
-from rxflow.sources import landed
+from rxflow.sources import landed, tables
 from rxflow.sources.tables import read_bronze, read_if_exists, read_landed_docs, read_prescribers, read_prescriptions
 from rxflow.testing import diff_rows
 
@@ -254,3 +255,36 @@ def test_reports_share_two_summaries_of_the_facts(spark, odd_dir):
     }
     for name, report in alone.items():
         assert not diff_rows([tuple(r) for r in shared[name].collect()], [tuple(r) for r in report.collect()]), name
+
+
+@pytest.mark.parametrize("table", ["bronze", "prescribers", "prescriptions"])
+def test_a_load_stopped_while_committing_is_completed(spark, small_dir, tmp_path, monkeypatch, table):
+    """The first write leaves only the files of some partitions, then stops."""
+    bronze = read_bronze(spark, small_dir)
+    docs = read_landed_docs(spark, small_dir)
+    as_of, start = dt.date(2024, 2, 15), dt.date(2023, 9, 1)
+
+    def load(path):
+        if table == "bronze":
+            loading.load_bronze_increment(spark, [path], path, docs, as_of, start)
+            return spark.read.schema(BRONZE_SCHEMA).parquet(path)
+        getattr(loading, f"build_{table}")(spark, bronze, path)
+        return getattr(tables, f"read_{table}")(spark, path)
+
+    whole = load(str(tmp_path / "whole"))
+    write = loading.write_by_month
+
+    def stop_halfway(df, path, rebalance=False):
+        write(df.where(F.pmod(F.xxhash64(*df.columns), F.lit(3)) > 0), path, rebalance)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(loading, "write_by_month", stop_halfway)
+    with pytest.raises(RuntimeError, match="stopped"):
+        load(str(tmp_path / "part"))
+    monkeypatch.setattr(loading, "write_by_month", write)
+    repaired = load(str(tmp_path / "part"))
+    columns = whole.columns
+    assert repaired.count() == whole.count() > 0
+    assert repaired.select(columns).exceptAll(whole).isEmpty()
+    files = len(repaired.inputFiles())
+    assert len(load(str(tmp_path / "part")).inputFiles()) == files
