@@ -8,6 +8,7 @@ from rxflow.functions.parsing import (
     is_decimal_text,
     is_integer_text,
     is_unidentified_region,
+    lenient_date,
     lenient_double,
     lenient_int,
     month_index,
@@ -25,6 +26,7 @@ __all__ = [
     "is_decimal_text",
     "is_integer_text",
     "is_unidentified_region",
+    "lenient_date",
     "lenient_double",
     "lenient_int",
     "month_index",

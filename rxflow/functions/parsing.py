@@ -83,6 +83,12 @@ def month_of_key(c) -> Column:
     return F.when(t.rlike(r"^[0-9]{6}$"), F.try_to_date(t, "yyyyMM"))
 
 
+def lenient_date(c) -> Column:
+    """The date of trimmed 'yyyy-MM-dd' text; other text and days that don't exist are NULL."""
+    t = trimmed(c)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
+
+
 def month_index(c) -> Column:
     """Months since year 0 of a date, for whole-month differences."""
     d = _col(c)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxflow.functions import decimal_amount, lenient_double, lenient_int, month_key, month_of_key
+from rxflow.functions import decimal_amount, lenient_date, lenient_double, lenient_int, month_key
 from rxflow.operators.dimension import dimension_rows, prescriber_dimension
 from rxflow.operators.ranking import top_n_per_group
 from rxflow.plans import jobs, loading, reports
@@ -191,11 +191,14 @@ def join_practice_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze rows of the latest loaded month, through a semi-join."""
-    bronze = read_bronze(spark, data_dir)
-    latest = bronze.agg(F.max("data_load").alias("data_load"))
-    # A global aggregate is exactly one row.
-    return bronze.join(F.broadcast(latest), "data_load", "left_semi").select(*BRONZE_COLUMNS)
+    """Bronze rows of the latest loaded month."""
+    return rows_of_latest(read_bronze(spark, data_dir), "data_load").select(*BRONZE_COLUMNS)
+
+
+def rows_of_latest(df: DataFrame, column: str) -> DataFrame:
+    """Rows with the largest value of ``column``, found by a scalar subquery, so the filter
+    reaches the scan: on a table stored by that column, no other folder is opened."""
+    return df.where(F.col(column) == df.select(F.max(column)).scalar())
 
 
 # Aggregations
@@ -326,9 +329,10 @@ def fn_cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fn_cast_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stated month text as a date (NULL when not a valid yyyyMM)."""
-    b = read_bronze(spark, data_dir)
-    return b.select("year_month", month_of_key("year_month").alias("stated_month"))
+    """The first day of the stated month, written as yyyy-MM-dd, and as a date."""
+    first_day = F.concat_ws("-", F.substring("year_month", 1, 4), F.substring("year_month", 5, 2), F.lit("01"))
+    b = read_bronze(spark, data_dir).select("year_month", first_day.alias("first_day"))
+    return b.withColumn("stated_month", lenient_date("first_day"))
 
 
 def fn_month_key(spark: SparkSession, data_dir: str) -> DataFrame:

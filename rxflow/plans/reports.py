@@ -62,10 +62,11 @@ def bronze_facts(bronze: DataFrame) -> DataFrame:
 
 
 def silver_facts(prescriptions: DataFrame) -> DataFrame:
-    """Report facts from the typed prescription table."""
+    """Report facts from the typed prescription table, with the key of its month folders."""
     nic = F.col("nic")
     return prescriptions.select(
         "month",
+        "part",
         F.col("bnf_description").alias("product"),
         F.col("bnf_chapter_plus_code").alias("chapter"),
         "regional_office_code",
@@ -196,12 +197,13 @@ def regions_by_prescriber(dim: DataFrame, min_regions: int = 0) -> DataFrame:
 def avg_cost_latest_month(facts: DataFrame) -> DataFrame:
     """Mean exact cost per product over the latest month.
 
-    The latest month is a scalar subquery, so on a table partitioned by month
-    only that month's files are scanned.
+    The latest month is a scalar subquery, which the scan uses as a filter.  Facts from the
+    stored table carry its folder key ``part``; then only the latest folder is opened.
     """
-    latest = facts.select(F.max("month")).scalar()
+    key = "part" if "part" in facts.columns else "month"
+    latest = facts.select(F.max(key)).scalar()
     return (
-        facts.where(F.col("month") == latest)
+        facts.where(F.col(key) == latest)
         .groupBy("month", "product")
         .agg((F.sum("nic_exact").cast("double") / F.nullif(F.sum("n_costs"), F.lit(0))).alias("avg_cost"))
     )

@@ -70,7 +70,11 @@ class LandedToBronze:
         return seen.join(first_attempts, ["epoch", "attempt"], "left_semi").drop("attempt")
 
     def append_late_chunks(self, docs: DataFrame) -> None:
-        """Append the usable documents that loaded months are still missing."""
+        """Append the usable documents that loaded months are still missing.
+
+        After an interrupted load, the next one completes its months first."""
+        if loading.RunLog(self.spark, self.append_path).interrupted:
+            return
         loaded = (
             read_if_exists(self.spark, self.append_path, BRONZE_SCHEMA)
             .groupBy(F.col("data_load").alias("month"))

@@ -3,7 +3,7 @@
 import math
 from decimal import Decimal
 
-from rxflow.functions import decimal_amount, lenient_double, lenient_int, month_of_key
+from rxflow.functions import decimal_amount, lenient_date, lenient_double, lenient_int, month_of_key
 
 INT_CASES = {
     "28": 28, "28.0": 28, "28.7": 28, "-2.9": -2, " 12 ": 12, ".5": 0, "-.5": 0, "5.": 5,
@@ -43,3 +43,8 @@ def test_double_rule_keeps_nan(spark):
 def test_month_of_key(spark):
     got = _evaluate(spark, month_of_key, {"202309": 0, "2023-09": 0, "20239": 0})
     assert str(got["202309"]) == "2023-09-01" and got["2023-09"] is None and got["20239"] is None
+
+
+def test_date_rule(spark):
+    got = _evaluate(spark, lenient_date, {" 2023-09-30 ": 0, "2024-02-30": 0, "2023-9-1": 0, "202309": 0, "": 0})
+    assert {k: str(v) for k, v in got.items() if v} == {" 2023-09-30 ": "2023-09-30"}

@@ -3,8 +3,9 @@
 import contextlib
 import io
 
-from rxflow.plans import costs, reports
-from rxflow.sources.tables import read_bronze
+from rxflow.plans import costs, loading, reports
+from rxflow.sources.tables import read_bronze, read_prescriptions
+from rxflow.testing import diff_rows
 
 
 def _plan(df) -> str:
@@ -31,6 +32,16 @@ def test_latest_month_filter_reaches_the_scan(spark, small_dir):
     assert "EqualTo(data_load,ScalarSubquery" in plan.replace(" ", "")
 
 
+def test_latest_month_of_stored_facts_opens_one_folder(spark, small_dir, tmp_path):
+    bronze = read_bronze(spark, small_dir)
+    loading.build_prescriptions(spark, bronze, str(tmp_path / "facts"))
+    report = reports.avg_cost_latest_month(reports.silver_facts(read_prescriptions(spark, str(tmp_path / "facts"))))
+    partition_filters = _plan(report).split("PartitionFilters: [")[1].split("]")[0]
+    assert "part" in partition_filters and "ubquery" in partition_filters
+    expected = reports.avg_cost_latest_month(reports.bronze_facts(bronze))
+    assert not diff_rows([tuple(r) for r in report.collect()], [tuple(r) for r in expected.collect()])
+
+
 def test_reports_run_without_python(spark, small_dir):
     for name, df in _reports(read_bronze(spark, small_dir)).items():
         plan = _plan(df)
