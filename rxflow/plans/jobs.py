@@ -17,9 +17,10 @@ from rxflow.plans import approx, coherent, costs, loading, models, practices, pr
 from rxflow.schemas import BRONZE_SCHEMA, PRESCRIBERS_SCHEMA
 from rxflow.session import new_work_dir
 from rxflow.sources import fetch_log, landed
-from rxflow.streaming import bronze_streams, landed_stream
+from rxflow.streaming import arrival_alerts, bronze_streams, landed_stream
 from rxflow.sources.tables import (
     BRONZE,
+    FETCH_LOG,
     LANDED_DOCS,
     read_bronze,
     read_fetch_log,
@@ -511,6 +512,20 @@ def stream_practice_activity(spark: SparkSession, data_dir: str, warehouse: str
     return bronze_streams.run_practice_activity(spark, table_path(data_dir, BRONZE), work)
 
 
+def stream_missing_extract_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    now: dt.datetime = dt.datetime.combine(DEFAULT_AS_OF, dt.time(0), dt.timezone.utc),
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Follow the fetch log and the landed documents up to now, then raise due alerts."""
+    work = _folder(spark, warehouse, "arrival-alerts")
+    watch = arrival_alerts.ArrivalAlerts(spark, table_path(data_dir, FETCH_LOG), table_path(data_dir, LANDED_DOCS), work)
+    watch.follow()
+    watch.ring(now)
+    return watch.alerts()
+
+
 # Models and pairwise analytics
 
 
