@@ -10,7 +10,7 @@ maxima), so the share of equal positions estimates it.
 
 All steps are built-in functions.  The gamma variates are read from a table of
 quantiles, which saves the logarithms of drawing them.  The winner among many words has a
-rare variate, so the class at the deciding end of each table is divided once more.
+rare, large width, so the last class of widths is divided once more.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 128
-BLOCK = 8  # samples computed side by side; each block of a word is a row of its own
+BLOCK = 4  # samples computed side by side; each block of a word is a row of its own
 DIGITS = 4  # hexadecimal digits kept of each sample
 WORD_BREAKS = r"[\x00-\x20]+"
 _LEVELS = 1024
@@ -37,31 +37,29 @@ def _gamma_quantile(share: float) -> float:
     return low
 
 
-def _quantiles(divided: int) -> list[float]:
-    """The middles of ``_LEVELS`` equally likely classes, then those of the equal
-    parts of the class ``divided``."""
+def _quantiles(finer: bool) -> list[float]:
+    """The middles of ``_LEVELS`` equally likely classes; with ``finer``, those of the
+    equal parts of the last class follow."""
     parts = [(i + 0.5) / _LEVELS for i in range(_LEVELS)]
-    return [_gamma_quantile(share) for share in parts + [(divided + part) / _LEVELS for part in parts]]
+    return [_gamma_quantile(share) for share in parts + [(_LEVELS - 1 + part) / _LEVELS for part in parts] * finer]
 
 
 def _race(word: Column, log_weight: Column, sample: Column, widths: Column, times: Column) -> Column:
     """The word's race time and identity at one sample, packed into one long.
 
     The upper half orders by time; the lower half names the word and its
-    rounded weight.  All draws come from bits of one hash: ten each for the width, the time
-    and the finer parts of both, 18 for the shift and 16 for the name.
+    rounded weight.  All draws are bits of one hash: ten each for the time, the width and its
+    finer part, 18 for the shift and 16 for the name.
     """
     draw = F.xxhash64(word, sample)
 
     def bits(first: int) -> Column:
         return F.shiftrightunsigned(draw, first).bitwiseAND(_LEVELS - 1).cast("int")
 
-    finer = bits(20) + _LEVELS
-    width = widths[F.when(bits(0) == _LEVELS - 1, finer).otherwise(bits(0))]
-    time = times[F.when(bits(10) == 0, finer).otherwise(bits(10))]
+    width = widths[F.when(bits(10) == _LEVELS - 1, bits(20) + _LEVELS).otherwise(bits(10))]
     shift = F.shiftrightunsigned(draw, 30).bitwiseAND((1 << 18) - 1) / float(1 << 18)
     step = F.floor(log_weight / width + shift)
-    race = time - width * (step - shift + 1.0)
+    race = times[draw.bitwiseAND(_LEVELS - 1).cast("int")] - width * (step - shift + 1.0)
     name = (F.shiftrightunsigned(draw, 48) + step * 40503).bitwiseAND(16**DIGITS - 1)
     return F.shiftleft(F.floor(race * float(1 << 22)), 32).bitwiseOR(name)
 
@@ -76,8 +74,8 @@ def signatures(texts: DataFrame, keys: list[str], text: str, repeats: str | None
     The words of a text are counted where the text is: when ``texts`` is
     partitioned by some of ``keys``, no further shuffle happens.
     """
-    widths = F.array(*[F.lit(x) for x in _quantiles(_LEVELS - 1)])
-    times = F.array(*[F.lit(math.log(x)) for x in _quantiles(0)])
+    widths = F.array(*[F.lit(x) for x in _quantiles(True)])
+    times = F.array(*[F.lit(math.log(x)) for x in _quantiles(False)])
     words = (
         texts.select(*keys, *([repeats] if repeats else []), F.explode(F.split(text, WORD_BREAKS)).alias("_w"))
         .where(F.col("_w") != "")

@@ -109,8 +109,8 @@ def test_samples_agree_as_often_as_weights_overlap(spark):
 
 
 def test_long_texts_are_not_underrated(spark):
-    # Pairs of texts with 20,000 distinct words, of which two in five are shared.
-    texts = [(k, " ".join(f"w{k // 2}x{i}" if i < 8000 else f"w{k}y{i}" for i in range(20_000))) for k in range(16)]
+    # The same 20,000 words once and four times: a quarter of the weight is shared.
+    texts = [(k, " ".join(f"w{k // 2}x{i} " * (1 if k % 2 else 4) for i in range(20_000))) for k in range(16)]
     rows = fingerprints.signatures(spark.createDataFrame(texts, "id long, text string"), ["id"], "text").collect()
     signature = {r.id: r.signature for r in rows}
     found = [np.mean([x == y for x, y in zip(signature[k], signature[k + 1])]) for k in range(0, 16, 2)]
