@@ -44,24 +44,45 @@ def _quantiles(finer: bool) -> list[float]:
     return [_gamma_quantile(share) for share in parts + [(_LEVELS - 1 + part) / _LEVELS for part in parts] * finer]
 
 
-def _race(word: Column, log_weight: Column, sample: Column, widths: Column, times: Column) -> Column:
-    """The word's race time and identity at one sample, packed into one long.
+def _constants(values: list[float]) -> Column:
+    """An array of constants, read from one text: a literal for each would swell the plan."""
+    return F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>")
+
+
+def _races(blocks: DataFrame, keep: list[str]) -> DataFrame:
+    """The race time and identity of each row's ``_word`` at the samples of its ``_block``,
+    packed into one long per sample: ``_s0``, ``_s1`` and so on.
 
     The upper half orders by time; the lower half names the word and its
     rounded weight.  All draws are bits of one hash: ten each for the time, the width and its
     finer part, 18 for the shift and 16 for the name.
+
+    Each step is a projection of its own, so that no draw is computed twice and
+    the generated code stays in methods small enough to be compiled.
     """
-    draw = F.xxhash64(word, sample)
+    widths, times = _constants(_quantiles(True)), _constants([math.log(x) for x in _quantiles(False)])
+    samples = range(BLOCK)
 
-    def bits(first: int) -> Column:
+    def bits(draw: str, first: int) -> Column:
         return F.shiftrightunsigned(draw, first).bitwiseAND(_LEVELS - 1).cast("int")
 
-    width = widths[F.when(bits(10) == _LEVELS - 1, bits(20) + _LEVELS).otherwise(bits(10))]
-    shift = F.shiftrightunsigned(draw, 30).bitwiseAND((1 << 18) - 1) / float(1 << 18)
-    step = F.floor(log_weight / width + shift)
-    race = times[draw.bitwiseAND(_LEVELS - 1).cast("int")] - width * (step - shift + 1.0)
-    name = (F.shiftrightunsigned(draw, 48) + step * 40503).bitwiseAND(16**DIGITS - 1)
-    return F.shiftleft(F.floor(race * float(1 << 22)), 32).bitwiseOR(name)
+    def width(draw: str) -> Column:
+        return widths[F.when(bits(draw, 10) == _LEVELS - 1, bits(draw, 20) + _LEVELS).otherwise(bits(draw, 10))]
+
+    def shift(draw: str) -> Column:
+        return F.shiftrightunsigned(draw, 30).bitwiseAND((1 << 18) - 1) / float(1 << 18)
+
+    def packed(draw: str, width: str, shift: str, step: str) -> Column:
+        race = times[F.col(draw).bitwiseAND(_LEVELS - 1).cast("int")] - F.col(width) * (F.col(step) - F.col(shift) + 1.0)
+        name = (F.shiftrightunsigned(draw, 48) + F.col(step) * 40503).bitwiseAND(16**DIGITS - 1)
+        return F.shiftleft(F.floor(race * float(1 << 22)), 32).bitwiseOR(name)
+
+    drawn = blocks.select(*keep, "_log", *[F.xxhash64("_word", F.col("_block") + i).alias(f"_draw{i}") for i in samples])
+    spread = drawn.select(
+        "*", *[width(f"_draw{i}").alias(f"_width{i}") for i in samples], *[shift(f"_draw{i}").alias(f"_shift{i}") for i in samples]
+    )
+    stepped = spread.select("*", *[F.floor(F.col("_log") / F.col(f"_width{i}") + F.col(f"_shift{i}")).alias(f"_step{i}") for i in samples])
+    return stepped.select(*keep, *[packed(f"_draw{i}", f"_width{i}", f"_shift{i}", f"_step{i}").alias(f"_s{i}") for i in samples])
 
 
 def signatures(texts: DataFrame, keys: list[str], text: str, repeats: str | None = None) -> DataFrame:
@@ -74,8 +95,6 @@ def signatures(texts: DataFrame, keys: list[str], text: str, repeats: str | None
     The words of a text are counted where the text is: when ``texts`` is
     partitioned by some of ``keys``, no further shuffle happens.
     """
-    widths = F.array(*[F.lit(x) for x in _quantiles(True)])
-    times = F.array(*[F.lit(math.log(x)) for x in _quantiles(False)])
     words = (
         texts.select(*keys, *([repeats] if repeats else []), F.explode(F.split(text, WORD_BREAKS)).alias("_w"))
         .where(F.col("_w") != "")
@@ -85,10 +104,8 @@ def signatures(texts: DataFrame, keys: list[str], text: str, repeats: str | None
     blocks = words.withColumn("_log", F.log("_n")).withColumn(
         "_block", F.explode(F.array(*[F.lit(b) for b in range(0, SAMPLES, BLOCK)]))
     )
-    races = [
-        F.min(_race(F.col("_word"), F.col("_log"), F.col("_block") + i, widths, times)).alias(f"_s{i}") for i in range(BLOCK)
-    ]
-    parts = blocks.groupBy(*keys, "_block").agg(*races)
+    races = _races(blocks, [*keys, "_block"])
+    parts = races.groupBy(*keys, "_block").agg(*[F.min(f"_s{i}").alias(f"_s{i}") for i in range(BLOCK)])
     named = F.array(*[(F.col(f"_s{i}").bitwiseAND(16**DIGITS - 1) - _MIDDLE).cast("smallint") for i in range(BLOCK)])
     joined = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_block", named.alias("s")))), lambda p: p["s"]))
     return parts.groupBy(*keys).agg(joined.alias("signature"))
