@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.llm.columns import add_fields, quoted
+from rxflow.llm.columns import quoted
 from rxflow.llm.shards import Groups, compare, group_bounds, met_here, pairs_in_groups, split_shards
 from rxflow.operators.graph import link_components
 
@@ -169,11 +169,13 @@ def near_duplicates(rows: DataFrame, key: str, vector: str, label: str, cosine:
     summary = known.join(smallest, "group").select(
         F.col("class").alias("_class"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("_links"), "_smallest"
     )
-    joined = rows.withColumn("_of", name).join(summary, F.col("_of") == F.col("_class"), "left")
-    component = F.coalesce("_smallest", quoted(key))
-    result = F.struct(
+    # Rows travel as one column, so that theirs may have any name.
+    whole = rows.select(F.struct(*[quoted(c) for c in rows.columns]).alias("row"), quoted(key).alias("key"), name.alias("of"))
+    joined = whole.join(summary, F.col("of") == F.col("_class"), "left")
+    component = F.coalesce("_smallest", "key")
+    return joined.select(
+        *[F.col("row")[c].alias(c) for c in rows.columns if c.lower() not in ("n_links", "component_id", "kept")],
         F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"),
-        component.eqNullSafe(quoted(key)).alias("kept"),
+        component.eqNullSafe(F.col("key")).alias("kept"),
     )
-    return add_fields(joined, result, ["n_links", "component_id", "kept"]).drop("_of", "_class", "_links", "_smallest")

@@ -44,6 +44,13 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert vectors.near_duplicates(table.where("id > 99"), "id", "v", "label").count() == 0
 
 
+def test_columns_of_vectors_may_have_any_name(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0], 1, "x", "y", "z")], "id long, v array<double>, label int, _links string, `a.b` string, kept string")
+    found = vectors.near_duplicates(table, "id", "v", "label")
+    assert found.columns == ["id", "v", "label", "_links", "a.b", "n_links", "component_id", "kept"]
+    assert found.first()[3:] == ("x", "y", 0, 1, True)
+
+
 def test_split_shards_bring_every_pair_together_once(spark):
     rows = spark.range(60).selectExpr("id", "id % 2 as k")
     split = shards.split_shards(rows, ["k"], "id", limit=7).toPandas().sort_values(shards.GROUP).reset_index(drop=True)
