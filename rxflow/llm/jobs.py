@@ -76,19 +76,25 @@ def tokenizer_file(name: str) -> bytes:
         return file.read()
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> quality.AdditiveModel:
+    documents = table(spark, data_dir, "documents").where(~held_out(5, 0))
+    return quality.train(with_labels(documents, table(spark, data_dir, "labels"), "quality"), "text", "label", "doc_id")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
-    documents = table(spark, data_dir, "documents")
-    learn = with_labels(documents.where(~held_out(5, 0)), table(spark, data_dir, "labels"), "quality")
-    model = quality.train(learn, "text", "label", "doc_id")
-    rows = documents.select("doc_id", held_out(5, 0).alias("held_out"), "text")
-    return quality.predict(rows, "text", model).drop("text")
+    rows = table(spark, data_dir, "documents").select("doc_id", held_out(5, 0).alias("held_out"), "text")
+    return quality.predict(rows, "text", quality_model(spark, data_dir)).drop("text")
+
 
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts by kind, a digest and all spans.
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document: counts by kind, a digest and all spans."""
+    Give the ``ledger`` folder of an earlier run to scan only texts that are new since
+    then; without it, a new ledger is started.
+    """
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
-    found = secret_scan.scan(documents, "text", new_work_dir(spark, "ledger")).drop("text")
+    found = secret_scan.scan(documents, "text", ledger or new_work_dir(spark, "ledger")).drop("text")
     base = ["assign", "access", "hex"]
 
     def of_kinds(*kinds: str) -> Column:
@@ -122,9 +128,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge(pages, "url", URL_RULES).drop("url")
 
 
+def mix_by_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
+    """A mix of the sources in which documents of a higher quality score tend to come first."""
+    scored = quality.predict(documents.select("doc_id", "text", "source"), "text", quality_model(spark, data_dir))
+    return mixing.mix(scored, "doc_id", "text", "source", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of the sources takes from every document."""
-    mixed = mixing.mix(table(spark, data_dir, "documents"), "doc_id", "text", "source")
+    mixed = mix_by_quality(spark, table(spark, data_dir, "documents"), data_dir)
     return mixed.select(F.col("key").alias("doc_id"), "size", "source_size", "target", "taken")
 
 

@@ -24,19 +24,13 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 SLICES = 256  # per unit of the key; a slice holds less than 1/256 of a source
 WEIGHTS = (3.0, 1.0, 2.0)
+LEAST_WEIGHT = 0.05  # the worst documents still have a chance
 
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def text_weight(text: Column) -> Column:
-    """Sampling weight of a document: 1, less the more symbols it has per letter."""
-    length = F.length(text)
-    plain = F.length(F.translate(text, "|*$%&#!<>{}[]=+~^\\_@", ""))
-    return F.coalesce(F.greatest(F.pow(plain / F.greatest(length, F.lit(1)), F.lit(4)), F.lit(0.05)), F.lit(1.0))
-
-
 def source_targets(sizes: dict[str | None, int], weights=WEIGHTS, share: float = 1.5, most: float = 2.0) -> dict[str | None, float]:
     """Words to take from each source.
 
@@ -59,17 +53,23 @@ def source_targets(sizes: dict[str | None, int], weights=WEIGHTS, share: float =
     return targets
 
 
-def mix(rows: DataFrame, key: str, text: str, source: str, weights=WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 1) -> DataFrame:
+def mix(
+    rows: DataFrame, key: str, text: str, source: str, quality: str | None = None,
+    weights=WEIGHTS, share: float = 1.5, most: float = 2.0, seed: int = 1,
+) -> DataFrame:
     """One row per document: ``key``, ``content`` (hash of the text), ``size``,
     ``source_size``, ``target`` (of the source) and ``taken``, in words.
 
+    The column ``quality`` (0 to 1) weighs the documents of a source against each other;
+    NULL and values below ``LEAST_WEIGHT`` count as that.  Without it all weigh the same.
     Documents without words take nothing.  Rows that repeat key and text are
     separate documents; which of them is cut at the end of a budget is open,
     but the numbers are the same in every run.
     """
     spark = rows.sparkSession
     content = F.xxhash64(quoted(text))
-    draw = -F.log1p(-hash_fraction(quoted(key), content, seed=seed)) / text_weight(quoted(text))
+    weight = F.greatest(quoted(quality).cast("double"), F.lit(LEAST_WEIGHT)) if quality else F.lit(1.0)
+    draw = -F.log1p(-hash_fraction(quoted(key), content, seed=seed)) / weight
     path = new_work_dir(spark, "mix")
     rows.select(
         quoted(key).alias("key"), quoted(source).alias("source"), content.alias("content"),
