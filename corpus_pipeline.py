@@ -33,8 +33,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A mix of the sources by weight; a document may appear once per epoch."""
-    mixed = mixing.take(docs, mixing.mix(docs, "doc_id", "text", "source"), "doc_id", "text")
+    """A mix of the sources by weight, good documents first; a document may appear once per epoch."""
+    mixed = mixing.take(docs, jobs.mix_by_quality(spark, docs, data_dir), "doc_id", "text")
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
