@@ -65,9 +65,10 @@ class LandedToBronze:
         """Every document seen so far, parsed, with the micro-batch (``epoch``)
         that brought it; a replayed batch counts once."""
         seen = read_if_exists(self.spark, self.seen_path, SEEN_SCHEMA)
-        # One row per micro-batch, read from the folder names.
+        # One row per micro-batch, read from the folder names.  Broadcast, it leaves
+        # the documents where they are, instead of sorting them with all their records.
         first_attempts = seen.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-        return seen.join(first_attempts, ["epoch", "attempt"], "left_semi").drop("attempt")
+        return seen.join(F.broadcast(first_attempts), ["epoch", "attempt"], "left_semi").drop("attempt")
 
     def append_late_chunks(self, docs: DataFrame) -> None:
         """Append the usable documents that loaded months are still missing.
@@ -93,7 +94,7 @@ class LandedToBronze:
             raise RuntimeError(f"bronze holds part of a chunk of {torn[0]:%Y-%m}: a write was interrupted while committing")
         if late:
             missing = self.spark.createDataFrame([(r.month, r.epoch) for r in late], "month date, epoch long")
-            chunks = docs.join(missing, ["month", "epoch"], "left_semi")
+            chunks = docs.join(F.broadcast(missing), ["month", "epoch"], "left_semi")
             loading.write_by_month(loading.landed_bronze_rows(chunks, missing.select("month").distinct()), self.append_path)
 
     def release(self, sealed_only: bool) -> loading.BronzeLoad:

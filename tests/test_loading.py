@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxflow.plans import jobs, loading, reports
-from rxflow.schemas import BRONZE_SCHEMA, REPORT_HISTORY_SCHEMA, SOURCE_FIELDS
+from rxflow.schemas import BRONZE_SCHEMA, LANDED_DOCS_SCHEMA, REPORT_HISTORY_SCHEMA, SOURCE_FIELDS
 from rxflow.sources import landed, tables
 from rxflow.sources.tables import read_bronze, read_if_exists, read_landed_docs, read_prescribers, read_prescriptions
 from rxflow.testing import diff_rows
@@ -56,6 +56,28 @@ def test_classify_body_cases():
     assert json.loads(records) == [{"NIC": "12345678.50", "B": "1.0", "Y": "202310", "U": "false", "N": None}]
 
 
+def test_long_documents_are_parsed_in_blocks(spark):
+    # Made-up response bodies: one with about three million characters of records, one without any.
+    body = json.dumps({"success": True, "result": {"result": {"records": [{"ITEMS": i, "PCO_NAME": "é" * 300} for i in range(9000)]}}}, ensure_ascii=False)
+    rows = [(1, "RXM_202301", 0, None, 200, body), (2, "RXM_202302", 0, None, 200, body[:-1]), (3, "RXM_202303", 0, None, 200, None)]
+    parsed = landed.classified_documents(spark.createDataFrame(rows, LANDED_DOCS_SCHEMA), materialise=True)
+    sizes = [len(r.records) for r in parsed.where("doc_id = 1").collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 4000
+    found = landed.exploded_records(parsed).select("doc_id", "pos", F.col("record")["ITEMS"]).collect()
+    assert sorted(tuple(r) for r in found) == [(1, i, str(i)) for i in range(9000)]
+    assert sorted(tuple(r) for r in parsed.where("doc_id > 1").select("doc_id", "status").collect()) == [(2, "malformed"), (3, "malformed")]
+
+
+def test_values_cut_anywhere_are_read_whole():
+    # A made-up response body.
+    body = '{"success": true, "result": {"result": {"records": [{"NIC": 12.50e+3, "A": "\\u00e9\\"", "N": null}, {"B": true}]}}, "z": 10}'
+    whole = landed.classify_body(body)
+    assert whole[0] == "ok"
+    for length in range(1, len(body)):
+        pieces = [body[i : i + length] for i in range(0, len(body), length)]
+        assert list(landed.classify_pieces(pieces)) == [("ok", 2, 0, whole[1])]
+
+
 def test_cap_records_matches_sorted_positions(spark, small_dir):
     docs = read_landed_docs(spark, small_dir)
     capped = sorted(tuple(r) for r in landed.cap_records_per_month(docs, row_cap=40).collect())

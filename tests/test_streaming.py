@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rxflow.plans import loading, quality
 from rxflow.schemas import BRONZE_COLUMNS
+from rxflow.sources import landed
 from rxflow.sources.tables import read_bronze, read_landed_docs
 from rxflow.streaming import bronze_streams, landed_stream
 
@@ -117,6 +118,19 @@ def test_late_chunk_joins_its_loaded_month_once(spark, small_dir):
     assert stored() == everything
 
 
+def test_seen_documents_are_read_without_sorting_them(spark, small_dir, tmp_path):
+    loader = landed_stream.LandedToBronze(spark, [], str(tmp_path / "bronze"), str(tmp_path / "work"), dt.date(2024, 2, 15), dt.date(2023, 9, 1))
+    docs = landed.classified_documents(read_landed_docs(spark, small_dir))
+    docs.write.parquet(f"{loader.seen_path}/epoch=0/attempt=a1")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = loader.seen_docs()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
+
+
 def test_distinct_rows_tell_null_from_empty_text(spark, small_dir):
     row = read_bronze(spark, small_dir).limit(1)
     rows = [row.withColumn("address_4", F.lit(text).cast("string")) for text in (None, None, "", " ", "")]
