@@ -36,7 +36,8 @@ def attempts_of(log: DataFrame) -> DataFrame:
 
 def arrivals_of(docs: DataFrame) -> DataFrame:
     none = F.lit(None)
-    parsed = landed.classified_documents(docs)
+    # One row per document: the one with its first records, if any.
+    parsed = landed.classified_documents(docs).where(F.col("first_pos") == 0)
     return parsed.select(
         "month", F.col("landed_at").alias("at"), none.cast("bigint").alias("attempt_id"), none.cast("int").alias("http_status"),
         (F.col("status") == landed.OK).alias("arrived"),
