@@ -101,12 +101,13 @@ def write_quarantine(bronze: DataFrame, root: str) -> tuple[str, str]:
     Rows are tagged with their first failed check and written once,
     partitioned by ``kind`` and ``part``: ``root/kind=clean`` is the clean
     table (``reason`` NULL) and ``root/kind=quarantine`` the quarantine
-    table.  Returns the two table paths.
+    table.  Rows are regrouped by folder first: a task sorts what it writes by
+    folder, and would spill the rows of a large file.  Returns the two table paths.
     """
     tagged = bronze.withColumn("reason", quarantine_reason(bronze)).withColumn(
         "kind", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     )
-    tagged.write.mode("append").partitionBy("kind", "part").parquet(root)
+    tagged.hint("rebalance", "kind", "part").write.mode("append").partitionBy("kind", "part").parquet(root)
     return f"{root}/kind=clean", f"{root}/kind=quarantine"
 
 

@@ -74,3 +74,9 @@ def test_quarantine_counts_add_up(spark, odd_dir):
     assert clean.where("reason IS NOT NULL").count() == 0
     reasons = {r[0] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"no_practice", "no_product", "bad_quantity", "bad_total_quantity", "bad_nic"}
+
+
+def test_quarantine_writes_each_folder_by_one_task(spark, odd_dir, tmp_path):
+    clean_path, _ = quality.write_quarantine(read_bronze(spark, odd_dir).repartition(4), str(tmp_path / "split"))
+    clean = quality.read_split(spark, clean_path)
+    assert len(clean.inputFiles()) == clean.select("part").distinct().count()
