@@ -1,10 +1,11 @@
 """Data-quality reports over bronze: expectations, quarantine, repeats, late
 rows and numeric parse profiles.
 
-Repeats are counted through one aggregation over all 28 columns: map-side
-partial aggregation collapses the copies of a repeated row inside each task
-before the shuffle, so even a row copied millions of times moves as a handful
-of (row, copies) pairs.
+Most rows occur once or a few times.  Collecting them per task before the shuffle
+would save nothing and spill them all to disk, so they are dealt to tasks by their
+values first.  Only rows with very many copies are collapsed inside each task
+before the shuffle, so even a row copied millions of times moves as a handful of
+(row, copies) pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ QUARANTINE_SCHEMA = T.StructType(BRONZE_SCHEMA.fields + [T.StructField("reason",
 INTEGER_FIELDS = ["quantity", "total_quantity", "items"]
 DECIMAL_FIELDS = ["adqusage", "nic", "actual_cost"]
 
+# A row with more copies than this is frequent.
+MANY_COPIES = 10_000
+
 
 def _bad_int(c: str) -> Column:
     return F.col(c).isNotNull() & lenient_int(c).isNull()
@@ -39,9 +43,19 @@ def _bad_decimal(c: str) -> Column:
     return F.col(c).isNotNull() & decimal_amount(c).isNull()
 
 
-def dedup_exact_repeats(bronze: DataFrame) -> DataFrame:
-    """One row per distinct bronze row (NULLs equal) with its number of copies."""
-    return bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+def dedup_exact_repeats(bronze: DataFrame, many: int = MANY_COPIES) -> DataFrame:
+    """One row per distinct bronze row (NULLs equal) with its number of copies.
+
+    Rows with more than ``many`` copies are told by a hash.  Rows that share one
+    by chance go the same way, and whole rows are compared on both.
+    """
+    hashed = bronze.select(F.xxhash64(*BRONZE_COLUMNS).alias("_hash"), *BRONZE_COLUMNS)
+    # At most one hash per ``many`` rows of the table.
+    frequent = F.broadcast(hashed.groupBy("_hash").count().where(F.col("count") > many).select("_hash"))
+    copies = F.count(F.lit(1)).alias("copies")
+    dealt = hashed.join(frequent, "_hash", "left_anti").select(*BRONZE_COLUMNS).repartition(*BRONZE_COLUMNS)
+    heavy = hashed.join(frequent, "_hash", "left_semi").select(*BRONZE_COLUMNS)
+    return dealt.groupBy(*BRONZE_COLUMNS).agg(copies).unionByName(heavy.groupBy(*BRONZE_COLUMNS).agg(copies))
 
 
 def validate_bronze_rows(bronze: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -80,3 +81,14 @@ def test_quarantine_writes_each_folder_by_one_task(spark, odd_dir, tmp_path):
     clean_path, _ = quality.write_quarantine(read_bronze(spark, odd_dir).repartition(4), str(tmp_path / "split"))
     clean = quality.read_split(spark, clean_path)
     assert len(clean.inputFiles()) == clean.select("part").distinct().count()
+
+
+def test_frequent_and_rare_repeats_are_counted_alike(spark, odd_dir):
+    few = read_bronze(spark, odd_dir).limit(20).localCheckpoint()
+    bronze = few
+    for _ in range(4):
+        bronze = bronze.unionByName(few.limit(5))
+    expected = Counter(tuple(r) for r in bronze.collect())
+    for many in (0, 3, 100):
+        found = quality.dedup_exact_repeats(bronze, many).collect()
+        assert {tuple(r)[:-1]: r.copies for r in found} == expected and len(found) == len(expected)
