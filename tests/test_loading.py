@@ -78,6 +78,14 @@ def test_values_cut_anywhere_are_read_whole():
         assert list(landed.classify_pieces(pieces)) == [("ok", 2, 0, whole[1])]
 
 
+def test_each_month_is_written_by_one_task(spark, small_dir, tmp_path):
+    mixed = read_bronze(spark, small_dir).repartition(4)
+    loading.write_by_month(mixed, str(tmp_path / "bronze"))
+    stored = spark.read.schema(BRONZE_SCHEMA).parquet(str(tmp_path / "bronze"))
+    assert len(stored.inputFiles()) == stored.select("part").distinct().count()
+    assert not diff_rows(stored.select(*mixed.columns).collect(), mixed.collect())
+
+
 def test_cap_records_matches_sorted_positions(spark, small_dir):
     docs = read_landed_docs(spark, small_dir)
     capped = sorted(tuple(r) for r in landed.cap_records_per_month(docs, row_cap=40).collect())
