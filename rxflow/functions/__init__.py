@@ -14,6 +14,7 @@ from rxflow.functions.parsing import (
     month_index,
     month_key,
     month_of_key,
+    row_digest,
     trimmed,
     usable_code,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "month_index",
     "month_key",
     "month_of_key",
+    "row_digest",
     "trimmed",
     "usable_code",
 ]

@@ -21,6 +21,7 @@ from rxflow.functions import (
     lenient_int,
     month_index,
     month_key,
+    row_digest,
     trimmed,
 )
 from rxflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
@@ -61,22 +62,23 @@ def dedup_exact_repeats(bronze: DataFrame, many: int = MANY_COPIES) -> DataFrame
 def validate_bronze_rows(bronze: DataFrame) -> DataFrame:
     """Per loaded month, rows breaking each basic expectation.
 
-    Works on the distinct rows with their copy counts, so the repeat count and
-    every expectation come out of the same two aggregations.
+    Copies are told by the digest of a row, so that no whole row is shuffled.
     """
-    distinct = dedup_exact_repeats(bronze)
+    checks = {
+        "n_unidentified": F.lower(trimmed("unidentified")) == "true",
+        "n_late": F.col("part") != month_key("data_load"),
+        "n_bad_quantity": _bad_int("quantity"),
+        "n_bad_nic": _bad_decimal("nic"),
+        "n_missing_region": F.col("regional_office_code").isNull(),
+    }
+    # Copies fail the same checks.
+    failed = [F.coalesce(check, F.lit(False)).alias(name) for name, check in checks.items()]
+    checked = bronze.select(F.col("data_load").alias("month"), row_digest(*BRONZE_COLUMNS).alias("_digest"), *failed)
+    distinct = checked.groupBy("month", "_digest", *checks).agg(F.count(F.lit(1)).alias("copies"))
     copies = F.col("copies")
-
-    def count_if(cond: Column) -> Column:
-        return F.sum(F.when(cond, copies).otherwise(0)).cast("bigint")
-
-    return distinct.groupBy(F.col("data_load").alias("month")).agg(
+    return distinct.groupBy("month").agg(
         F.sum(copies).cast("bigint").alias("n_rows"),
-        count_if(F.lower(trimmed("unidentified")) == "true").alias("n_unidentified"),
-        count_if(F.col("part") != month_key("data_load")).alias("n_late"),
-        count_if(_bad_int("quantity")).alias("n_bad_quantity"),
-        count_if(_bad_decimal("nic")).alias("n_bad_nic"),
-        count_if(F.col("regional_office_code").isNull()).alias("n_missing_region"),
+        *[F.sum(F.when(F.col(name), copies).otherwise(0)).cast("bigint").alias(name) for name in checks],
         (F.sum(copies) - F.count(F.lit(1))).cast("bigint").alias("n_repeat_copies"),
     )
 

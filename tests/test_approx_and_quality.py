@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 import tempfile
 from collections import Counter
 
@@ -92,3 +93,9 @@ def test_frequent_and_rare_repeats_are_counted_alike(spark, odd_dir):
     for many in (0, 3, 100):
         found = quality.dedup_exact_repeats(bronze, many).collect()
         assert {tuple(r)[:-1]: r.copies for r in found} == expected and len(found) == len(expected)
+
+
+def test_validation_shuffles_digests_instead_of_rows(spark, odd_dir):
+    plan = quality.validate_bronze_rows(read_bronze(spark, odd_dir))._jdf.queryExecution().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any("address_1" in k for k in keys)
