@@ -44,7 +44,7 @@ EXPECTED_KEYS = [name.upper() for name in SOURCE_FIELDS]
 # only pandas and the standard library, not an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PIECE_BYTES = 1 << 15  # of a body, as handed to Python
+PIECE_BYTES = 1 << 11  # of a body, as handed to Python; Spark hands over thousands of pieces at once
 BLOCK_CHARS = 1 << 20  # of the records in one parsed row
 HELD_BYTES = 1 << 24  # of a document's records in memory; more wait in a temporary file
 

@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,17 @@ def test_long_documents_are_parsed_in_blocks(spark):
     assert sorted(tuple(r) for r in parsed.where("doc_id > 1").select("doc_id", "status").collect()) == [(2, "malformed"), (3, "malformed")]
 
 
+def test_long_documents_reach_python_in_small_batches(spark):
+    rows = [(1, "RXM_202301", 0, None, 200, "x")]
+    long = spark.createDataFrame(rows, LANDED_DOCS_SCHEMA).withColumn("body", F.repeat("body", F.lit(60_000_000)))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    assert 0 < landed._in_pieces(long).mapInArrow(sizes, "n long").agg(F.max("n")).first()[0] < 30_000_000
+
+
 def test_values_cut_anywhere_are_read_whole():
     # A made-up response body.
     body = '{"success": true, "result": {"result": {"records": [{"NIC": 12.50e+3, "A": "\\u00e9\\"", "N": null}, {"B": true}]}}, "z": 10}'
