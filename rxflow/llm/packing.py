@@ -16,7 +16,8 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ from rxflow.session import new_work_dir
 CAPACITY = 2048
 END = 0
 SLICES = 256
+WORDS = 1 << 16  # most words that an encoder learns from a sample
+MANY_CHARS = 4_000_000
 PIECE = "array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>"
 
 
@@ -39,6 +42,7 @@ PIECE = "array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary
 # off first, since a look-ahead for it in this pattern slows every text down.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 _SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_WORD = re.compile(r" ?[^\W\d_]+")
 _TWO_SPACES = re.compile(_SPACE + "{2}")
 _SPACES = re.compile(rf"({_SPACE}{{2,}}\Z|{_SPACE}+(?={_SPACE}))")
 
@@ -68,17 +72,37 @@ def added_tokens(definition: str) -> dict[str, int]:
     return {token["content"]: token["id"] for token in added}
 
 
-def encoder(ranks: dict[bytes, int], added: dict[str, int] | None = None) -> Callable[[str], bytes]:
+def encoder(ranks: dict[bytes, int], added: dict[str, int] | None = None, sample: Iterable[str] = ()) -> Callable[[str], bytes]:
     """Encode a text as little-endian 32-bit token ids.  ``added`` tokens are cut
     out first, the longest where several start; what is between them is encoded
-    as texts of their own."""
+    as texts of their own.
+
+    Words that repeat in ``sample`` are merged once, here.  Each joins the vocabulary under a
+    number that stands for its ids.  Such numbers come after all others, so a word is put
+    together only where no merge is left, and the ids stay the same.
+    """
     encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     single = {name: i.to_bytes(4, "little") for name, i in (added or {}).items()}
     names = re.compile("(" + "|".join(map(re.escape, sorted(single, key=len, reverse=True))) + ")")
 
+    counts = Counter(word for text in sample for word in _WORD.findall(text))
+    words = [word for word, n in counts.most_common(WORDS) if n > 1 and word.encode() not in ranks]
+    if words:
+        first = max(ranks.values()) + 1
+        merged = [[i] for i in range(first)] + [encoding.encode_ordinary(word) for word in words]
+        ids, sizes = np.array([i for word in merged for i in word], "<u4"), np.array([len(word) for word in merged])
+        starts = np.cumsum(sizes) - sizes
+        more = {word.encode(): first + k for k, word in enumerate(words)}
+        encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks | more, special_tokens={})
+
     def ordinary(text: str) -> bytes:
         parts = _SPACES.split(text) if _TWO_SPACES.search(text) else [text]
-        return np.array([i for part in parts for i in encoding.encode_ordinary(part)], "<u4").tobytes()
+        found = np.array([i for part in parts for i in encoding.encode_ordinary(part)], "<u4")
+        if words and len(found):
+            n = sizes[found]
+            ends = np.cumsum(n)
+            found = ids[np.arange(ends[-1]) + np.repeat(starts[found] - ends + n, n)]
+        return found.tobytes()
 
     def encode(text: str) -> bytes:
         if not any(name in text for name in single):
@@ -110,8 +134,12 @@ def tokenized_pieces(rows: DataFrame, key: str, text: str, definition: str, capa
 
     @pandas_udf(PIECE)
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoder(*shared.value)
+        encode = None
         for batch in batches:
+            if encode is None:
+                # A few texts pay for learning their words only when many follow.
+                many = batch.str.len().sum() >= MANY_CHARS
+                encode = encoder(*shared.value, sample=batch[::10].dropna() if many else ())
             yield pd.Series([cut(encode(text or ""), capacity, keep_ids) for text in batch])
 
     return rows.select(quoted(key).alias("key"), pieces(quoted(text)).alias("_p")).select("key", F.inline("_p"))
