@@ -58,22 +58,23 @@ def _races(blocks: DataFrame, keep: list[str]) -> DataFrame:
     finer part, 18 for the shift and 16 for the name.
 
     Each step is a projection of its own, so that no draw is computed twice and
-    the generated code stays in methods small enough to be compiled.
+    the generated code stays in methods small enough to be compiled.  ``get`` reads
+    the tables without the checks that ``[]`` and casts make for every value in ANSI mode.
     """
     widths, times = _constants(_quantiles(True)), _constants([math.log(x) for x in _quantiles(False)])
     samples = range(BLOCK)
 
     def bits(draw: str, first: int) -> Column:
-        return F.shiftrightunsigned(draw, first).bitwiseAND(_LEVELS - 1).cast("int")
+        return F.shiftrightunsigned(draw, first).bitwiseAND(_LEVELS - 1)
 
     def width(draw: str) -> Column:
-        return widths[F.when(bits(draw, 10) == _LEVELS - 1, bits(draw, 20) + _LEVELS).otherwise(bits(draw, 10))]
+        return F.get(widths, F.when(bits(draw, 10) == _LEVELS - 1, bits(draw, 20) + _LEVELS).otherwise(bits(draw, 10)))
 
     def shift(draw: str) -> Column:
-        return F.shiftrightunsigned(draw, 30).bitwiseAND((1 << 18) - 1) / float(1 << 18)
+        return F.shiftrightunsigned(draw, 30).bitwiseAND((1 << 18) - 1) * 2.0**-18
 
     def packed(draw: str, width: str, shift: str, step: str) -> Column:
-        race = times[F.col(draw).bitwiseAND(_LEVELS - 1).cast("int")] - F.col(width) * (F.col(step) - F.col(shift) + 1.0)
+        race = F.get(times, F.col(draw).bitwiseAND(_LEVELS - 1)) - F.col(width) * (F.col(step) - F.col(shift) + 1.0)
         name = (F.shiftrightunsigned(draw, 48) + F.col(step) * 40503).bitwiseAND(16**DIGITS - 1)
         return F.shiftleft(F.floor(race * float(1 << 22)), 32).bitwiseOR(name)
 
@@ -85,6 +86,24 @@ def _races(blocks: DataFrame, keep: list[str]) -> DataFrame:
     return stepped.select(*keep, *[packed(f"_draw{i}", f"_width{i}", f"_shift{i}", f"_step{i}").alias(f"_s{i}") for i in samples])
 
 
+def _winners(words: DataFrame, keys: list[str]) -> DataFrame:
+    """The smallest race of each sample among the words of equal ``keys``, one row per block of samples.
+
+    ``words`` has the hash ``_word`` and the weight ``_n`` of each word."""
+    blocks = words.withColumn("_log", F.log("_n")).withColumn(
+        "_block", F.explode(F.array(*[F.lit(b) for b in range(0, SAMPLES, BLOCK)]))
+    )
+    races = _races(blocks, [*keys, "_block"])
+    return races.groupBy(*keys, "_block").agg(*[F.min(f"_s{i}").alias(f"_s{i}") for i in range(BLOCK)])
+
+
+def _joined(races: list[str]) -> Column:
+    """The signature from the blocks of a text; NULL without words."""
+    named = F.array(*[(F.col(s).bitwiseAND(16**DIGITS - 1) - _MIDDLE).cast("smallint") for s in races])
+    blocks = F.array_sort(F.collect_list(F.struct("_block", named.alias("s"))))
+    return F.when(F.count(races[0]) > 0, F.flatten(F.transform(blocks, lambda p: p["s"])))
+
+
 def signatures(texts: DataFrame, keys: list[str], text: str, repeats: str | None = None) -> DataFrame:
     """``keys`` and ``signature``, an array of ``SAMPLES`` numbers; no row for a
     text without words.
@@ -101,14 +120,37 @@ def signatures(texts: DataFrame, keys: list[str], text: str, repeats: str | None
         .groupBy(*keys, F.xxhash64("_w").alias("_word"))
         .agg((F.count(F.lit(1)) / (F.max(repeats) if repeats else F.lit(1))).alias("_n"))
     )
-    blocks = words.withColumn("_log", F.log("_n")).withColumn(
-        "_block", F.explode(F.array(*[F.lit(b) for b in range(0, SAMPLES, BLOCK)]))
+    return _winners(words, keys).groupBy(*keys).agg(_joined([f"_s{i}" for i in range(BLOCK)]).alias("signature"))
+
+
+def paired_signatures(texts: DataFrame, keys: list[str], pair: tuple[str, str], repeats: str | None = None) -> DataFrame:
+    """``keys`` and the signatures of two texts, ``signature_0`` and ``signature_1``, as
+    ``signatures`` gives them; NULL for a text without words.
+
+    This is for texts that have much in common, such as two versions of one: a word
+    that both hold equally often runs its races once for both.
+    """
+    listed = texts.select(*keys, *([repeats] if repeats else []), F.posexplode(F.array(*pair)).alias("_side", "_text"))
+    copies = F.max(repeats) if repeats else F.lit(1)
+    counted = (
+        listed.select(*keys, *([repeats] if repeats else []), "_side", F.explode(F.split("_text", WORD_BREAKS)).alias("_w"))
+        .where(F.col("_w") != "")
+        .groupBy(*keys, F.xxhash64("_w").alias("_word"))
+        .agg(*[(F.count(F.when(F.col("_side") == side, 1)) / copies).alias(f"_n{side}") for side in (0, 1)])
     )
-    races = _races(blocks, [*keys, "_block"])
-    parts = races.groupBy(*keys, "_block").agg(*[F.min(f"_s{i}").alias(f"_s{i}") for i in range(BLOCK)])
-    named = F.array(*[(F.col(f"_s{i}").bitwiseAND(16**DIGITS - 1) - _MIDDLE).cast("smallint") for i in range(BLOCK)])
-    joined = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_block", named.alias("s")))), lambda p: p["s"]))
-    return parts.groupBy(*keys).agg(joined.alias("signature"))
+    # Side 2 stands for both.
+    of_side = [F.struct(F.lit(side).alias("_side"), F.col(f"_n{side % 2}").alias("_n")) for side in (0, 1, 2)]
+    sides = (
+        F.when(F.col("_n0") == F.col("_n1"), F.array(of_side[2]))
+        .when(F.col("_n1") == 0, F.array(of_side[0]))
+        .when(F.col("_n0") == 0, F.array(of_side[1]))
+        .otherwise(F.array(*of_side[:2]))
+    )
+    won = _winners(counted.select(*keys, "_word", F.inline(sides)), [*keys, "_side"])
+    parts = won.groupBy(*keys, "_block").agg(
+        *[F.min(F.when(F.col("_side") != 1 - side, F.col(f"_s{i}"))).alias(f"_s{side}_{i}") for side in (0, 1) for i in range(BLOCK)]
+    )
+    return parts.groupBy(*keys).agg(*[_joined([f"_s{side}_{i}" for i in range(BLOCK)]).alias(f"signature_{side}") for side in (0, 1)])
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -122,3 +122,15 @@ def test_long_texts_are_not_underrated(spark):
     signature = {r.id: r.signature for r in rows}
     found = [np.mean([x == y for x, y in zip(signature[k], signature[k + 1])]) for k in range(0, 16, 2)]
     assert abs(np.mean(found) - 0.25) < 0.05
+
+
+def test_paired_signatures_are_those_of_the_single_texts(spark, monkeypatch):
+    pairs = [("a b b c", "a b c c d"), ("a a", "a a"), ("x y", " "), (None, "z"), ("", None)]
+    texts = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "id long, left string, right string")
+    single = {side: {r.id: r.signature for r in fingerprints.signatures(texts, ["id"], side).collect()} for side in ("left", "right")}
+    drawn, races = [], fingerprints._races
+    monkeypatch.setattr(fingerprints, "_races", lambda blocks, keep: drawn.append(blocks) or races(blocks, keep))
+    paired = {r.id: (r.signature_0, r.signature_1) for r in fingerprints.paired_signatures(texts, ["id"], ("left", "right")).collect()}
+    assert paired == {k: (single["left"].get(k), single["right"].get(k)) for k in range(4)}
+    # a once, b and c twice, d once; then a once for both, x, y and z.
+    assert drawn[0].count() == 10 * fingerprints.SAMPLES // fingerprints.BLOCK
