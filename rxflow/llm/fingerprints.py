op7_document_fingerprints: count words within each text

Symptom: Signing documents spilled several times their size to disk.
Evidence: On 0.51 GB it spilled 2,676 MB, all in grouping the words of a task's documents to count them; the largest task held 902 MB.
Fix: Each text's words are sorted and counted within its own row, so a task holds the words of one document at a time. Signatures stay the same. Rows with equal keys must hold the same text, as documented.
Effect: at 0.6 GB of input CPU 1910 -> 1840 s, shuffle 1.52 -> 1.52 GB, spill 3.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 67 -> 61 s, peak JVM execution memory of a task 1949 -> 808 MB; at 6 GB of input CPU 15353 -> 14972 s, shuffle 15.20 -> 15.20 GB, spill 42.57 -> 0.00 GB, read 15.77 -> 15.77 GB, longest task 96 -> 83 s, peak JVM execution memory of a task 2509 -> 976 MB; with hot keys, at 0.6 GB of input CPU 928 -> 988 s, shuffle 0.80 -> 0.80 GB, spill 1.32 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 55 -> 60 s, peak JVM execution memory of a task 2320 -> 1180 MB.

@@ -104,6 +104,43 @@ def _joined(races: list[str]) -> Column:
     return F.when(F.count(races[0]) > 0, F.flatten(F.transform(blocks, lambda p: p["s"])))
 
 
+def _word_counts(texts: DataFrame, keys: list[str], columns: list[str], repeats: str | None) -> DataFrame:
+    """``keys`` and a map for each of ``columns``, ``_counts0`` and so on: the hash of each
+    word and how often the text holds it.  ``_rows`` is the factor for all counts.
+
+    Each text's words are sorted and counted within its row, so a task holds the
+    words of one row at a time.  Grouping them would hold those of all its texts.
+    """
+    numbers = range(len(columns))
+
+    def hashes(text: str) -> Column:
+        words = F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAKS), "")
+        return F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
+
+    def ends(hashes: str) -> Column:
+        """The number of words up to the last of each stretch of equal ones."""
+        return F.array_compact(F.transform(hashes, lambda word, i: F.when(~word.eqNullSafe(F.get(hashes, i + 1)), i + 1)))
+
+    def counts(hashes: str, ends: str) -> Column:
+        words = F.transform(ends, lambda end: F.get(hashes, end - 1))
+        return F.map_from_arrays(words, F.transform(ends, lambda end, i: end - F.coalesce(F.get(ends, i - 1), F.lit(0))))
+
+    factor = F.count(F.lit(1)) / (F.max(repeats) if repeats else F.lit(1))
+    once = texts.groupBy(*keys).agg(factor.alias("_rows"), *[F.max(text).alias(f"_text{i}") for i, text in enumerate(columns)])
+    hashed = once.select(*keys, "_rows", *[hashes(f"_text{i}").alias(f"_hashes{i}") for i in numbers])
+    ended = hashed.select("*", *[ends(f"_hashes{i}").alias(f"_ends{i}") for i in numbers])
+    return ended.select(*keys, "_rows", *[counts(f"_hashes{i}", f"_ends{i}").alias(f"_counts{i}") for i in numbers])
+
+
+def _each_word(counted: DataFrame, keys: list[str], words: Column, value: str) -> DataFrame:
+    """A row for each entry of the map ``words``.
+
+    Before a plain ``explode``, Spark would filter rows by the size of the map and compute
+    its parts anew for every word to do so; ``explode_outer`` has no such filter.
+    """
+    return counted.select(*keys, "_rows", F.explode_outer(words).alias("_word", value)).where(F.col("_word").isNotNull())
+
+
 def signatures(texts: DataFrame, keys: list[str], text: str, repeats: str | None = None) -> DataFrame:
     """``keys`` and ``signature``, an array of ``SAMPLES`` numbers; no row for a
     text without words.
@@ -114,12 +151,8 @@ def signatures(texts: DataFrame, keys: list[str], text: str, repeats: str | None
     The words of a text are counted where the text is: when ``texts`` is
     partitioned by some of ``keys``, no further shuffle happens.
     """
-    words = (
-        texts.select(*keys, *([repeats] if repeats else []), F.explode(F.split(text, WORD_BREAKS)).alias("_w"))
-        .where(F.col("_w") != "")
-        .groupBy(*keys, F.xxhash64("_w").alias("_word"))
-        .agg((F.count(F.lit(1)) / (F.max(repeats) if repeats else F.lit(1))).alias("_n"))
-    )
+    words = _each_word(_word_counts(texts, keys, [text], repeats), keys, F.col("_counts0"), "_count")
+    words = words.select(*keys, "_word", (F.col("_count") * F.col("_rows")).alias("_n"))
     return _winners(words, keys).groupBy(*keys).agg(_joined([f"_s{i}" for i in range(BLOCK)]).alias("signature"))
 
 
@@ -130,13 +163,10 @@ def paired_signatures(texts: DataFrame, keys: list[str], pair: tuple[str, str],
     This is for texts that have much in common, such as two versions of one: a word
     that both hold equally often runs its races once for both.
     """
-    listed = texts.select(*keys, *([repeats] if repeats else []), F.posexplode(F.array(*pair)).alias("_side", "_text"))
-    copies = F.max(repeats) if repeats else F.lit(1)
-    counted = (
-        listed.select(*keys, *([repeats] if repeats else []), "_side", F.explode(F.split("_text", WORD_BREAKS)).alias("_w"))
-        .where(F.col("_w") != "")
-        .groupBy(*keys, F.xxhash64("_w").alias("_word"))
-        .agg(*[(F.count(F.when(F.col("_side") == side, 1)) / copies).alias(f"_n{side}") for side in (0, 1)])
+    both = F.map_zip_with("_counts0", "_counts1", lambda word, n0, n1: F.struct(n0.alias("n0"), n1.alias("n1")))
+    met = _each_word(_word_counts(texts, keys, list(pair), repeats), keys, both, "_met")
+    counted = met.select(
+        *keys, "_word", *[(F.coalesce(F.col("_met")[f"n{side}"], F.lit(0)) * F.col("_rows")).alias(f"_n{side}") for side in (0, 1)]
     )
     # Side 2 stands for both.
     of_side = [F.struct(F.lit(side).alias("_side"), F.col(f"_n{side % 2}").alias("_n")) for side in (0, 1, 2)]

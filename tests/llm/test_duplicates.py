@@ -1,6 +1,7 @@
 """Near-duplicates and fingerprints against brute force."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -134,3 +135,18 @@ def test_paired_signatures_are_those_of_the_single_texts(spark, monkeypatch):
     assert paired == {k: (single["left"].get(k), single["right"].get(k)) for k in range(4)}
     # a once, b and c twice, d once; then a once for both, x, y and z.
     assert drawn[0].count() == 10 * fingerprints.SAMPLES // fingerprints.BLOCK
+
+
+def test_words_are_counted_within_their_text(spark):
+    texts = spark.createDataFrame([(1, "a b", "a c")], "id long, left string, right string")
+    for signed in (fingerprints.signatures(texts, ["id"], "left"), fingerprints.paired_signatures(texts, ["id"], ("left", "right"))):
+        grouped = re.findall(r"Aggregate \[([^\]]*)\]", signed._jdf.queryExecution().optimizedPlan().toString())
+        # A group for each word would keep the words of all texts of a task in memory.
+        assert grouped and {name.split("#")[0] for keys in grouped for name in keys.split(", ")} <= {"id", "_side", "_block"}
+
+
+def test_repeated_rows_and_missing_keys_have_the_signature_of_one_text(spark):
+    rows = [(1, "a b b", "a b", 1), (2, "a b b", "a b", 2), (2, "a b b", "a b", 2), (None, "a b b", "a b", 1), (3, None, "a b", 1), (4, None, " ", 1)]
+    texts = spark.createDataFrame(rows, "id long, left string, right string, copies long")
+    found = {r.id: r[1:] for r in fingerprints.paired_signatures(texts, ["id"], ("left", "right"), repeats="copies").collect()}
+    assert found == {1: found[1], 2: found[1], None: found[1], 3: (None, found[1][1])}
